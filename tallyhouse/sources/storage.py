@@ -1,0 +1,70 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, in the manner of `pathlib.Path`."""
+
+    def __init__(self, spark: SparkSession, path: object):
+        self.spark = spark
+        self._text = str(path)
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self._text.rstrip('/')}/{name}")
+
+    @property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @property
+    def _system(self):
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it doesn't exist."""
+        entries = self._system.listStatus(self._path) if self.is_folder() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def claim(self) -> bool:
+        """Create this file empty, and tell whether it was this call that created it."""
+        return self._system.createNewFile(self._path)
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = Location(self.spark, f"{self}.draft")
+        stream = self._system.create(draft._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.rename(self)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def rename(self, target: "Location") -> None:
+        """Move to a name that is still free."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
