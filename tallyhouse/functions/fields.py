@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName, as_column, matches
 
-# One RFC 4180 field. Possessive quantifiers keep matching linear, and off the stack, on very long fields.
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# RFC 4180: a quoted field is one or more quoted stretches in a row, and quotes stand nowhere else. The patterns never
+# backtrack, which keeps matching linear, and off the stack, on very long fields.
+_QUOTED = r'(?:"(?>[^"]*)")++'
+_CSV_LINE = rf'(?>[^"]*)(?:(?<![^,]){_QUOTED}(?![^,])(?>[^"]*))*+'
+_CSV_FIELD = rf"({_QUOTED}|[^,]*),"
 
 
 def split_fields(line: ColumnOrName, separator: str) -> Column:
@@ -25,17 +28,15 @@ def filled_fields(line: ColumnOrName, separator: str) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of an RFC 4180 line, still quoted, or null if its quoting is invalid.
+    """The values of an RFC 4180 line, which lose only their quoting, or null if that quoting is invalid.
 
     Spark's CSV reader guesses at broken quoting instead of reporting it, so it can't be used to screen lines.
     """
     line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    is_valid = matches(line, f"(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+")
-    return F.when(~line.contains('"'), split_fields(line, ",")).when(is_valid, quoted)
+    values = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1), _unquoted)
+    return F.when(~line.contains('"'), split_fields(line, ",")).when(matches(line, _CSV_LINE), values)
 
 
-def unquote(field: Column) -> Column:
-    """The value of one of `csv_fields`: outer quotes removed, doubled quotes made single."""
+def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

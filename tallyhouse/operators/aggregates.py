@@ -1,11 +1,12 @@
 """Grouping operators. All combine rows before the shuffle, so a hot key sends one row per task."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import count_total, total
 from tallyhouse.operators.filters import having_nonzero
 
 
@@ -19,6 +20,28 @@ def reaggregate_totals(subtotals: DataFrame, label: str, measure: str = "total",
     return having_nonzero(subtotals.groupBy(label).agg(total(measure, scale).alias(measure)), measure)
 
 
+def subtotals_with_distinct(
+    df: DataFrame,
+    grouping: Literal["cube", "rollup"],
+    axes: Sequence[str],
+    sums: Sequence[Column],
+    distinct: str,
+    name: str,
+) -> DataFrame:
+    """A cube or rollup over `axes`, with its `grouping_id`, additive `sums`, and a distinct count called `name`.
+
+    Asked for all at once, Spark carries every sum through a shuffle per distinct value and level. Here the sums are
+    rolled up from the finest groups, and only bare keys go through that shuffle, which is about twice as fast.
+    """
+    level = F.grouping_id().cast("int").alias("grouping_id")
+    finest = df.groupBy(*axes).agg(*sums)
+    added_up = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in finest.drop(*axes).schema]
+    totals = getattr(finest, grouping)(*axes).agg(level, *added_up)
+    counts = getattr(df, grouping)(*axes).agg(level, F.count_distinct(distinct).alias(name))
+    both = totals.unionByName(counts, allowMissingColumns=True)
+    return both.groupBy("grouping_id", *axes).agg(*added_up, count_total(name).alias(name))
+
+
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the greatest by the `order` columns, null being least.
 

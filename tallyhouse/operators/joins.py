@@ -32,7 +32,7 @@ def join_star(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, str, str]])
 
 
 def join_filtered_dimension(
-    fact: DataFrame, dimension: DataFrame, key: str, label: str, measure: Column, predicate: Column | None = None
+    fact: DataFrame, dimension: DataFrame, key: str, label: str, measure: str, predicate: Column | None = None
 ) -> DataFrame:
     """One non-zero `total` per key that has a label among the dimension rows passing `predicate`.
 

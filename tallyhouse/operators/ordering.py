@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName
-from tallyhouse.session import durable
+from tallyhouse.session import measured
 
 _SLICE, _PART = "_slice", "_part"
 
@@ -50,9 +50,7 @@ def ranked(df: DataFrame, measure: str, *labels: str) -> DataFrame:
     """Sort as `sort_by_measure_desc` and add `place`: 1 plus the number of rows with a greater measure."""
     rows, n_slices = _numbered(sort_by_measure_desc(df, measure, *labels), "_pos")
     place = F.min("_pos").over(Window.partitionBy(_SLICE, measure))
-    if n_slices <= 1:
-        rows = rows.coalesce(1)
-    else:
+    if n_slices > 1:
         # A tie that crosses a border is the last value of the slice in which it starts.
         tails = rows.groupBy(_SLICE).agg(F.min(F.struct(measure, "_pos")).alias("tail"))
         crossing = tails.groupBy(F.col("tail")[measure].alias("_tied")).agg(F.min("tail._pos").alias("_tie_start"))
@@ -68,7 +66,8 @@ def running_totals(
 
     Groups are given by `within`, and `order` must tell the rows of a group apart.
     """
-    rows = _sliced(sort_evenly(df, *within, *order)).withColumn(_PART, F.struct(*within, _SLICE)).drop(_SLICE)
+    rows, _ = _sliced(sort_evenly(df, *within, *order))
+    rows = rows.withColumn(_PART, F.struct(*within, _SLICE)).drop(_SLICE)
     parts = rows.groupBy(_PART).agg(*[F.sum(column).alias(column) for column in columns])
     group = Window.partitionBy(*[F.col(_PART)[key] for key in within])
     so_far = group.orderBy(F.col(_PART)[_SLICE])
@@ -84,7 +83,7 @@ def running_totals(
 
 def with_next(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the next greater value of `column` under the same keys, null on the last. Values must be distinct there."""
-    rows = _sliced(sort_evenly(df, *keys, column))
+    rows, _ = _sliced(sort_evenly(df, *keys, column))
     heads = rows.groupBy(_SLICE).agg(F.min(F.struct(F.struct(*keys).alias("keys"), column)).alias("_head"))
     following = heads.select(_SLICE, F.lead("_head").over(Window.orderBy(_SLICE)).alias("_head"))
     inside = F.lead(column).over(Window.partitionBy(_SLICE, *keys).orderBy(column))
@@ -92,15 +91,17 @@ def with_next(df: DataFrame, keys: Sequence[str], column: str, name: str) -> Dat
     return rows.join(F.broadcast(following), _SLICE).select(*df.columns, F.coalesce(inside, across).alias(name))
 
 
-def _sliced(ordered: DataFrame) -> DataFrame:
-    return durable(ordered).withColumn(_SLICE, F.spark_partition_id())
+def _sliced(ordered: DataFrame) -> tuple[DataFrame, int]:
+    """Return the checkpointed rows with their slice, and the number of slices."""
+    rows, last_slice = measured(ordered.withColumn(_SLICE, F.spark_partition_id()), F.max(_SLICE))
+    # A small result is sorted into one slice. Saying so spares it all further shuffles.
+    return rows if last_slice else rows.coalesce(1), last_slice + 1
 
 
 def _numbered(ordered: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Return the rows with their slice and position, and the number of slices. One count per slice is fetched."""
-    rows = _sliced(ordered)
-    sizes = dict(rows.groupBy(_SLICE).count().collect())
-    n_slices = max(sizes, default=-1) + 1
-    starts = list(accumulate((sizes.get(index, 0) for index in range(n_slices)), initial=1))
+    """Like `_sliced`, with each row's position. All that is fetched from the cluster is one count per slice."""
+    rows, n_slices = _sliced(ordered)
+    sizes = dict(rows.groupBy(_SLICE).count().collect()) if n_slices > 1 else {}
+    starts = list(accumulate((sizes.get(index, 0) for index in range(n_slices - 1)), initial=1))
     start = F.get(F.lit(starts).cast("array<bigint>"), F.col(_SLICE))
     return rows.withColumn(name, start + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)), n_slices

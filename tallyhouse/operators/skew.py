@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tallyhouse.operators.aggregates import count_by
-from tallyhouse.session import durable, shuffle_partitions
+from tallyhouse.session import cached, durable, measured, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -23,18 +23,12 @@ _ROW_BYTES, _FIELD_BYTES = 16, 8
 _CELL = ["_grid_row", "_grid_column"]
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure `df` and tell whether it is small enough to be copied to every executor."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = sum((_bytes_of(field) for field in df.schema), F.lit(_ROW_BYTES).cast("bigint"))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with at most one row per key. `how` is inner, left, left_semi or left_anti."""
-    if fits_broadcast(lookup):
+    lookup, fits_broadcast = _weighed(lookup)
+    if fits_broadcast:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _join_on_grids(rows, lookup, keys, _lookup_grids(rows, keys), how)
+    return _join_on_grids(rows, lookup, keys, _lookup_grids(count_by(rows, *keys, name="_m"), keys), how)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,16 +50,22 @@ def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     A lookup must hold at most one row for each key of `rows`, with at most one more column of fixed size. If even
     all keys fit a broadcast, every lookup does. Otherwise `rows` is shuffled once, and only the lookups move.
     """
-    if fits_broadcast(count_by(rows, key)):
+    sizes, fits_broadcast = _weighed(count_by(rows, key, name="_m"))
+    if fits_broadcast:
         yield lambda lookup: rows.join(F.broadcast(lookup), key)
         return
-    grids, on = _lookup_grids(rows, [key]), [key, *_CELL]
-    placed = _place_left(rows, [key], grids).repartition(shuffle_partitions(rows.sparkSession), *on).persist()
-    try:
+    grids, on = _lookup_grids(sizes, [key]), [key, *_CELL]
+    with cached(_place_left(rows, [key], grids).repartition(shuffle_partitions(rows.sparkSession), *on)) as placed:
+        # Spark relies on a cache's partitioning only once the cache is filled.
         placed.count()
         yield lambda lookup: placed.join(_place_right(lookup, [key], grids).hint("shuffle_hash"), on).drop(*_CELL)
-    finally:
-        placed.unpersist()
+
+
+def _weighed(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute `df` once. Return it, and whether it is small enough to be copied to every executor."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    rows, n_bytes = measured(df, F.sum(sum(map(_bytes_of, df.schema), F.lit(_ROW_BYTES).cast("bigint"))))
+    return rows, n_bytes <= limit
 
 
 def _bytes_of(field: StructField) -> Column:
@@ -84,9 +84,9 @@ def _heavy_keys(sizes: DataFrame, work: Column) -> DataFrame:
     return sizes.withColumn("_cells", cells).where(F.col("_cells") > 1)
 
 
-def _lookup_grids(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _lookup_grids(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Grids of a single column, so that no left row is copied and outer and anti joins stay right."""
-    heavy = _heavy_keys(count_by(rows, *keys, name="_m"), F.col("_m"))
+    heavy = _heavy_keys(sizes, F.col("_m"))
     return durable(heavy.select(*keys, F.col("_cells").alias("_height"), F.lit(1).alias("_width")))
 
 

@@ -14,7 +14,7 @@ def join_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def join_sum_by_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """(custkey, name, total) for the named customers whose prices don't add up to zero. Namesakes stay apart."""
-    return join_filtered_dimension(orders, customers, "custkey", "name", F.col("price"))
+    return join_filtered_dimension(orders, customers, "custkey", "name", "price")
 
 
 def customer_order_coverage(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.functions.times import month_of
-from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.aggregates import count_by, subtotals_with_distinct
 from tallyhouse.operators.cooccurrence import frequent_pairs
-from tallyhouse.operators.filters import having_nonzero
+from tallyhouse.operators.filters import having_min_count, having_nonzero
 from tallyhouse.operators.ordering import sort_evenly
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.operators.topk import top_k
@@ -88,20 +88,13 @@ def topk_rows_by_profit(sales: DataFrame, k: int = 10) -> DataFrame:
 def store_sales_cube(sales: DataFrame) -> DataFrame:
     """Lines, distinct orders, sales and profit for all eight groupings by state, category and month.
 
-    `merged` adds 4 if the state is merged, 2 for the category and 1 for the month. Lines are first summed per order,
-    so that fewer rows are multiplied by eight.
+    `merged` adds 4 if the state is merged, 2 for the category and 1 for the month.
     """
     axes = ["state", "category", "month"]
     lines = sales.withColumns({"month": month_of("order_date"), "order_id": null_if_empty("order_id")})
-    orders = lines.groupBy(*axes, "order_id").agg(F.count("*").alias("n_lines"), _total("sales"), _total("profit"))
-    cube = orders.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("merged"),
-        F.sum("n_lines").alias("n_lines"),
-        F.count_distinct("order_id").alias("n_orders"),
-        _total("sales"),
-        _total("profit"),
-    )
-    return cube.select("merged", *axes, "n_lines", "n_orders", "sales", "profit")
+    sums = [F.count("*").alias("n_lines"), _total("sales"), _total("profit")]
+    cube = subtotals_with_distinct(lines, "cube", axes, sums, "order_id", "n_orders")
+    return cube.select(F.col("grouping_id").alias("merged"), *axes, "n_lines", "n_orders", "sales", "profit")
 
 
 def products_bought_together(sales: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -109,7 +102,7 @@ def products_bought_together(sales: DataFrame, min_orders: int = 2) -> DataFrame
     known = sales.where((F.col("order_id") != "") & (F.col("product_id") != ""))
     holdings = durable(known.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct())
     n_all_orders = holdings.agg(F.count_distinct("basket")).scalar()
-    support = durable(count_by(holdings, "item").where(F.col("n") >= min_orders))
+    support = durable(having_min_count(count_by(holdings, "item"), min_orders))
     pairs = durable(frequent_pairs(holdings, min_orders))
     for side in "ab":
         pairs = join_lookup(pairs, support.toDF(f"item_{side}", f"n_{side}"), [f"item_{side}"])

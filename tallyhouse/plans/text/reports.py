@@ -73,7 +73,8 @@ def approx_frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFra
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {n_counters})").alias("sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.agg(
+    # Without a grouping key, a partition that holds no sketch would still emit a partial merge, which Spark fails on.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {most_reported})").alias("top"),
         count_total("n").alias("n_tokens"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import repeated_lookups
-from tallyhouse.session import durable
+from tallyhouse.session import cached, durable, measured
 
 
 def transit_fewest_lines(passages: DataFrame, origin: str) -> DataFrame:
@@ -23,7 +23,7 @@ def transit_fewest_lines(passages: DataFrame, origin: str) -> DataFrame:
     reached = stops.where(F.col("stop_name") == origin).select("stop_name", F.lit(0).alias("best"))
     frontier = reached
     with repeated_lookups(served, "stop_name") as lines_at, repeated_lookups(served, "line") as stops_on:
-        while not frontier.isEmpty():
+        while frontier is not None:
             lines = lines_at(frontier).groupBy("line").agg((F.min("best") + 1).alias("offer"))
             reached, frontier = _keep_best(reached, stops_on(lines))
     return stops.join(reached.withColumnRenamed("best", "n_lines"), "stop_name", "left")
@@ -37,11 +37,15 @@ def transit_earliest_arrival(passages: DataFrame, origin: str, start: datetime)
     """
     begin = F.lit(start.isoformat()).cast("timestamp_ntz")
     moment = F.col("departure_ts")
-    calls = durable(passages.select("stop_name", "journey_id", moment).dropna().where(moment >= begin).distinct())
+    calls = passages.select("stop_name", "journey_id", moment).dropna().where(moment >= begin)
     reached = passages.sparkSession.range(1, numPartitions=1).select(F.lit(origin), begin).toDF("stop_name", "best")
     frontier = reached
-    with repeated_lookups(calls, "stop_name") as calls_at, repeated_lookups(calls, "journey_id") as calls_of:
-        while not frontier.isEmpty():
+    with (
+        cached(calls),
+        repeated_lookups(calls, "stop_name") as calls_at,
+        repeated_lookups(calls, "journey_id") as calls_of,
+    ):
+        while frontier is not None:
             caught = calls_at(frontier).where(moment >= F.col("best"))
             boardings = caught.groupBy("journey_id").agg(F.min(moment).alias("boarded"))
             arrivals = calls_of(boardings).where(moment > F.col("boarded")).withColumn("offer", moment)
@@ -49,9 +53,10 @@ def transit_earliest_arrival(passages: DataFrame, origin: str, start: datetime)
     return reached.withColumnRenamed("best", "arrival_ts")
 
 
-def _keep_best(reached: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lower each stop's `best` to its least `offer`. Return all reached stops, and those that improved."""
+def _keep_best(reached: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Lower each stop's `best` to its least `offer`. Return all reached stops, and those that improved if any did."""
     both = reached.unionByName(offers.select("stop_name", "offer"), allowMissingColumns=True)
     best = F.least(F.min("best"), F.min("offer"))
-    merged = durable(both.groupBy("stop_name").agg(best.alias("best"), best.eqNullSafe(F.min("best")).alias("same")))
-    return merged.drop("same"), merged.where(~F.col("same")).drop("same")
+    stops = both.groupBy("stop_name").agg(best.alias("best"), (~best.eqNullSafe(F.min("best"))).alias("improved"))
+    stops, n_improved = measured(stops, F.count_if("improved"))
+    return stops.drop("improved"), stops.where("improved").drop("improved") if n_improved else None

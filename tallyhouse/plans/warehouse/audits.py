@@ -1,6 +1,7 @@
 """Audits that account for the rows and the money which reports leave out."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from tallyhouse.sources.exports import parse_export
 from tallyhouse.sources.screening import is_first_line
 
 # Gross plus tax minus rebate may miss the net by this much.
-NET_TOLERANCE = "0.01"
+NET_TOLERANCE = Decimal("0.01")
 BILLING_FAULTS = ("repeat", "unreadable", "unbalanced")
 
 
@@ -46,10 +47,9 @@ def mart_coverage_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 def faulty_billing_rows(billing: DataFrame) -> DataFrame:
     """The distinct billing rows that are repeated, unreadable or unbalanced, with `verdict` and `n_copies`."""
     gross, tax, rebate, net = (amount(billing, name) for name in ("total_brut", "total_taxe", "remise", "total_net"))
-    gap = F.abs(gross + tax - rebate - net)
-    faults = {"unreadable": gap.isNull(), "unbalanced": gap > F.lit(NET_TOLERANCE).cast("decimal(3,2)")}
-    judged = with_verdicts(distinct_with_copies(billing.drop("file_name", "line_no")), first_that_holds(faults))
-    return judged.where(F.col("verdict").isNotNull())
+    rows = distinct_with_copies(billing.drop("file_name", "line_no")).withColumn("gap", F.abs(gross + tax - rebate - net))
+    faults = {"unreadable": F.col("gap").isNull(), "unbalanced": F.col("gap") > NET_TOLERANCE}
+    return with_verdicts(rows, first_that_holds(faults)).where(F.col("verdict").isNotNull()).drop("gap")
 
 
 def billing_row_audit(billing: DataFrame, faulty: DataFrame) -> DataFrame:

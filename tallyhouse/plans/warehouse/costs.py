@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import identifier, natural, ratio, total, tota
 from tallyhouse.functions.text import first_contained
 from tallyhouse.operators.projections import computed_once
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.plans.warehouse.model import ZONE, amount, calendar_days
+from tallyhouse.plans.warehouse.model import ZONE, amount, calendar_days, with_amounts
 from tallyhouse.sources.exports import COST_COMPONENTS
 from tallyhouse.sources.screening import is_first_line
 
@@ -17,9 +17,8 @@ FORECAST_DAYS = 30
 
 def cost_breakdown_by_zone(assets: DataFrame, locations: DataFrame) -> DataFrame:
     """Four rows per zone: each component's cost and share. A bad amount spoils only its own component."""
-    by_id = assets.groupBy("id_localisation").agg(
-        *[total(amount(assets, f"cout_{component}")).alias(component) for component in COST_COMPONENTS]
-    )
+    rows = assets.withColumns({component: amount(assets, f"cout_{component}") for component in COST_COMPONENTS})
+    by_id = rows.groupBy("id_localisation").agg(*[total(component).alias(component) for component in COST_COMPONENTS])
     zones = (
         by_id.join(ZONE.labels(locations), "id_localisation")
         .groupBy("nom_az")
@@ -59,7 +58,8 @@ def zone_cost_forecast(assets: DataFrame, locations: DataFrame, calendar: DataFr
     """Each zone's least-squares trend of daily cost, and its sum over the 30 days after the calendar's last date."""
     days = calendar_days(calendar)
     offsets = days.select("id_date", F.datediff("day", days.agg(F.max("day")).scalar()).alias("offset"))
-    by_id = assets.groupBy("id_localisation", "id_date").agg(total(amount(assets, "cout_total")).alias("cost"))
+    rows = with_amounts(assets, "cout_total")
+    by_id = rows.groupBy("id_localisation", "id_date").agg(total("cout_total").alias("cost"))
     points = (
         by_id.where(F.col("cost").isNotNull())
         .join(ZONE.labels(locations), "id_localisation")

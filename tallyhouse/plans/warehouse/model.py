@@ -47,6 +47,11 @@ def amount(facts: DataFrame, name: str, truncate: bool = False) -> Column:
     return whole_part(value) if truncate else value
 
 
+def with_amounts(facts: DataFrame, *names: str) -> DataFrame:
+    """The facts with these amounts typed. Do this before summing: inside `sum`, Spark would parse each text twice."""
+    return facts.withColumns({name: amount(facts, name) for name in names})
+
+
 def unreadable_rows(facts: DataFrame, name: str) -> DataFrame:
     """The whole fact rows whose amount `name` can't be read, with a `reason`."""
     return facts.where(amount(facts, name).isNull()).withColumn("reason", F.lit(f"bad_{name}"))

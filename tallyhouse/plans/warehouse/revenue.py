@@ -7,12 +7,13 @@ from tallyhouse.functions.numbers import ratio, total, total_or_zero
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators import joins
+from tallyhouse.operators.aggregates import subtotals_with_distinct
 from tallyhouse.operators.filters import having_nonzero
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.projections import computed_once
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.operators.topk import top_k_per_group
-from tallyhouse.plans.warehouse.model import CATEGORY, COUNTRY, SERVICE, ZONE, amount, calendar_days
+from tallyhouse.plans.warehouse.model import CATEGORY, COUNTRY, SERVICE, ZONE, amount, calendar_days, with_amounts
 from tallyhouse.session import durable
 
 # Versions meet billed days within blocks of this many days.
@@ -39,14 +40,14 @@ def wide_billing(
 
 def revenue_by_user(billing: DataFrame) -> DataFrame:
     """(id_utilisateur, total) for every billed user, known or not, whose total isn't zero."""
-    users = billing.where(F.col("id_utilisateur").isNotNull()).groupBy("id_utilisateur")
-    return having_nonzero(users.agg(total(amount(billing, "total_brut")).alias("total")), "total")
+    users = with_amounts(billing, "total_brut").where(F.col("id_utilisateur").isNotNull()).groupBy("id_utilisateur")
+    return having_nonzero(users.agg(total("total_brut").alias("total")), "total")
 
 
 def active_user_subtotals(billing: DataFrame, users: DataFrame) -> DataFrame:
     """(id_utilisateur, pays_utilisateur, total) for the active users whose total isn't zero."""
-    gross = amount(billing, "total_brut")
-    return joins.join_filtered_dimension(billing, users, COUNTRY.key, COUNTRY.label, gross, COUNTRY.is_active())
+    charges = with_amounts(billing, "total_brut")
+    return joins.join_filtered_dimension(charges, users, COUNTRY.key, COUNTRY.label, "total_brut", COUNTRY.is_active())
 
 
 def active_user_revenue_share(billing: DataFrame, users: DataFrame) -> DataFrame:
@@ -111,17 +112,8 @@ def revenue_rollup(billing: DataFrame, services: DataFrame, calendar: DataFrame)
     months = calendar_days(calendar).select("id_date", F.year("day").alias("year"), F.month("day").alias("month"))
     rows = join_lookup(_charges(billing, "id_utilisateur", "id_service", "id_date"), months, ["id_date"])
     rows = join_lookup(rows, CATEGORY.labels(services), ["id_service"], "left")
-    levels = (
-        rows.groupBy(*axes, "id_utilisateur")
-        .agg(*_rows_and_revenue())
-        .rollup(*axes)
-        .agg(
-            (len(axes) - F.bit_count(F.grouping_id())).alias("level"),
-            *_subtotals_added_up(),
-            F.count_distinct("id_utilisateur").alias("n_users"),
-        )
-    )
-    return levels.select("level", *axes, "n_rows", "revenue", "n_users")
+    levels = subtotals_with_distinct(rows, "rollup", axes, _rows_and_revenue(), "id_utilisateur", "n_users")
+    return levels.select((len(axes) - F.bit_count("grouping_id")).alias("level"), *axes, "n_rows", "revenue", "n_users")
 
 
 def approx_distinct_users_by_service(billing: DataFrame, services: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -20,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoints are written and read through this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Spark removes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down the building of wide plans.
@@ -57,6 +60,22 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """Return `durable(df)` and a whole-number aggregate of its rows, 0 if null, both from one pass."""
+    observation = Observation()
+    rows = durable(df.observe(observation, aggregate.alias("value")))
+    return rows, observation.get["value"] or 0
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache `df` for the length of a `with` block. Spark recomputes whatever a lost executor held."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.fields import csv_fields, filled_fields, split_fields, unquote
+from tallyhouse.functions.fields import csv_fields, filled_fields, split_fields
 from tallyhouse.functions.times import ISO_DATE
 from tallyhouse.operators.projections import computed_once
 from tallyhouse.sources.lines import Paths, scan_numbered_lines
@@ -21,7 +21,7 @@ def parse_csv_lines(
     names, wanted = StructType.fromDDL(layout).names, StructType.fromDDL(columns or layout)
     fields = F.col("_fields")
     faults = {HEADER: is_first_line(), "bad_quoting": fields.isNull(), "wrong_width": F.size(fields) != len(names)}
-    texts = {name: unquote(F.get(fields, names.index(name))) for name in wanted.names}
+    texts = {name: F.get(fields, names.index(name)) for name in wanted.names}
     return screen(computed_once(lines, _fields=csv_fields("line")), faults, texts, wanted, date_format).drop("_fields")
 
 

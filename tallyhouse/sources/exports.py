@@ -7,6 +7,7 @@ and flag the line, or, where the amounts must add up, look for the one reading i
 
 import json
 from collections.abc import Callable
+from decimal import Decimal
 from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tallyhouse.sources.screening import HEADER, accepted, is_first_line, screen
 
 COST_COMPONENTS = ("electricite", "maintenance", "materiel", "personnel")
 # The components are rounded singly, so their sum may miss the total by this much.
-COMPONENT_TOLERANCE = "0.02"
+COMPONENT_TOLERANCE = Decimal("0.02")
 
 # What a file's name contains, and the export it then holds. The first match wins, so the longest names come first:
 # a file of billing modes is not a billing file.
@@ -142,4 +143,4 @@ def export_of_line() -> Column:
 
 def _components_add_up(costs: Column) -> Column:
     gap = sum(costs[f"cout_{component}"] for component in COST_COMPONENTS) - costs["cout_total"]
-    return F.abs(gap) <= F.lit(COMPONENT_TOLERANCE).cast("decimal(3,2)")
+    return F.abs(gap) <= COMPONENT_TOLERANCE

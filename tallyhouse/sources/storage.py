@@ -35,6 +35,10 @@ class Location:
         entries = self._system.listStatus(self._path) if self.is_folder() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder matches the glob pattern."""
+        return bool(self._system.globStatus((self / pattern)._path))
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -44,31 +44,33 @@ def parquet_table(spark: SparkSession, source: str, name: str) -> DataFrame | No
     return spark.read.schema(table_schema(name)).parquet(str(location)) if location.exists() else None
 
 
-def delivery_folder(spark: SparkSession, source: str, folder: str) -> Location:
-    """Where the raw files of a delivery lie: in the source's subfolder of that name, or else in the source itself."""
-    subfolder = Location(spark, source) / folder
-    return subfolder if subfolder.is_folder() else Location(spark, source)
+def raw_folder(spark: SparkSession, source: str, delivery: str | None = None) -> str:
+    """The folder whose files are all to be read as text. It mustn't be a folder of tables that lacks the one wanted."""
+    folder = _delivery_folder(spark, source, delivery) if delivery else Location(spark, source)
+    if folder.holds("*.parquet"):
+        raise FileNotFoundError(f"{folder} holds Parquet tables, but not the one that this job reads")
+    return str(folder)
 
 
 def read_text_lines(spark: SparkSession, source: str) -> DataFrame:
     """(file_name, line) from the table `text_lines`, or from every file of the folder."""
     if (table := parquet_table(spark, source, "text_lines")) is not None:
         return table.select("file_name", "line")
-    return scan_text_lines(spark, str(source))
+    return scan_text_lines(spark, raw_folder(spark, source))
 
 
 def read_all_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """(folder, file_name, line_no, line) from the table `file_lines`, or from the files of all subfolders."""
     if (table := parquet_table(spark, source, "file_lines")) is not None:
         return table
-    return scan_numbered_lines(spark, str(source), recursive=True).select("folder", *_LINE_COLUMNS)
+    return scan_numbered_lines(spark, raw_folder(spark, source), recursive=True).select("folder", *_LINE_COLUMNS)
 
 
 def read_delivery(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """(file_name, line_no, line) for one folder of the table `file_lines`, or from its raw files."""
     if (table := parquet_table(spark, source, "file_lines")) is not None:
         return table.where(F.col("folder") == folder).select(*_LINE_COLUMNS)
-    return scan_numbered_lines(spark, str(delivery_folder(spark, source, folder))).select(*_LINE_COLUMNS)
+    return scan_numbered_lines(spark, raw_folder(spark, source, folder)).select(*_LINE_COLUMNS)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -110,7 +112,13 @@ def read_export(spark: SparkSession, source: str, name: str, run: Run | None = N
     return run.screen(screened, f"{REJECTED}_{name}_lines") if run else accepted(screened)
 
 
+def _delivery_folder(spark: SparkSession, source: str, delivery: str) -> Location:
+    """A delivery's raw files lie in the source's subfolder of that name, or else in the source itself."""
+    subfolder = Location(spark, source) / delivery
+    return subfolder if subfolder.is_folder() else Location(spark, source)
+
+
 def _export_files(spark: SparkSession, source: str, name: str) -> list[str]:
-    folder = delivery_folder(spark, source, "warehouse")
+    folder = _delivery_folder(spark, source, "warehouse")
     visible = (file for file in folder.names() if not file.startswith((".", "_")) and not file.endswith(".parquet"))
     return [str(folder / file) for file in visible if export_in_file(file) == name]

@@ -21,9 +21,9 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files: int | N
     return _reader(spark, max_files).schema(table_schema(name)).parquet(str(watched))
 
 
-def stream_raw_files(spark: SparkSession, folder: object, max_files: int | None = None) -> DataFrame:
+def stream_raw_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of the text files that arrive in a folder. `number_lines` numbers the lines of a batch."""
-    return with_splits(_reader(spark, max_files).text(str(folder)))
+    return with_splits(_reader(spark, max_files).text(folder))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.sources.lines import number_lines
 from tallyhouse.sources.schemas import ORDERS
 from tallyhouse.sources.screening import accepted, rejected
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import delivery_folder, read_export, table_location
+from tallyhouse.sources.tables import raw_folder, read_export, table_location
 from tallyhouse.streaming.arrivals import first_arrivals, stream_raw_files, stream_table
 from tallyhouse.streaming.sink import keep_up_to_date
 
@@ -39,7 +39,7 @@ def stream_word_count(
     if table_location(spark, source, "text_lines").exists():
         lines = stream_table(spark, source, "text_lines", max_files)
     else:
-        lines = stream_raw_files(spark, source, max_files)
+        lines = stream_raw_files(spark, raw_folder(spark, source), max_files)
     return keep_up_to_date(word_count_filtered(lines, min_length, min_count), output, ["word"], every=every)
 
 
@@ -69,7 +69,7 @@ def stream_load_orders(
     if is_numbered := table_location(spark, source, "file_lines").exists():
         stream = stream_table(spark, source, "file_lines", max_files).where(F.col("folder") == FOLDER)
     else:
-        stream = stream_raw_files(spark, delivery_folder(spark, source, FOLDER), max_files)
+        stream = stream_raw_files(spark, raw_folder(spark, source, FOLDER), max_files)
 
     def apply(table: StoredTable, name: str, batch: DataFrame) -> None:
         lines = (batch if is_numbered else number_lines(batch)).where(~is_customer_line())

@@ -13,8 +13,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.runs import output_folder
 from tallyhouse.sources.stored import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch uploads only what it changed, and doesn't look each key up again just to count the keys.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def keep_up_to_date(
@@ -22,7 +27,7 @@ def keep_up_to_date(
     output: str | None,
     key: Sequence[str],
     schema: str | None = None,
-    apply: Callable[[StoredTable, str, DataFrame], None] = StoredTable.upsert,
+    apply: Callable[[StoredTable, str, DataFrame], None] | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Apply each batch of changed rows to the table under `output`, and return the table.
@@ -33,11 +38,16 @@ def keep_up_to_date(
     spark = stream.sparkSession
     folder = output_folder(spark, output)
     table = StoredTable(spark, folder / "table", StructType.fromDDL(schema) if schema else stream.schema, key)
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply(table, f"batch-{number}", batch))
-        .option("checkpointLocation", str(folder / "checkpoint"))
-    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        if (name := f"batch-{number}") in table.deliveries():
+            # The table has this batch, but the stream's state takes it in only if it is computed again.
+            batch.write.format("noop").mode("append").save()
+        else:
+            (apply or StoredTable.upsert)(table, name, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
+    writer = writer.option("checkpointLocation", str(folder / "checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(spark):
         query = writer.start()
@@ -50,12 +60,15 @@ def keep_up_to_date(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late here, so state is never dropped and must not be bound by the executors' memory."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+    """No row is ever too late here, so state is never dropped and must not be bound by the executors' memory.
+
+    A stream copies the session's settings as it starts. Those that the user has made are left as they are.
+    """
+    unset = [key for key in _ON_DISK_STATE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ON_DISK_STATE[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,15 +1,20 @@
 """Helpers that the tests share: comparing with DuckDB, building tables, and looking into run folders."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -102,14 +107,49 @@ def duck(folder: object) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: object) -> None:
-    """The same column names, types and rows as DuckDB gives."""
+def assert_matches_sql(df: DataFrame, sql: str, folder: object) -> int:
+    """The same column names, types and rows as DuckDB gives. Returns the number of rows."""
     with duck(folder) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
         columns = [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert df.dtypes == columns, f"{df.dtypes} != {columns}"
-        assert_rows(df, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(df, rows)
+    return len(rows)
+
+
+class Stopped(Exception):
+    """Stands for a job being stopped."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_, **__: True) -> Iterator[None]:
+    """Expect the block to be stopped, by having `method` fail whenever `when` holds for its arguments."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments, **options):
+        if when(*arguments, **options):
+            raise Stopped("stopped by the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
 
 
 def only_run(output: Path) -> Path:
