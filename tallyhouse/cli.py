@@ -9,7 +9,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.deliveries import jobs as deliveries
 from tallyhouse.plans.orders import jobs as orders
@@ -18,7 +18,7 @@ from tallyhouse.plans.taxi import jobs as taxi
 from tallyhouse.plans.text import jobs as text
 from tallyhouse.plans.transit import jobs as transit
 from tallyhouse.plans.warehouse import jobs as warehouse
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, temporary_checkpoints
 from tallyhouse.sources.runs import start_run
 from tallyhouse.streaming import jobs as streaming
 
@@ -36,7 +36,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, source, output = options.pop("job"), options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    job, spark = JOBS[name], build_session()
+    with temporary_checkpoints():
+        _run(build_session(), name, source, output, options)
+
+
+def _run(spark: SparkSession, name: str, source: str, output: str | None, options: dict) -> None:
+    job = JOBS[name]
     if output is None:
         job(spark, source, **options).show(truncate=False)
     elif "output" in inspect.signature(job).parameters:

@@ -1 +1 @@
-"""Column expressions built from Spark's own functions. The readers among them give null for bad text, never an error."""
+"""Column expressions built from Spark's own functions. Readers give null for bad text, never an error."""

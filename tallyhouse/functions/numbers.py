@@ -1,6 +1,6 @@
 """Strict readers for numbers written as text.
 
-A bare cast would accept padding, exponents and signs such as `+`, and would round surplus decimals away.
+A bare cast would accept padding, exponents and signs such as `+`, and would silently drop surplus decimals.
 Money is read as decimals, so that totals don't depend on how the rows are partitioned.
 """
 

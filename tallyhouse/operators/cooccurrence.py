@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by
-from tallyhouse.operators.skew import join_lookup, join_many_to_many
+from tallyhouse.operators.skew import Lookup, join_lookup, join_lookups, join_many_to_many
 from tallyhouse.operators.topk import top_k_per_group
 from tallyhouse.session import durable
 
@@ -48,8 +48,8 @@ def _shared_among_set_aside(candidates: DataFrame, set_aside: DataFrame, in_larg
     An item that set nothing aside is in no large basket, so the inner joins lose no such basket.
     """
     lists = set_aside.groupBy("item").agg(F.array_sort(F.collect_list("basket")))
-    pairs = join_lookup(candidates.drop("n"), lists.toDF("item_a", "aside_a"), ["item_a"])
-    pairs = durable(join_lookup(pairs, lists.toDF("item_b", "aside_b"), ["item_b"]))
+    sides = [Lookup(lists.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"]) for side in "ab"]
+    pairs = durable(join_lookups(candidates.drop("n"), sides))
     questions = pairs.withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
     other = F.when(F.array_contains("aside_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     questions = questions.select("item_a", "item_b", "basket", other.alias("item"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.filters import having_nonzero
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.skew import Lookup, join_lookup, join_lookups
 
 
 def unique_labels(dimension: DataFrame, key: str, label: str) -> DataFrame:
@@ -16,9 +16,9 @@ def unique_labels(dimension: DataFrame, key: str, label: str) -> DataFrame:
     return labelled.groupBy(key).agg(F.max(label).alias(label))
 
 
-def join_lookup_unique(fact: DataFrame, dimension: DataFrame, key: str, label: str, how: str = "inner") -> DataFrame:
+def join_lookup_unique(fact: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
     """Add its key's one label to each fact row. A repeated dimension key never multiplies facts."""
-    return join_lookup(fact, unique_labels(dimension, key, label), [key], how)
+    return join_lookup(fact, unique_labels(dimension, key, label), [key])
 
 
 def join_star(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, str, str]]) -> DataFrame:
@@ -26,9 +26,7 @@ def join_star(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, str, str]])
 
     Give the largest dimension first: if it needs a shuffle, the rows are then still narrow.
     """
-    for dimension, key, label in dimensions:
-        fact = join_lookup_unique(fact, dimension, key, label)
-    return fact
+    return join_lookups(fact, [Lookup(unique_labels(rows, key, label), [key]) for rows, key, label in dimensions])
 
 
 def join_filtered_dimension(

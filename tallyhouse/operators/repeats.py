@@ -1,4 +1,4 @@
-"""Judging the rows of a table that has no id and may repeat rows."""
+"""Giving verdicts to the rows of a table that has no id and may repeat rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,5 +20,5 @@ def with_verdicts(counted: DataFrame, verdict: Column) -> DataFrame:
     """
     first = F.struct(verdict.alias("verdict"), F.lit(1).cast("bigint").alias("n_copies"))
     others = F.struct(F.lit(REPEAT).alias("verdict"), (F.col("n_copies") - 1).alias("n_copies"))
-    judged = counted.select(*counted.drop("n_copies").columns, F.inline(F.array(first, others)))
-    return judged.where(F.col("n_copies") > 0)
+    classified = counted.select(*counted.drop("n_copies").columns, F.inline(F.array(first, others)))
+    return classified.where(F.col("n_copies") > 0)

@@ -8,13 +8,15 @@ Map-Reduce Environment", EDBT 2010). All other keys have a grid of one cell.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tallyhouse.operators.aggregates import count_by
-from tallyhouse.session import cached, durable, measured, shuffle_partitions
+from tallyhouse.session import cached, concurrently, durable, measured, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -23,12 +25,34 @@ _ROW_BYTES, _FIELD_BYTES = 16, 8
 _CELL = ["_grid_row", "_grid_column"]
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table with at most one row per key. `how` is inner, left, left_semi or left_anti."""
-    lookup, fits_broadcast = _weighed(lookup)
-    if fits_broadcast:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _join_on_grids(rows, lookup, keys, _lookup_grids(count_by(rows, *keys, name="_m"), keys), how)
+class Lookup(NamedTuple):
+    """A table with at most one row per key, and how to join it: inner, left, left_semi or left_anti."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    how: str = "inner"
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to one `Lookup`."""
+    return join_lookups(rows, [Lookup(table, keys, how)])
+
+
+def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Join `rows` to each lookup in turn. All keys are counted in `rows` itself, so no join is computed twice."""
+
+    def prepare(lookup: Lookup) -> tuple[DataFrame, DataFrame | None]:
+        table, fits_broadcast = _weighed(lookup.table)
+        return table, None if fits_broadcast else _lookup_grids(count_by(rows, *lookup.keys, name="_m"), lookup.keys)
+
+    prepared = concurrently(rows.sparkSession, [partial(prepare, lookup) for lookup in lookups])
+    joined = rows
+    for (_, keys, how), (table, grids) in zip(lookups, prepared):
+        if grids is None:
+            joined = joined.join(F.broadcast(table), list(keys), how)
+        else:
+            joined = _join_on_grids(joined, table, keys, grids, how)
+    return joined
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

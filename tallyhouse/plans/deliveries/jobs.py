@@ -11,7 +11,7 @@ from tallyhouse.operators.ordering import ranked
 from tallyhouse.plans.deliveries import intake
 from tallyhouse.sources.key_value import parse_key_values, sink_kv_text
 from tallyhouse.sources.runs import start_run
-from tallyhouse.sources.tables import read_all_deliveries, read_delivery
+from tallyhouse.sources.tables import LEDGER_FILES, WAREHOUSE_FILES, read_all_deliveries, read_delivery
 
 
 def route_files_by_name(
@@ -31,7 +31,7 @@ def route_files_by_name(
 
 def reject_wrong_width_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the warehouse lines of a fitting width apart from the others, and list the others."""
-    checked = intake.check_widths(read_delivery(spark, source, "warehouse"))
+    checked = intake.check_widths(read_delivery(spark, source, WAREHOUSE_FILES))
     outcome = F.when(F.col("reason").isNull(), "kept").otherwise("rejected")
     with start_run(spark, output, "reject_wrong_width_lines") as run:
         written = run.write_table(checked.withColumn("outcome", outcome), "lines", partition_by=["outcome"])
@@ -40,7 +40,7 @@ def reject_wrong_width_lines(spark: SparkSession, source: str, output: str | Non
 
 def reaggregate_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Roll the `label TAB number` files of earlier jobs up per label, and write the ranking."""
-    subtotals = parse_key_values(read_delivery(spark, source, "ledger")).toDF("label", "total")
+    subtotals = parse_key_values(read_delivery(spark, source, LEDGER_FILES)).toDF("label", "total")
     ranking = ranked(reaggregate_totals(subtotals, "label"), "total", "label")
     sink_kv_text(ranking, "label", "total", output, "reaggregate_ledger")
     return ranking
@@ -48,4 +48,4 @@ def reaggregate_ledger(spark: SparkSession, source: str, output: str | None = No
 
 def two_field_ledger_lines(spark: SparkSession, source: str) -> DataFrame:
     """List the ledger lines that have the shape of a label and a value."""
-    return filter_field_count(read_delivery(spark, source, "ledger"), "\t", minimum=2, maximum=2)
+    return filter_field_count(read_delivery(spark, source, LEDGER_FILES), "\t", minimum=2, maximum=2)

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.delimited import pick_pipe_fields
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS
 
-FOLDER = "join"
-
 _ORDER_FIELDS = {"price": "o_totalprice decimal(18,2) not null", "comment": "o_comment string not null"}
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.text import joined
 from tallyhouse.operators.skew import join_many_to_many
 from tallyhouse.plans.orders import reports
-from tallyhouse.plans.orders.files import FOLDER, is_customer_line, screen_customers, screen_orders
+from tallyhouse.plans.orders.files import is_customer_line, screen_customers, screen_orders
 from tallyhouse.session import concurrently, durable
 from tallyhouse.sources.delimited import parse_pipe_lines
 from tallyhouse.sources.loading import load_new_files
 from tallyhouse.sources.runs import REJECTED, Run, start_run
 from tallyhouse.sources.schemas import CUSTOMERS
 from tallyhouse.sources.screening import accepted
-from tallyhouse.sources.tables import read_delivery
+from tallyhouse.sources.tables import ORDER_FILES, read_delivery
 
 
 def join_customer_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def join_sum_by_customer(spark: SparkSession, source: str, output: str | None =
 
 def pair_customer_order_lines(spark: SparkSession, source: str) -> DataFrame:
     """Pair every customer line with every order line of the same key, as an ordinary inner join does."""
-    lines = read_delivery(spark, source, FOLDER)
+    lines = read_delivery(spark, source, ORDER_FILES)
     # The line numbers go along so that even identical lines of a busy key are spread over tasks.
     customers = accepted(screen_customers(lines)).select("custkey", "name", "line_no")
     orders = accepted(screen_orders(lines, "comment")).select("custkey", "comment", "line_no")
@@ -47,7 +47,7 @@ def pair_customer_order_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_order_coverage(spark: SparkSession, source: str) -> DataFrame:
     """List the customers without orders and the orders without a named customer."""
-    lines = read_delivery(spark, source, FOLDER)
+    lines = read_delivery(spark, source, ORDER_FILES)
     return reports.customer_order_coverage(accepted(screen_customers(lines)), accepted(screen_orders(lines)))
 
 
@@ -55,13 +55,13 @@ def load_customers_tbl(
     spark: SparkSession, source: str, output: str | None = None, *, header: bool = False
 ) -> DataFrame:
     """Load new customer files into a typed table and quarantine the lines that don't fit the schema."""
-    lines = read_delivery(spark, source, FOLDER).where(is_customer_line())
+    lines = read_delivery(spark, source, ORDER_FILES).where(is_customer_line())
     parse = partial(parse_pipe_lines, layout=CUSTOMERS, header=header)
     return load_new_files(lines, parse, output, "load_customers_tbl", header)
 
 
 def _screen_both(run: Run, source: str, order_field: str) -> list[DataFrame]:
-    lines = read_delivery(run.spark, source, FOLDER)
+    lines = read_delivery(run.spark, source, ORDER_FILES)
     sides = {"customers": screen_customers(lines), "orders": screen_orders(lines, order_field)}
     screens = [partial(run.screen, screened, f"{REJECTED}/source={name}") for name, screened in sides.items()]
     return concurrently(run.spark, screens)

@@ -18,15 +18,13 @@ from tallyhouse.sources.runs import TABLE, start_run
 from tallyhouse.sources.schemas import SUPERSTORE
 from tallyhouse.sources.screening import accepted, is_first_line
 from tallyhouse.sources.sorted_files import with_file_position
-from tallyhouse.sources.tables import STORE_DATE_FORMAT, read_delivery, read_sales
-
-FOLDER = "store"
+from tallyhouse.sources.tables import STORE_DATE_FORMAT, STORE_FILES, read_delivery, read_sales
 
 
 def order_lines_and_quantity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the lines and total the quantity of each order in the retail files."""
     with start_run(spark, output, "order_lines_and_quantity") as run:
-        sales = run.screen(files.screen_fields(read_delivery(spark, source, FOLDER), "order_id", measure="quantity"))
+        sales = run.screen(files.screen_fields(_lines(spark, source), "order_id", measure="quantity"))
         orders = durable(sort_by_key_asc(reports.order_lines_and_quantity(sales), "order_id"))
         run.write_lines(orders, joined("   ", "order_id", "n_lines"), "quantity")
     return orders
@@ -55,7 +53,7 @@ def sales_by_customer_name(spark: SparkSession, source: str, output: str | None
 def distinct_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every customer of the retail files once, with one name."""
     with start_run(spark, output, "distinct_customers") as run:
-        sales = run.screen(files.screen_fields(read_delivery(spark, source, FOLDER), "customer_id", "customer_name"))
+        sales = run.screen(files.screen_fields(_lines(spark, source), "customer_id", "customer_name"))
         customers = durable(sort_by_key_asc(reports.distinct_customers(sales), "customer_id"))
         run.write_lines(customers, "customer_id", "customer_name")
     return customers
@@ -66,7 +64,7 @@ def sort_store_lines(
 ) -> DataFrame:
     """Sort the lines of the retail files by one field as text, in reverse by default, and write `key TAB line`."""
     key = files.field_names()[key_field]
-    screened = files.screen_fields(read_delivery(spark, source, FOLDER), key).withColumnRenamed(key, "sort_key")
+    screened = files.screen_fields(_lines(spark, source), key).withColumnRenamed(key, "sort_key")
     order = [F.asc("sort_key") if ascending else F.desc("sort_key"), "file_name", "line_no"]
     with start_run(spark, output, "sort_store_lines") as run:
         lines = with_position(run.screen(screened.withColumn("record", F.col("line"))).orderBy(*order))
@@ -86,7 +84,7 @@ def load_store_csv(
 ) -> DataFrame:
     """Load new retail files into a typed table and quarantine the lines that don't fit the schema."""
     parse = partial(parse_csv_lines, layout=SUPERSTORE, date_format=date_format)
-    return load_new_files(read_delivery(spark, source, FOLDER), parse, output, "load_store_csv")
+    return load_new_files(_lines(spark, source), parse, output, "load_store_csv")
 
 
 def upsert_store_orders(
@@ -98,7 +96,7 @@ def upsert_store_orders(
     """
     stored = read_sales(spark, source)
     with start_run(spark, output, "upsert_store_orders") as run:
-        corrections = run.screen(files.screen_corrections(read_delivery(spark, source, FOLDER)))
+        corrections = run.screen(files.screen_corrections(_lines(spark, source)))
         delivered = run.write_table(files.latest_order_lines(corrections, date_format), f"{TABLE}/origin=delivered")
         run.write_table(files.untouched_orders(stored, delivered), f"{TABLE}/origin=stored")
     merged = run.read_table(schema=f"{SUPERSTORE}, origin string")
@@ -107,18 +105,18 @@ def upsert_store_orders(
 
 def shifted_field_audit(spark: SparkSession, source: str) -> DataFrame:
     """Show per category what is lost or misread when fields are picked by position without regard to quotes."""
-    return files.shifted_field_audit(read_delivery(spark, source, FOLDER))
+    return files.shifted_field_audit(_lines(spark, source))
 
 
 def raw_order_fields(spark: SparkSession, source: str) -> DataFrame:
     """Pick order id, customer id and quantity from every retail line by plain position, damaged lines included."""
     positions = {name: files.field_names().index(name) for name in ("order_id", "customer_id", "quantity")}
-    return project_columns(read_delivery(spark, source, FOLDER).where(~is_first_line()), ",", positions)
+    return project_columns(_lines(spark, source).where(~is_first_line()), ",", positions)
 
 
 def lines_with_valid_quantity(spark: SparkSession, source: str) -> DataFrame:
     """List the retail lines whose quantity is a number, with their order."""
-    fields = accepted(files.screen_fields(read_delivery(spark, source, FOLDER), "order_id", "quantity"))
+    fields = accepted(files.screen_fields(_lines(spark, source), "order_id", "quantity"))
     valid, _ = filter_valid_measure(fields, "quantity", reports.SCALE)
     return valid
 
@@ -183,6 +181,10 @@ def products_bought_together(spark: SparkSession, source: str, *, min_orders: in
     return reports.products_bought_together(read_sales(spark, source), min_orders)
 
 
+def _lines(spark: SparkSession, source: str) -> DataFrame:
+    return read_delivery(spark, source, STORE_FILES)
+
+
 def _publish_totals(
     spark: SparkSession,
     source: str,
@@ -193,7 +195,7 @@ def _publish_totals(
 ) -> DataFrame:
     label = joined("-", *keys)
     with start_run(spark, output, report.__name__) as run:
-        sales = run.screen(files.screen_fields(read_delivery(spark, source, FOLDER), *keys, measure=measure))
+        sales = run.screen(files.screen_fields(_lines(spark, source), *keys, measure=measure))
         totals = durable(report(sales).orderBy(label, *keys))
         run.write_lines(totals, label, measure)
     return totals

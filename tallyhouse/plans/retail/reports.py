@@ -10,7 +10,7 @@ from tallyhouse.operators.aggregates import count_by, subtotals_with_distinct
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.filters import having_min_count, having_nonzero
 from tallyhouse.operators.ordering import sort_evenly
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.skew import Lookup, join_lookups
 from tallyhouse.operators.topk import top_k
 from tallyhouse.session import durable
 
@@ -103,9 +103,8 @@ def products_bought_together(sales: DataFrame, min_orders: int = 2) -> DataFrame
     holdings = durable(known.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct())
     n_all_orders = holdings.agg(F.count_distinct("basket")).scalar()
     support = durable(having_min_count(count_by(holdings, "item"), min_orders))
-    pairs = durable(frequent_pairs(holdings, min_orders))
-    for side in "ab":
-        pairs = join_lookup(pairs, support.toDF(f"item_{side}", f"n_{side}"), [f"item_{side}"])
+    supports = [Lookup(support.toDF(f"item_{side}", f"n_{side}"), [f"item_{side}"]) for side in "ab"]
+    pairs = join_lookups(durable(frequent_pairs(holdings, min_orders)), supports)
     lift = F.col("n").cast("double") * n_all_orders / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select("item_a", "item_b", "n", lift).toDF("product_a", "product_b", "n_orders", "lift")
 

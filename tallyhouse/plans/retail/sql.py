@@ -17,7 +17,8 @@ _SALES, _QUANTITY, _DISCOUNT, _PROFIT = (point_decimal(f"f[{position}]", 4) for
 
 
 def _totals(keys: str, measure: str, name: str) -> str:
-    return f"SELECT {keys}, sum({measure})::DECIMAL(28,4) AS {name} FROM {_STORE} WHERE {measure} IS NOT NULL GROUP BY ALL"
+    total = f"sum({measure})::DECIMAL(28,4) AS {name}"
+    return f"SELECT {keys}, {total} FROM {_STORE} WHERE {measure} IS NOT NULL GROUP BY ALL"
 
 
 def _day(text: str) -> str:

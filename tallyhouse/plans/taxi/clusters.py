@@ -37,7 +37,9 @@ def taxi_zone_clusters(trips: DataFrame, zones: DataFrame, k: int = 4) -> DataFr
     if k <= 1:
         return profiles.drop("profile").withColumn("cluster", F.lit(0))
     points = profiles.withColumn("profile", array_to_vector(F.col("profile")))
-    k_means = KMeans(featuresCol="profile", predictionCol="cluster", k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=1e-12)
+    k_means = KMeans(
+        featuresCol="profile", predictionCol="cluster", k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=1e-12
+    )
     for seed in range(MAX_STARTS):
         model = k_means.setSeed(seed).fit(points)
         if model.summary.numIter < MAX_ITERATIONS and all(model.summary.clusterSizes):

@@ -85,8 +85,8 @@ def taxi_validate_trips(
 
     Read the table with `validation.sound_trips`: there, a rerun replaces its period instead of doubling it.
     """
-    judged = validation.judge_trips(_trips(spark, source), _zones(spark, source), start, end)
-    return validation.count_verdicts(validation.publish_trips(judged, output, start, end))
+    classified = validation.classify_trips(_trips(spark, source), _zones(spark, source), start, end)
+    return validation.count_verdicts(validation.publish_trips(classified, output, start, end))
 
 
 def taxi_fare_model(

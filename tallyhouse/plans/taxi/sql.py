@@ -8,7 +8,8 @@ SELECT hour(pickup_ts)::INTEGER AS hour, count(*) AS n, rank() OVER (ORDER BY co
 FROM {_DATED} GROUP BY 1"""
 
 TAXI_BUSIEST_DAYS = f"""
-SELECT date_trunc('month', day)::DATE AS month, row_number() OVER (PARTITION BY month ORDER BY n DESC, day) AS pos, day, n
+SELECT date_trunc('month', day)::DATE AS month,
+       row_number() OVER (PARTITION BY month ORDER BY n DESC, day) AS pos, day, n
 FROM (SELECT day, count(*) AS n FROM {_DATED} GROUP BY day) QUALIFY pos <= 3"""
 
 TAXI_TOP_PAYMENT_BY_DAY = f"""

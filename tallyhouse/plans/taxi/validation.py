@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import first_that_holds
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.repeats import distinct_with_copies, with_verdicts
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.skew import Lookup, join_lookups
+from tallyhouse.plans.taxi.demand import ROLES
 from tallyhouse.sources.runs import completed_runs, start_run
 from tallyhouse.sources.schemas import TAXI_TRIPS
 
 OK = "ok"
 
 _PREFIX, _TRIPS = "taxi_validate_trips", "trips"
-_JUDGED = f"{TAXI_TRIPS}, n_copies bigint, verdict string, month date"
+_CLASSIFIED = f"{TAXI_TRIPS}, n_copies bigint, verdict string, month date"
 
 
-def judge_trips(trips: DataFrame, zones: DataFrame, start: date, end: date) -> DataFrame:
+def classify_trips(trips: DataFrame, zones: DataFrame, start: date, end: date) -> DataFrame:
     """The distinct trips with `verdict` and `n_copies`. Sound trips were picked up from `start` and before `end`."""
-    rows = distinct_with_copies(trips)
-    for role in ("pickup", "dropoff"):
-        known = zones.select(F.col("zone_id").alias(f"{role}_zone"), F.lit(True).alias(f"{role}_known"))
-        rows = join_lookup(rows, known, [f"{role}_zone"], "left")
+    known = zones.select("zone_id", F.lit(True))
+    ends = [Lookup(known.toDF(f"{role}_zone", f"{role}_known"), [f"{role}_zone"], "left") for role in ROLES]
+    rows = distinct_with_copies(join_lookups(trips, ends))
     requirements = {
         "bad_time": F.col("dropoff_ts") >= F.col("pickup_ts"),
         "out_of_period": (day_of("pickup_ts") >= start) & (day_of("pickup_ts") < end),
@@ -35,19 +35,19 @@ def judge_trips(trips: DataFrame, zones: DataFrame, start: date, end: date) -> D
     return with_verdicts(rows, verdict).select(*trips.columns, "verdict", "n_copies")
 
 
-def publish_trips(judged: DataFrame, output: str | None, start: date, end: date) -> DataFrame:
+def publish_trips(classified: DataFrame, output: str | None, start: date, end: date) -> DataFrame:
     """Write a new run in one pass: `trips/verdict=ok` by month, and the quarantine under the other verdicts."""
     month = F.when(F.col("verdict") == OK, month_of("pickup_ts"))
-    with start_run(judged.sparkSession, output, _PREFIX) as run:
+    with start_run(classified.sparkSession, output, _PREFIX) as run:
         run.notes = {"start": start.isoformat(), "end": end.isoformat()}
-        return run.write_table(judged.withColumn("month", month), _TRIPS, partition_by=["verdict", "month"])
+        return run.write_table(classified.withColumn("month", month), _TRIPS, partition_by=["verdict", "month"])
 
 
 def sound_trips(spark: SparkSession, output: str) -> DataFrame:
     """The table of sound trips under `output`. A later run replaces whatever earlier ones hold of its period."""
     parts, is_replaced, day = [], F.lit(False), day_of("pickup_ts")
     for run in reversed(completed_runs(spark, output, _PREFIX)):
-        parts.append(run.read_table(_TRIPS, _JUDGED).where((F.col("verdict") == OK) & ~is_replaced))
+        parts.append(run.read_table(_TRIPS, _CLASSIFIED).where((F.col("verdict") == OK) & ~is_replaced))
         start, end = (F.lit(run.saved_notes()[bound]).cast("date") for bound in ("start", "end"))
         # The test on the month is implied by that on the day, but lets Spark skip a replaced month's files.
         whole_month = (F.col("month") >= start) & (F.add_months("month", 1) <= end)
@@ -57,6 +57,6 @@ def sound_trips(spark: SparkSession, output: str) -> DataFrame:
     return reduce(DataFrame.union, parts).drop("verdict", "n_copies")
 
 
-def count_verdicts(judged: DataFrame) -> DataFrame:
+def count_verdicts(classified: DataFrame) -> DataFrame:
     """(day, verdict, n), where n adds up to the number of raw trips."""
-    return judged.groupBy(day_of("pickup_ts").alias("day"), "verdict").agg(F.sum("n_copies").alias("n"))
+    return classified.groupBy(day_of("pickup_ts").alias("day"), "verdict").agg(F.sum("n_copies").alias("n"))

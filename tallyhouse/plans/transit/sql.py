@@ -46,7 +46,8 @@ FROM (
 GROUP BY stop_name"""
 
 TRANSIT_FEWEST_LINES = """
-WITH RECURSIVE served AS (SELECT DISTINCT stop_name, line FROM passages WHERE stop_name IS NOT NULL AND line IS NOT NULL),
+WITH RECURSIVE served AS (
+    SELECT DISTINCT stop_name, line FROM passages WHERE stop_name IS NOT NULL AND line IS NOT NULL),
 walks(stop_name, n) AS (
     SELECT stop_name, 0 FROM served WHERE stop_name = 'OCCITANIE'
     UNION

@@ -15,7 +15,7 @@ MODES = ("tram", "bus")
 
 def timed_departures(passages: DataFrame) -> DataFrame:
     """The tram and bus rows that have a stop and a time."""
-    return passages.where(F.col("mode").isin(*MODES) & F.col("stop_name").isNotNull() & F.col("departure_ts").isNotNull())
+    return passages.where(F.col("mode").isin(*MODES) & F.isnotnull("stop_name") & F.isnotnull("departure_ts"))
 
 
 def transit_stop_hourly(passages: DataFrame, stop: str) -> DataFrame:

@@ -21,7 +21,10 @@ def transit_headways(passages: DataFrame) -> DataFrame:
         times.withColumn("gap", moment - previous)
         .groupBy(*route, "day", "hour")
         .agg(
-            F.count("*").alias("n"), F.min(moment).alias("first"), F.max(moment).alias("last"), F.max("gap").alias("gap")
+            F.count("*").alias("n"),
+            F.min(moment).alias("first"),
+            F.max(moment).alias("last"),
+            F.max("gap").alias("gap"),
         )
     )
     across_hours = F.col("first") - F.lag("last").over(Window.partitionBy(*route, "day").orderBy("hour"))
@@ -51,7 +54,8 @@ def transit_tram_to_bus_waits(passages: DataFrame, max_wait: int = 1800) -> Data
         .groupBy("stop_name", "slot", moment)
         .agg(F.count_if(~is_bus).alias("n_trams"), F.bool_or(is_bus).alias("has_bus"))
     )
-    from_now_on = Window.partitionBy("stop_name", "slot").orderBy(moment.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # Going back in time makes the next bus a running minimum, which takes one pass over the slot.
+    from_now_on = Window.partitionBy("stop_name", "slot").orderBy(moment.desc())
     next_bus = F.min(F.when(F.col("has_bus"), moment)).over(from_now_on)
     trams = moments.withColumn("wait", seconds_between(moment, next_bus)).where(F.col("n_trams") > 0)
     connected = F.when(F.col("wait") <= max_wait, F.col("n_trams"))

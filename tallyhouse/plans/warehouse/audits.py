@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import first_that_holds
-from tallyhouse.functions.numbers import count_total, total, total_or_zero, whole_part
+from tallyhouse.functions.fields import split_fields
+from tallyhouse.functions.numbers import comma_decimal, count_total, identifier, total, total_or_zero, whole_part
 from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.projections import computed_once
 from tallyhouse.operators.repeats import distinct_with_copies, with_verdicts
 from tallyhouse.plans.warehouse.marts import MARTS, Mart, key_subtotals, mart_keys
-from tallyhouse.plans.warehouse.model import BILLING, MAIN_AMOUNT, amount
-from tallyhouse.sources.exports import parse_export
+from tallyhouse.plans.warehouse.model import MAIN_AMOUNT, amount
 from tallyhouse.sources.screening import is_first_line
 
 # Gross plus tax minus rebate may miss the net by this much.
@@ -47,7 +48,8 @@ def mart_coverage_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 def faulty_billing_rows(billing: DataFrame) -> DataFrame:
     """The distinct billing rows that are repeated, unreadable or unbalanced, with `verdict` and `n_copies`."""
     gross, tax, rebate, net = (amount(billing, name) for name in ("total_brut", "total_taxe", "remise", "total_net"))
-    rows = distinct_with_copies(billing.drop("file_name", "line_no")).withColumn("gap", F.abs(gross + tax - rebate - net))
+    rows = distinct_with_copies(billing.drop("file_name", "line_no"))
+    rows = rows.withColumn("gap", F.abs(gross + tax - rebate - net))
     faults = {"unreadable": F.col("gap").isNull(), "unbalanced": F.col("gap") > NET_TOLERANCE}
     return with_verdicts(rows, first_that_holds(faults)).where(F.col("verdict").isNotNull()).drop("gap")
 
@@ -68,11 +70,14 @@ def lost_cents_audit(lines: DataFrame) -> DataFrame:
 
     Only the service and the gross amount have to be readable, so a line that a load rejects may still count.
     """
-    parsed = parse_export(lines.where(~is_first_line()), BILLING).where(~F.col("is_ambiguous"))
-    services = parsed.groupBy("id_service").agg(
-        F.count("total_brut").alias("n_rows"),
-        total("total_brut").alias("total_exact"),
-        total(whole_part("total_brut")).alias("total_truncated"),
+    fields = F.col("fields")
+    full = computed_once(lines.where(~is_first_line()), fields=split_fields("line", ",")).where(F.size(fields) == 17)
+    gross = comma_decimal(F.concat_ws(",", F.get(fields, 5), F.get(fields, 6)))
+    charges = full.select(identifier(F.get(fields, 1)).alias("id_service"), gross.alias("gross"))
+    services = charges.groupBy("id_service").agg(
+        F.count("gross").alias("n_rows"),
+        total("gross").alias("total_exact"),
+        total(whole_part("gross")).alias("total_truncated"),
     )
     lost = (F.col("total_exact") - F.col("total_truncated")).cast("decimal(28,2)")
     return services.where(F.col("id_service").isNotNull() & (F.col("n_rows") > 0)).withColumn("lost", lost)

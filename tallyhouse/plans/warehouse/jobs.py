@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,8 @@ from tallyhouse.sources.key_value import scan_kv_tsv, sink_kv_text
 from tallyhouse.sources.loading import load_new_files
 from tallyhouse.sources.runs import REJECTED, TABLE, Run, output_folder, resume_run, start_run
 from tallyhouse.sources.schemas import WAREHOUSE
-from tallyhouse.sources.tables import parquet_table, read_delivery, read_export, read_export_lines
+from tallyhouse.sources.tables import WAREHOUSE_FILES, parquet_table, read_delivery, read_export, read_export_lines
 
-FOLDER = "warehouse"
 SERVICES, USERS, LOCATIONS = SERVICE.table, COUNTRY.table, ZONE.table
 PUBLISHED_RANKING = "report string, label string, total decimal(28,2), place bigint"
 
@@ -123,17 +122,18 @@ def refresh_daily_revenue(
 def merge_user_versions(
     spark: SparkSession, source: str, output: str | None = None, *, cutoffs: Sequence[date] = (date(2025, 1, 1),)
 ) -> DataFrame:
-    """Merge deliveries of user versions into the history stored in `output`: no overlaps, one active version at most."""
+    """Merge deliveries of user versions into the history in `output`: no overlaps, one active version at most."""
     table = upkeep.user_history_table(spark, output_folder(spark, output))
     for name, delivery in upkeep.pending_deliveries(read_export(spark, source, USERS), table, cutoffs):
         upkeep.apply_user_versions(table, name, delivery)
     return table.read().drop("date_export", "delivered_flag")
 
 
-def publish_user_revenue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def publish_user_revenue(
+    spark: SparkSession, source: str, output: str | None = None, *, run_id: int | None = None
+) -> DataFrame:
     """Write each user's gross revenue as `key TAB value` lines, and return what was written."""
-    totals = revenue.revenue_by_user(read_export(spark, source, BILLING))
-    written = scan_kv_tsv(spark, sink_kv_text(totals, "id_utilisateur", "total", output, "user_revenue"))
+    written = scan_kv_tsv(spark, _write_user_revenue(read_export(spark, source, BILLING), output, run_id))
     return written.select(F.col("key").cast("bigint").alias("id_utilisateur"), F.col("value").alias("total"))
 
 
@@ -144,18 +144,17 @@ def compare_report_runs(
     *,
     cutoff: date = date(2025, 7, 1),
     earlier: str | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Write a new run of revenue per user, and list the users whose totals differ from an earlier run's.
 
-    `earlier` is the folder of a kept report. Without it, that run is first made from the rows exported before `cutoff`.
+    `earlier` is the folder of a kept report. Without it, that run is first made from the rows exported before
+    `cutoff`. A `run_id` that names an existing run is an error, and leaves that run as it is.
     """
     billing, output = read_export(spark, source, BILLING), str(output_folder(spark, output))
-
-    def publish(rows: DataFrame) -> str:
-        return sink_kv_text(revenue.revenue_by_user(rows), "id_utilisateur", "total", output, "user_revenue")
-
-    earlier = earlier or publish(billing.where(F.col("date_export") < cutoff))
-    changes = audits.compare_totals(scan_kv_tsv(spark, earlier), scan_kv_tsv(spark, publish(billing)))
+    earlier = earlier or _write_user_revenue(billing.where(F.col("date_export") < cutoff), output)
+    latest = _write_user_revenue(billing, output, run_id)
+    changes = audits.compare_totals(scan_kv_tsv(spark, earlier), scan_kv_tsv(spark, latest))
     return changes.select(F.col("key").cast("bigint").alias("id_utilisateur"), "old_total", "new_total", "status")
 
 
@@ -254,7 +253,7 @@ def zone_cost_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def resource_usage_and_incidents(spark: SparkSession, source: str) -> DataFrame:
     """Summarize each resource's load and incidents from the raw monitoring and incident exports."""
-    return costs.resource_usage_and_incidents(read_delivery(spark, source, FOLDER))
+    return costs.resource_usage_and_incidents(read_delivery(spark, source, WAREHOUSE_FILES))
 
 
 def mart_coverage_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -280,7 +279,11 @@ def _read(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
 
 
 def _lines_named(spark: SparkSession, source: str, fragment: str) -> DataFrame:
-    return read_delivery(spark, source, FOLDER).where(F.col("file_name").contains(fragment))
+    return read_delivery(spark, source, WAREHOUSE_FILES).where(F.col("file_name").contains(fragment))
+
+
+def _write_user_revenue(billing: DataFrame, output: str | None, run_id: int | None = None) -> str:
+    return sink_kv_text(revenue.revenue_by_user(billing), "id_utilisateur", "total", output, "user_revenue", run_id)
 
 
 def _publish_mart(

@@ -11,7 +11,7 @@ from tallyhouse.operators.aggregates import subtotals_with_distinct
 from tallyhouse.operators.filters import having_nonzero
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.projections import computed_once
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.skew import Lookup, join_lookup, join_lookups
 from tallyhouse.operators.topk import top_k_per_group
 from tallyhouse.plans.warehouse.model import CATEGORY, COUNTRY, SERVICE, ZONE, amount, calendar_days, with_amounts
 from tallyhouse.session import durable
@@ -110,8 +110,8 @@ def revenue_rollup(billing: DataFrame, services: DataFrame, calendar: DataFrame)
     """Rows, revenue and distinct users by year, month and category (level 3), and so on up to everything (0)."""
     axes = ["year", "month", "categorie"]
     months = calendar_days(calendar).select("id_date", F.year("day").alias("year"), F.month("day").alias("month"))
-    rows = join_lookup(_charges(billing, "id_utilisateur", "id_service", "id_date"), months, ["id_date"])
-    rows = join_lookup(rows, CATEGORY.labels(services), ["id_service"], "left")
+    lookups = [Lookup(months, ["id_date"]), Lookup(CATEGORY.labels(services), ["id_service"], "left")]
+    rows = join_lookups(_charges(billing, "id_utilisateur", "id_service", "id_date"), lookups)
     levels = subtotals_with_distinct(rows, "rollup", axes, _rows_and_revenue(), "id_utilisateur", "n_users")
     return levels.select((len(axes) - F.bit_count("grouping_id")).alias("level"), *axes, "n_rows", "revenue", "n_users")
 

@@ -57,7 +57,8 @@ SELECT id_date, id_service, count(*) AS n_rows, coalesce({_SUM}, 0) AS total_bru
 FROM {_BILLING} GROUP BY id_date, id_service"""
 
 MERGE_USER_VERSIONS = """
-SELECT id_utilisateur, date_debut, lead(date_debut) OVER (PARTITION BY id_utilisateur ORDER BY date_debut) AS valid_until,
+SELECT id_utilisateur, date_debut,
+       lead(date_debut) OVER (PARTITION BY id_utilisateur ORDER BY date_debut) AS valid_until,
        pays_utilisateur, secteur_activite,
        CASE WHEN valid_until IS NULL AND est_actif = 'Y' THEN 'Y' ELSE 'N' END AS est_actif
 FROM (
@@ -68,7 +69,8 @@ FROM (
                  est_actif DESC NULLS LAST) = 1)"""
 
 PUBLISH_USER_REVENUE = f"""
-SELECT id_utilisateur, {_SUM} AS total FROM {_BILLING} WHERE id_utilisateur IS NOT NULL GROUP BY ALL HAVING total <> 0"""
+SELECT id_utilisateur, {_SUM} AS total FROM {_BILLING} WHERE id_utilisateur IS NOT NULL
+GROUP BY ALL HAVING total <> 0"""
 
 COMPARE_REPORT_RUNS = f"""
 SELECT *, CASE WHEN old_total IS NULL THEN 'added' WHEN new_total IS NULL THEN 'removed' ELSE 'changed' END AS status
@@ -126,7 +128,8 @@ ACTIVE_USER_VERSIONS = f"""
 SELECT id_utilisateur, secteur_activite, pays_utilisateur, date_debut FROM utilisateurs_dynamique WHERE {_IS_ACTIVE}"""
 
 ACTIVE_USER_SUBTOTALS = f"""
-SELECT id_utilisateur, pays_utilisateur, {_SUM} AS total FROM {_BILLING} {_WITH_COUNTRY} GROUP BY ALL HAVING total <> 0"""
+SELECT id_utilisateur, pays_utilisateur, {_SUM} AS total FROM {_BILLING} {_WITH_COUNTRY}
+GROUP BY ALL HAVING total <> 0"""
 
 ACTIVE_USER_REVENUE_SHARE = f"""
 SELECT *, rank() OVER (ORDER BY total DESC) AS place,

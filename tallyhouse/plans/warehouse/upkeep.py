@@ -60,7 +60,8 @@ def user_history_table(spark: SparkSession, folder: object) -> StoredTable:
 def apply_user_versions(table: StoredTable, delivery: str, users: DataFrame) -> None:
     """Rebuild the history of the users in a delivery, and quarantine its rows that have no start."""
     has_start = F.col("date_debut").isNotNull()
-    versions = users.where(has_start).withColumnRenamed("est_actif", "delivered_flag").select(*_VERSION_KEY, *_PRECEDENCE)
+    versions = users.where(has_start).withColumnRenamed("est_actif", "delivered_flag")
+    versions = versions.select(*_VERSION_KEY, *_PRECEDENCE)
     faulty = users.where(~has_start).withColumn("reason", F.lit("no_date_debut"))
     table.upsert(delivery, versions, combine=_history, scope=["id_utilisateur"], faulty=faulty)
 

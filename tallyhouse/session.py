@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.storage import Location
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -31,6 +33,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The checkpoints made so far, by any thread, in each open `temporary_checkpoints` block.
+_open_blocks: list[list[Location]] = []
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Without `master`, the one given to spark-submit applies."""
@@ -57,7 +62,24 @@ def shared_folder(spark: SparkSession) -> str:
 def durable(df: DataFrame) -> DataFrame:
     """Compute `df` now into the shared folder. Its rows, partitions and order then survive any executor loss."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    rows = df.checkpoint()
+    if _open_blocks:
+        _open_blocks[-1].append(Location.of_checkpoint(rows))
+    return rows
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove, when the block ends, the checkpoints that `durable` made in it; DataFrames built on them go with them.
+
+    Spark's own cleaner waits for garbage collection, so it leaves those of an application's last job behind.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for checkpoint in _open_blocks.pop():
+            checkpoint.remove()
 
 
 def measured(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:

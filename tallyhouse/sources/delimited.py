@@ -10,6 +10,9 @@ from tallyhouse.operators.projections import computed_once
 from tallyhouse.sources.lines import Paths, scan_numbered_lines
 from tallyhouse.sources.screening import HEADER, accepted, is_first_line, screen
 
+# Options that make Spark's reader skip each header and take a doubled quote for a quote.
+CSV_DIALECT = {"header": True, "escape": '"'}
+
 
 def parse_csv_lines(
     lines: DataFrame, layout: str, columns: str | None = None, date_format: str = ISO_DATE
@@ -49,7 +52,7 @@ def scan_csv_header(spark: SparkSession, paths: Paths, schema: str, date_format:
 
     Use `parse_csv_lines` where bad lines must be found and kept.
     """
-    return spark.read.csv(paths, schema, header=True, escape='"', dateFormat=date_format)
+    return spark.read.csv(paths, schema, dateFormat=date_format, **CSV_DIALECT)
 
 
 def scan_pipe_tbl(spark: SparkSession, paths: Paths, schema: str, header: bool = False) -> DataFrame:

@@ -20,7 +20,9 @@ def scan_text_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(paths).select(file_name, F.col("value").alias("line"))
 
 
-def scan_route_by_file(spark: SparkSession, paths: Paths, routes: Sequence[str], default: str | None = None) -> DataFrame:
+def scan_route_by_file(
+    spark: SparkSession, paths: Paths, routes: Sequence[str], default: str | None = None
+) -> DataFrame:
     """One (source, line) row per line: the first route that its file's name contains, or else `default`.
 
     Without a default, files that match no route are ignored.

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.session import concurrently
 from tallyhouse.sources.runs import Run, completed_runs, output_folder, start_run
-from tallyhouse.sources.screening import HEADER, accepted, is_first_line
+from tallyhouse.sources.screening import accepted, is_first_line
 
 LOADED, QUARANTINED, FILES = "lines/outcome=loaded", "lines/outcome=rejected", "files"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
@@ -40,17 +40,16 @@ def write_load(run: Run, lines: DataFrame, parse: Callable[[DataFrame], DataFram
     """Write the typed rows and the quarantine in one pass, check them against a separate count of the input lines,
     and return the schema of the typed rows. The counts go into the run's notes.
     """
-    screened, reason = parse(lines), F.col("reason")
+    is_header, reason = is_first_line() & F.lit(header), F.col("reason")
+    screened = parse(lines.where(~is_header))
     schema = accepted(screened).schema
-    outcomes = screened.where(~reason.eqNullSafe(HEADER)).withColumns(
+    outcomes = screened.withColumns(
         {
             "line": F.when(reason.isNotNull(), F.col("line")),
             "outcome": F.when(reason.isNull(), "loaded").otherwise("rejected"),
         }
     )
-    files = lines.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"), F.count_if(is_first_line() & F.lit(header)).alias("n_headers")
-    )
+    files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.count_if(is_header).alias("n_headers"))
 
     def write_outcomes() -> dict[str, int]:
         written = run.write_table(outcomes, "lines", partition_by=["outcome"])

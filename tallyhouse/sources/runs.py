@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.text import ColumnOrName, joined
 from tallyhouse.session import shared_folder
 from tallyhouse.sources.screening import accepted, rejected
-from tallyhouse.sources.storage import Location
+from tallyhouse.storage import Location
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyhouse.functions.conditions import first_that_holds
 from tallyhouse.functions.numbers import identifier, natural, point_decimal
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.functions.times import ISO_DATE, strict_date, strict_timestamp
@@ -59,7 +58,10 @@ def screen(
         elif field.name in typed:
             faults[f"bad_{field.name}"] = value.isNull() & (text != "")
     parsed = computed_once(lines, **typed) if typed else lines
-    return parsed.select(*lines.columns, *values, first_that_holds(faults).alias("reason"))
+    # Spark fuses neighbouring steps into one method, and the JVM never compiles one of over 8,000 bytes. It can't fuse
+    # array_compact, which keeps wide layouts below that limit and makes them twice as fast as with coalesce.
+    reasons = F.array_compact(F.array(*[F.when(condition, name) for name, condition in faults.items()]))
+    return parsed.select(*lines.columns, *values, F.get(reasons, 0).alias("reason"))
 
 
 def reject_also(screened: DataFrame, reason: str, condition: Column) -> DataFrame:

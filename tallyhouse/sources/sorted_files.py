@@ -1,21 +1,21 @@
 """Reading a sorted table's order back from its Parquet files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by
-from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.skew import join_lookup
 
 
 def with_file_position(table: DataFrame) -> DataFrame:
     """Add `pos` from 1 to a table just as Spark wrote it: its files by number, and each file's rows in turn.
 
-    The written files already fix the order, so this needs neither a second sort nor a second copy.
+    The written files already fix the order, so this needs neither a second sort nor a second copy: its only window
+    runs over one count per file.
     """
     rows = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     # Files are named part-<task>-<job>-c<count>. The numbers outgrow their padding, so they are compared as numbers.
     order = [F.regexp_extract("_file", pattern, 1).cast("bigint") for pattern in (r"^part-(\d+)-", r"-c(\d+)\.")]
-    files = running_totals(count_by(rows, "_file"), order, ["n"])
-    starts = files.select("_file", (F.col("running_n") - F.col("n") + 1).alias("_start"))
+    start = F.sum("n").over(Window.orderBy(*order)) - F.col("n") + 1
+    starts = count_by(rows, "_file").select("_file", start.alias("_start"))
     return join_lookup(rows, starts, ["_file"]).select((F.col("_start") + F.col("_index")).alias("pos"), *table.columns)

@@ -14,8 +14,10 @@ from tallyhouse.sources.exports import export_in_file, export_of_line, parse_exp
 from tallyhouse.sources.lines import scan_numbered_lines, scan_text_lines
 from tallyhouse.sources.runs import REJECTED, Run
 from tallyhouse.sources.screening import accepted
-from tallyhouse.sources.storage import Location
+from tallyhouse.storage import Location
 
+# The folders in which raw files are delivered.
+STORE_FILES, ORDER_FILES, WAREHOUSE_FILES, LEDGER_FILES = "store", "join", "warehouse", "ledger"
 STORE_DATE_FORMAT = "M/d/yyyy"
 # The exports that arrive in daily deliveries, and so carry a date_export.
 DELIVERED_DAILY = ("facturation", "actifs", "utilisateurs_dynamique")
@@ -27,6 +29,10 @@ def table_location(spark: SparkSession, source: str, name: str) -> Location:
     return Location(spark, source) / f"{name}.parquet"
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    return table_location(spark, source, name).exists()
+
+
 def table_schema(name: str) -> StructType:
     """The declared schema of a Parquet input. Warehouse tables hold their amounts as exported, as text."""
     if name not in schemas.WAREHOUSE:
@@ -84,14 +90,18 @@ def read_sales(spark: SparkSession, source: str) -> DataFrame:
     """Typed retail order lines: the table `superstore`, or the lines of the retail files that fit its schema."""
     if (table := parquet_table(spark, source, "superstore")) is not None:
         return table
-    screened = parse_csv_lines(read_delivery(spark, source, "store"), schemas.SUPERSTORE, date_format=STORE_DATE_FORMAT)
-    return accepted(screened).drop(*_LINE_COLUMNS)
+    return sales_in(read_delivery(spark, source, STORE_FILES))
+
+
+def sales_in(lines: DataFrame) -> DataFrame:
+    """The typed order lines among the raw lines of retail files."""
+    return accepted(parse_csv_lines(lines, schemas.SUPERSTORE, date_format=STORE_DATE_FORMAT)).drop(*lines.columns)
 
 
 def read_export_lines(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The raw lines of each warehouse export that was delivered, by its name."""
-    if table_location(spark, source, "file_lines").exists():
-        lines = read_delivery(spark, source, "warehouse")
+    if has_table(spark, source, "file_lines"):
+        lines = read_delivery(spark, source, WAREHOUSE_FILES)
         delivered = lines.select("file_name").distinct().agg(F.collect_set(export_of_line())).first()[0]
         return {name: lines.where(export_of_line() == name) for name in sorted(delivered)}
     files = {name: _export_files(spark, source, name) for name in schemas.WAREHOUSE}
@@ -119,6 +129,6 @@ def _delivery_folder(spark: SparkSession, source: str, delivery: str) -> Locatio
 
 
 def _export_files(spark: SparkSession, source: str, name: str) -> list[str]:
-    folder = _delivery_folder(spark, source, "warehouse")
+    folder = _delivery_folder(spark, source, WAREHOUSE_FILES)
     visible = (file for file in folder.names() if not file.startswith((".", "_")) and not file.endswith(".parquet"))
     return [str(folder / file) for file in visible if export_in_file(file) == name]

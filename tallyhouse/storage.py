@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -10,6 +10,11 @@ class Location:
         self.spark = spark
         self._text = str(path)
 
+    @classmethod
+    def of_checkpoint(cls, checkpointed: DataFrame) -> "Location":
+        """The folder that `DataFrame.checkpoint` wrote for this DataFrame alone."""
+        return cls(checkpointed.sparkSession, checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
     def __str__(self) -> str:
         return self._text
 

@@ -6,24 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.sources.delimited import CSV_DIALECT
 from tallyhouse.sources.lines import with_splits
-from tallyhouse.sources.storage import Location
-from tallyhouse.sources.tables import table_location, table_schema
+from tallyhouse.sources.tables import raw_folder, table_location, table_schema
+from tallyhouse.storage import Location
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files of a table as they arrive, with its declared schema, at most `max_files` per batch."""
-    location = table_location(spark, source, name)
+    """A table's Parquet files, or else its CSV files `<name>*.csv`, as they arrive, with its declared schema."""
+    reader, location = _reader(spark, max_files).schema(table_schema(name)), table_location(spark, source, name)
     if not location.exists():
-        raise FileNotFoundError(str(location))
+        return reader.csv(raw_folder(spark, source), pathGlobFilter=f"{name}*.csv", **CSV_DIALECT)
     # A file stream must watch a folder or a pattern, so a table of one file is named by a pattern.
-    watched = location if location.is_folder() else Location(spark, source) / f"{{{name}}}.parquet"
-    return _reader(spark, max_files).schema(table_schema(name)).parquet(str(watched))
+    return reader.parquet(str(location if location.is_folder() else Location(spark, source) / f"{{{name}}}.parquet"))
 
 
-def stream_raw_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The lines of the text files that arrive in a folder. `number_lines` numbers the lines of a batch."""
-    return with_splits(_reader(spark, max_files).text(folder))
+def stream_raw_files(
+    spark: SparkSession, source: str, delivery: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The lines of a delivery's text files as they arrive. `number_lines` numbers the lines of a batch."""
+    return with_splits(_reader(spark, max_files).text(raw_folder(spark, source, delivery)))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -4,23 +4,26 @@ None uses a watermark: rows come months late, and one stray future date would ma
 `max_files` bounds a batch, and `every` keeps the job running instead of ending when it has caught up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total_or_zero
 from tallyhouse.operators.aggregates import greatest_per_key
-from tallyhouse.plans.orders.files import FOLDER, is_customer_line
+from tallyhouse.plans.orders.files import is_customer_line
 from tallyhouse.plans.taxi.demand import DISPUTE
 from tallyhouse.plans.text.reports import word_count_filtered
 from tallyhouse.plans.transit.traffic import timed_departures, transit_hourly_by_mode
 from tallyhouse.plans.warehouse.model import BILLING, CALENDAR, SERVICE, unreadable_rows
 from tallyhouse.plans.warehouse.revenue import add_up_revenue, monthly_service_revenue
 from tallyhouse.sources.delimited import parse_pipe_lines
+from tallyhouse.sources.exports import export_of_line, parse_export
 from tallyhouse.sources.lines import number_lines
 from tallyhouse.sources.schemas import ORDERS
-from tallyhouse.sources.screening import accepted, rejected
+from tallyhouse.sources.screening import accepted, reject_also, rejected
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import raw_folder, read_export, table_location
+from tallyhouse.sources.tables import ORDER_FILES, STORE_FILES, WAREHOUSE_FILES, has_table, read_export, sales_in
 from tallyhouse.streaming.arrivals import first_arrivals, stream_raw_files, stream_table
 from tallyhouse.streaming.sink import keep_up_to_date
 
@@ -36,63 +39,88 @@ def stream_word_count(
     every: str | None = None,
 ) -> DataFrame:
     """Keep counts of long words up to date as text arrives. Rarer words wait in the stream's state."""
-    if table_location(spark, source, "text_lines").exists():
+    if has_table(spark, source, "text_lines"):
         lines = stream_table(spark, source, "text_lines", max_files)
     else:
-        lines = stream_raw_files(spark, raw_folder(spark, source), max_files)
+        lines = stream_raw_files(spark, source, max_files=max_files)
     return keep_up_to_date(word_count_filtered(lines, min_length, min_count), output, ["word"], every=every)
 
 
 def stream_revenue_by_service(
-    spark: SparkSession, source: str, output: str | None = None, *, max_files: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    max_files: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep monthly revenue per service up to date as billing arrives, and quarantine unreadable amounts."""
     key, schema = ["nom_service", "month"], "nom_service string, month date, n_rows bigint, revenue decimal(28,2)"
+    if is_tabular := has_table(spark, source, BILLING):
+        stream = stream_table(spark, source, BILLING, max_files)
+    else:
+        stream = stream_raw_files(spark, source, WAREHOUSE_FILES, max_files)
 
-    def apply(table: StoredTable, name: str, billing: DataFrame) -> None:
+    def apply(table: StoredTable, name: str, batch: DataFrame) -> None:
+        billing, faulty = (batch, unreadable_rows(batch, "total_brut")) if is_tabular else _screen_billing(batch)
         services, calendar = (read_export(spark, source, dimension) for dimension in (SERVICE.table, CALENDAR))
-        table.upsert(
-            name,
-            monthly_service_revenue(billing, services, calendar),
-            combine=lambda rows: add_up_revenue(rows, *key),
-            faulty=unreadable_rows(billing, "total_brut"),
-        )
+        totals = monthly_service_revenue(billing, services, calendar)
+        table.upsert(name, totals, combine=lambda rows: add_up_revenue(rows, *key), faulty=faulty)
 
-    return keep_up_to_date(stream_table(spark, source, BILLING, max_files), output, key, schema, apply, every)
+    return keep_up_to_date(stream, output, key, schema, apply, every)
 
 
 def stream_load_orders(
-    spark: SparkSession, source: str, output: str | None = None, *, max_files: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    max_files: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Load order files as they arrive, keeping each order's last line by file name and line number."""
     key, origin = ["o_orderkey"], ["file_name", "line_no"]
-    if is_numbered := table_location(spark, source, "file_lines").exists():
-        stream = stream_table(spark, source, "file_lines", max_files).where(F.col("folder") == FOLDER)
+    if is_numbered := has_table(spark, source, "file_lines"):
+        stream = stream_table(spark, source, "file_lines", max_files).where(F.col("folder") == ORDER_FILES)
     else:
-        stream = stream_raw_files(spark, raw_folder(spark, source, FOLDER), max_files)
+        stream = stream_raw_files(spark, source, ORDER_FILES, max_files)
 
     def apply(table: StoredTable, name: str, batch: DataFrame) -> None:
         lines = (batch if is_numbered else number_lines(batch)).where(~is_customer_line())
         screened = parse_pipe_lines(lines.select(*origin, "line"), ORDERS)
-        table.upsert(
-            name, accepted(screened), combine=lambda rows: greatest_per_key(rows, key, origin), faulty=rejected(screened)
-        )
+        keep_last = partial(greatest_per_key, keys=key, order=origin)
+        table.upsert(name, accepted(screened), combine=keep_last, faulty=rejected(screened))
 
     schema = f"{ORDERS}, file_name string, line_no bigint"
     return keep_up_to_date(stream, output, key, schema, apply, every).drop(*origin)
 
 
 def stream_distinct_customers(
-    spark: SparkSession, source: str, output: str | None = None, *, max_files: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    max_files: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append each retail customer to a stored table exactly once, when first seen among the order lines."""
-    sales = stream_table(spark, source, "superstore", max_files).where(F.col("customer_id").isNotNull())
-    customers = first_arrivals(sales, ["customer_id"], F.min("customer_name").alias("customer_name"))
+    if has_table(spark, source, "superstore"):
+        sales = stream_table(spark, source, "superstore", max_files)
+    else:
+        # Lines needn't be numbered to leave headers out, since a header doesn't fit the schema.
+        sales = sales_in(stream_raw_files(spark, source, STORE_FILES, max_files).withColumn("line_no", F.lit(None)))
+    identified = sales.where(F.col("customer_id").isNotNull())
+    customers = first_arrivals(identified, ["customer_id"], F.min("customer_name").alias("customer_name"))
     return keep_up_to_date(customers, output, ["customer_id"], every=every)
 
 
 def stream_transit_hourly(
-    spark: SparkSession, source: str, output: str | None = None, *, max_files: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    max_files: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep hourly tram and bus counts per stop from a feed that repeats rows and delivers some late."""
     key, schema = ["stop_name", "hour_start"], "stop_name string, hour_start timestamp_ntz, n_tram bigint, n_bus bigint"
@@ -108,7 +136,12 @@ def stream_transit_hourly(
 
 
 def stream_taxi_zone_demand(
-    spark: SparkSession, source: str, output: str | None = None, *, max_files: int | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    max_files: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Track pick-ups, disputes and fares per zone over one-hour periods that start every half hour."""
     trips = stream_table(spark, source, "taxi_trips", max_files).where(F.col("pickup_zone").isNotNull())
@@ -117,5 +150,12 @@ def stream_taxi_zone_demand(
         F.count_if(F.col("payment_type") == DISPUTE).alias("n_disputes"),
         total_or_zero("fare_amount").alias("fares"),
     )
-    demand = periods.select("pickup_zone", F.col("window.start").alias("period_start"), "n_trips", "n_disputes", "fares")
-    return keep_up_to_date(demand, output, ["pickup_zone", "period_start"], every=every)
+    key = ["pickup_zone", "period_start"]
+    demand = periods.withColumn("period_start", F.col("window.start")).select(*key, "n_trips", "n_disputes", "fares")
+    return keep_up_to_date(demand, output, key, every=every)
+
+
+def _screen_billing(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The billing rows in a batch of raw exports, and its lines that are rejected or have no readable gross amount."""
+    screened = parse_export(number_lines(batch).where(export_of_line() == BILLING), BILLING)
+    return accepted(screened), rejected(reject_also(screened, "bad_total_brut", F.col("total_brut").isNull()))

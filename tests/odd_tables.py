@@ -4,6 +4,7 @@ Values are drawn from short lists, so that ties, repeats, cancelling amounts and
 """
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -90,11 +91,12 @@ def _file_lines(chance: random.Random) -> list[dict]:
     def asset() -> str:
         parts = chance.choices([0, 100, 200, 500, 50, 150, 105, 220, -100], k=4)
         cents = [sum(parts) + pick([0, 0, 0, 2, -2, 3]), *parts, pick([500, 550])]
-        amounts = [f"{Decimal(value) / 100:f}".replace("0.", ".", abs(value) < 100).replace(".", ",") for value in cents]
+        amounts = [re.sub(r"(\b0)?[.]", ",", f"{Decimal(value) / 100:f}") for value in cents]
         return ",".join(chance.choices(KEYS, k=4) + pick([amounts, amounts, pairs(6)]))
 
     def damaged(line: str) -> str:
-        return pick([line] * 25 + ["", " \t", ",,,", line[: chance.randrange(len(line) + 1)], f"{line},1|1\t1", f"{line},"])
+        cut = line[: chance.randrange(len(line) + 1)]
+        return pick([line] * 25 + ["", " \t", ",,,", cut, f"{line},1|1\t1", f"{line},"])
 
     makers = {
         "store/superstore_1.csv": store,
@@ -155,7 +157,8 @@ def _warehouse(chance: random.Random) -> dict[str, list[dict]]:
     amounts = dict.fromkeys([*costs, "cout_theorique_max"], AMOUNTS)
     assets = _draw(chance, 500, **keys, id_ressource=ids, **amounts, date_export=EXPORT_DAYS)
     midnights = [datetime.combine(day, datetime.min.time()) for day in CALENDAR_DAYS[1::3]]
-    moments = [None, datetime(2020, 1, 1), *midnights, *[moment + timedelta(microseconds=1) for moment in midnights[:2]]]
+    moments = [None, datetime(2020, 1, 1), *midnights]
+    moments += [moment + timedelta(microseconds=1) for moment in midnights[:2]]
     users = _draw(
         chance,
         70,
@@ -185,7 +188,7 @@ def _warehouse(chance: random.Random) -> dict[str, list[dict]]:
 def _passages(chance: random.Random) -> list[dict]:
     """A chain of lines that share a stop each, two lines cut off from it, and rows with holes."""
     stops = ["OCCITANIE", "occitanie", "", *[f"stop {number}" for number in range(20)]]
-    bases = [datetime(2025, 3, 6, 6, 30), datetime(2025, 3, 6, 7), datetime(2025, 3, 6, 23, 30), datetime(2025, 3, 9, 2)]
+    bases = [datetime(2025, 3, *moment) for moment in ((6, 6, 30), (6, 7), (6, 23, 30), (9, 2))]
     steps = [timedelta(seconds=seconds) for seconds in (0, 0.25, 600, 1800, 1800.000001, 3600)]
     rows = []
     for journey in range(90):
@@ -215,7 +218,8 @@ def _taxi(chance: random.Random) -> dict[str, list[dict]]:
         **dict.fromkeys(["trip_distance", "fare_amount", "tip_amount"], money),
     )
     for trip in trips:
-        if trip["pickup_ts"] and (seconds := chance.choice([None, -1, 0, 59.5, 60, 700, 2400, 10800, 10801])) is not None:
+        seconds = chance.choice([None, -1, 0, 59.5, 60, 700, 2400, 10800, 10801])
+        if trip["pickup_ts"] and seconds is not None:
             trip["dropoff_ts"] = trip["pickup_ts"] + timedelta(seconds=seconds)
     named = _draw(chance, 7, zone_name=[None, "Quay"], latitude=[None, 1.5], longitude=[2.5])
     return {

@@ -146,9 +146,9 @@ def largest_partition_share(df: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 

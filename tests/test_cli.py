@@ -4,7 +4,9 @@ from unittest import mock
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.session import durable
 from tallyhouse.sources.runs import latest_run
+from tallyhouse.storage import Location
 from tests.support import assert_rows, only_run, write_files, written_lines
 
 
@@ -18,6 +20,14 @@ def test_a_job_that_publishes_gets_the_output_folder(source, output):
     assert written_lines(only_run(output) / "report") == ["b\t2"]
 
 
+def test_a_job_removes_its_own_checkpoints_and_no_others(spark, source, output):
+    kept = durable(spark.range(3))
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names())
+    cli.main(["word_count", write_files(source, {"a.txt": ["b a b"]}), "--output", str(output)])
+    assert set(checkpoints.names()) <= before and kept.count() == 3
+
+
 def test_any_other_result_is_written_as_a_table_or_shown(spark, source, output, capsys):
     command = ["word_count_stats", write_files(source, {"a.txt": ["b a b"]})]
     cli.main([*command, "--output", str(output)])

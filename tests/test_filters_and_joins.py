@@ -50,13 +50,15 @@ def test_the_greatest_row_is_kept_whole(spark):
 
 
 def test_a_repeated_dimension_key_gives_one_label(spark, either_size):
-    dimension = frame(spark, [(1, "old"), (1, "renamed"), (1, ""), (2, ""), (3, None), (None, "x")], "key int, label string")
+    labels = [(1, "old"), (1, "renamed"), (1, ""), (2, ""), (3, None), (None, "x")]
+    dimension = frame(spark, labels, "key int, label string")
     facts = frame(spark, [(1,), (1,), (2,), (3,), (4,), (None,)], "key int")
     assert_rows(join_lookup_unique(facts, dimension, "key", "label"), [(1, "renamed")] * 2)
 
 
 def test_a_filtered_dimension_keeps_namesakes_apart(spark):
-    dimension = frame(spark, [(1, "a", "Y"), (1, "z", "N"), (2, "a", "Y"), (3, "c", "N")], "key int, label string, on string")
+    versions = [(1, "a", "Y"), (1, "z", "N"), (2, "a", "Y"), (3, "c", "N")]
+    dimension = frame(spark, versions, "key int, label string, on string")
     facts = frame(spark, [(1, 5), (1, 2), (2, -3), (3, 1)], "key int, x int")
     subtotals = join_filtered_dimension(facts, dimension, "key", "label", "x", F.col("on") == "Y")
     assert_rows(subtotals, [(1, "a", 7), (2, "a", -3)])
@@ -105,7 +107,8 @@ def test_repeated_lookups_shuffle_the_large_side_only_once(spark, as_if_large):
 def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets, small_basket):
     chance = random.Random(min_baskets)
     baskets = [sorted(chance.sample(range(40), size)) for size in (35, 30, 30, 12, 6, 5, 5, 4, 3, 3, 2, 2, 1)]
-    holdings = frame(spark, [(number, item) for number, held in enumerate(baskets) for item in held], "basket int, item int")
+    rows = [(number, item) for number, held in enumerate(baskets) for item in held]
+    holdings = frame(spark, rows, "basket int, item int")
     counts = Counter(pair for held in baskets for pair in combinations(held, 2))
     expected = [(*pair, n) for pair, n in counts.items() if n >= min_baskets]
     assert_rows(frequent_pairs(holdings, min_baskets, small_basket), expected)

@@ -20,13 +20,14 @@ def comparisons(request, spark, odd_source, empty_source) -> Iterator[dict[str,
     """Starts the selected comparisons a few at a time, since a small job mostly waits for its own planning."""
     source = {"sample": sample_folder("sf0.01"), "empty": empty_source}.get(request.param, odd_source)
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:
         n_rows = assert_matches_sql(JOBS[name](spark, source), sql_of(name), source)
         assert n_rows > 0 or source == empty_source, "an empty result proves little"
 
     with settings(spark, AS_IF_LARGE if request.param == "odd_as_if_large" else {}), ThreadPoolExecutor(6) as pool:
-        yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])

@@ -23,7 +23,10 @@ def test_joined_orders_are_written_by_numeric_key_and_both_sides_keep_their_reje
     run = only_run(output)
     assert written_lines(run / "report") == ['2\tAnn   "b"', "3\tBob  c", "10\tAnn  first"]
     rejected = spark.read.parquet(str(run / "rejected")).drop("line")
-    expected = [("orders_customers.tbl", 4, "bad_c_custkey", "customers"), ("backlog.tbl", 4, "bad_o_comment", "orders")]
+    expected = [
+        ("orders_customers.tbl", 4, "bad_c_custkey", "customers"),
+        ("backlog.tbl", 4, "bad_o_comment", "orders"),
+    ]
     assert_rows(rejected, expected)
 
 
@@ -39,7 +42,11 @@ def test_the_first_customer_is_lost_only_if_declared_a_header(spark, order_files
 
 def test_routed_lines_are_written_apart_and_ignored_files_only_listed(spark, source, output):
     write_files(source, {"join/backlog": [" a ", ""], "orders/notes": ["b"], "store/superstore_1": ["c"]})
-    manifest = [("join", "backlog", "orders", 2, 1), ("orders", "notes", None, 1, 0), ("store", "superstore_1", "superstore", 1, 0)]
+    manifest = [
+        ("join", "backlog", "orders", 2, 1),
+        ("orders", "notes", None, 1, 0),
+        ("store", "superstore_1", "superstore", 1, 0),
+    ]
     assert_rows(deliveries.route_files_by_name(spark, source, output), manifest)
     written = only_run(output) / "lines"
     assert sorted(path.name for path in written.glob("source=*")) == ["source=orders", "source=superstore"]
@@ -55,6 +62,7 @@ def test_lines_of_a_wrong_width_are_written_apart_from_the_kept_ones(spark, sour
 
 
 def test_ledger_totals_are_written_largest_first_with_their_padding(spark, source, output, either_size):
-    write_files(source, {"a.tsv": ["Mai  \t2", "Mai\t9.5", "gone\t1"], "b.tsv": ["Mai  \t8", "gone\t-1", "\t-2", "junk"]})
+    write_files(source, {"a.tsv": ["Mai  \t2", "Mai\t9.5", "gone\t1"]})
+    write_files(source, {"b.tsv": ["Mai  \t8", "gone\t-1", "\t-2", "junk"]})
     deliveries.reaggregate_ledger(spark, source, output)
     assert written_lines(only_run(output) / "report") == ["Mai  \t10.00", "Mai\t9.50", "\t-2.00"]

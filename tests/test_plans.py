@@ -9,8 +9,8 @@ from tallyhouse.plans.retail.files import screen_fields
 from tallyhouse.plans.text import reports as text
 from tallyhouse.plans.warehouse.marts import key_subtotals
 from tallyhouse.sources.screening import accepted
-from tallyhouse.sources.tables import read_delivery, read_export, read_text_lines
-from tests.support import plan_of, sample_folder
+from tallyhouse.sources.tables import read_delivery, read_export, read_text_lines, sales_in
+from tests.support import plan_of, sample_folder, settings
 
 
 def operators(plan: str) -> list[str]:
@@ -63,3 +63,9 @@ def test_top_rows_are_picked_before_they_are_gathered(spark, sample):
     lines = read_text_lines(spark, sample)
     assert "TakeOrderedAndProject" in operators(plan_of(text.topk_words(lines)))
     assert "row_number(), 10, Partial" in plan_of(text.top_words_per_file(lines))
+
+
+def test_the_widest_parser_stays_small_enough_for_the_jvm_to_compile(spark, sample):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(sales_in(read_delivery(spark, sample, "store")), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -129,6 +129,7 @@ def test_a_load_takes_each_file_once_and_accounts_for_every_line(spark, output):
 
 
 def test_a_load_that_loses_a_line_does_not_complete(spark, output):
+    lines = numbered(spark, "N", "1", "2")
     with pytest.raises(LoadMismatch):
-        load_new_files(numbered(spark, "N", "1", "2"), lambda lines: parse_numbers(lines).where("n = 1"), output, "load")
+        load_new_files(lines, lambda data: parse_numbers(data).where("n = 1"), output, "load")
     assert completed_runs(spark, output, "load") == []

@@ -1,5 +1,6 @@
 """Streams that take their input in several batches, are stopped at the worst moments, and are started again."""
 
+from datetime import date, datetime
 from decimal import Decimal
 from unittest import mock
 
@@ -83,3 +84,21 @@ def test_unreadable_amounts_are_quarantined(spark, odd_source, output):
     (version,) = stored_versions(spark, output)
     amounts = {row.total_brut for row in version.read_table("rejected").collect()}
     assert {None, "", "1.5"} <= amounts and "1,5" not in amounts
+
+
+def test_raw_billing_exports_are_totalled_and_screened(spark, source, output):
+    # The unreadable and the cut line are made up for the test.
+    billing = ["1,1,1,1,1,10,75" + ",1,0" * 5, "1,1,1,1,1,?,?" + ",1,0" * 5, "1,1"]
+    exports = {"facturation": billing, "services": ["1,,Store,,,"], "calendrier": ["1,2024-05-09 09:00:00,,,,,,,,,,"]}
+    write_files(source, {f"{name}.csv": ["HEADER", *lines] for name, lines in exports.items()})
+    totals = jobs.stream_revenue_by_service(spark, source, output)
+    assert_rows(totals, [("Store", date(2024, 5, 1), 1, Decimal("10.75"))])
+    rejected = stored_versions(spark, output)[0].read_table("rejected")
+    assert_rows(rejected.select("line_no", "reason"), [(3, "bad_total_brut"), (4, "short")])
+
+
+def test_csv_files_are_streamed_without_their_headers(spark, source):
+    sales, passages = ["ROW_ID" + ",NAME" * 20, '1,,,,,7,"Ann, Ltd"' + "," * 14], ["Quay,1,bus,2025-03-09 02:30:00,1,0"]
+    write_files(source, {"store/a.csv": sales, "passages_1.csv": ["HEADER", *passages * 2]})
+    assert_rows(jobs.stream_distinct_customers(spark, source), [("7", "Ann, Ltd")])
+    assert_rows(jobs.stream_transit_hourly(spark, source), [("Quay", datetime(2025, 3, 9, 2), 0, 1)])

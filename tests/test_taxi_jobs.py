@@ -16,7 +16,8 @@ JANUARY, FEBRUARY, MARCH = (datetime(2018, month, 5) for month in (1, 2, 3))
 USABLE_TRIPS = """
 SELECT *, (epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 6e7 AS minutes, pickup_ts < '2018-03-01' AS is_training
 FROM taxi_trips
-WHERE fare_amount > 0 AND fare_amount <= 500 AND trip_distance > 0 AND trip_distance <= 100 AND minutes BETWEEN 1 AND 180
+WHERE fare_amount > 0 AND fare_amount <= 500 AND trip_distance > 0 AND trip_distance <= 100
+  AND minutes BETWEEN 1 AND 180
 """
 
 
@@ -61,7 +62,9 @@ def test_the_tariff_equals_a_least_squares_fit_in_numpy(spark, odd_source):
         assert_rows(jobs.taxi_fare_model(spark, folder), [(len(train), len(test), *prices, rmse)])
 
 
-@pytest.mark.parametrize("rides", [[], [(1, 7), (2, 9)], [(3, 5), (3, 9), (3, 20)], [(n, 3 * n + 1) for n in range(1, 50)]])
+@pytest.mark.parametrize(
+    "rides", [[], [(1, 7), (2, 9)], [(3, 5), (3, 9), (3, 20)], [(n, 3 * n + 1) for n in range(1, 50)]]
+)
 def test_a_tariff_that_is_not_unique_is_null(spark, source, rides):
     write_table(source, "taxi_trips", [trip(MARCH), *[trip(JANUARY, *ride, fare=sum(ride)) for ride in rides]])
     assert_rows(jobs.taxi_fare_model(spark, source), [(len(rides), 1, None, None, None, None)])

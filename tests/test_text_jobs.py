@@ -55,10 +55,7 @@ def test_frequent_words_of_the_tables(spark, odd_source, empty_source, either_si
 
 
 def test_frequent_words_among_far_more_words_than_the_sketch_holds(spark):
-    def word(number: int) -> str:
-        return "spread" if number % 1000 == 0 else "bunched" if number <= 600 else "rare" if number < 900 else str(number)
-
     number = F.col("id")
     line = F.when(number % 1000 == 0, "spread").when(number <= 600, "bunched").when(number < 900, "rare")
     lines = spark.range(600_000, numPartitions=5).select(line.otherwise(number.cast("string")).alias("line"))
-    assert_frequent_words(reports.approx_frequent_words(lines), Counter(map(word, range(600_000))))
+    assert_frequent_words(reports.approx_frequent_words(lines), Counter(lines.toArrow()["line"].to_pylist()))

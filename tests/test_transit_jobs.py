@@ -56,7 +56,7 @@ def test_earliest_arrivals_equal_trying_every_ride_until_none_helps(spark, eithe
         for journey in range(300)
         for begin in [chance.randrange(-5, 40)] * 3
     ]
-    rides = [(a, leaves, b, arrives) for a, j, leaves in calls for b, k, arrives in calls if j == k and leaves < arrives]
+    rides = [(a, early, b, late) for a, j, early in calls for b, k, late in calls if j == k and early < late]
     best = {"0": 0}
     for here, leaves, there, arrives in rides * 30:
         if best.get(here, 99) <= leaves:

@@ -1,4 +1,4 @@
-"""What the warehouse jobs write, and how they restart. The exports, damaged lines included, are made up for the tests."""
+"""What the warehouse jobs write, and how they restart. The exports and their damage are made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -39,7 +39,7 @@ EXPORTS = {
     "monitoring": ["1,1,1,1,1,1,50,0,,,Y,3600,-4,,"],
     "intervention": ["1,1,1", "1,2,1"],
     "services": ["1,S1,Store,,,", "2,S2,Store,,,", "3,S3,Queue,,,"],
-    "utilisateurs_dynamique": ["1,,,,NORD,2024-01-01 08:00:00,9999-01-01 00:00:00,Y", "2,,,,SUD,2024-01-01 08:00:00,,N"],
+    "utilisateurs_dynamique": ["1,,,,NORD,2024-01-01 08:00:00,9999-01-01 00:00:00,Y", "2,,,,SUD,2024-01-01,,N"],
     "utilisateurs_statique": ["1,,,,,1980-01-01 00:00:00,,,", "2,,,,,,,,"],
     "localisation": ["1,,,,,,,,Quay"],
     "calendrier": ["1,2024-05-01 09:00:00,,,,Mai      ,,,,,,", "2,2025-05-01 09:00:00,,,,Mai      ,,,,,,"],
@@ -100,7 +100,8 @@ def test_a_restart_keeps_the_finished_marts_and_completes_the_others(spark, odd_
     finished = files_under(run / "revenue_by_service")
     assert_matches_sql(jobs.run_all_marts(spark, odd_source, output), sql.RUN_ALL_MARTS, odd_source)
     assert finished and files_under(only_run(output) / "revenue_by_service") == finished
-    assert {path.name for path in run.iterdir() if path.is_dir()} == {*RANKINGS, "rejected_facturation", "rejected_actifs"}
+    folders = {path.name for path in run.iterdir() if path.is_dir()}
+    assert folders == {*RANKINGS, "rejected_facturation", "rejected_actifs"}
     zones = duck(odd_source).sql(f"{sql.COST_BY_ZONE} ORDER BY place, nom_az").fetchall()
     assert written_lines(run / "cost_by_zone" / "report") == [f"{zone}\t{cost}" for zone, cost, _ in zones]
 
