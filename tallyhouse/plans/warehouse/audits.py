@@ -15,7 +15,7 @@ from tallyhouse.operators.projections import computed_once
 from tallyhouse.operators.repeats import distinct_with_copies, with_verdicts
 from tallyhouse.plans.warehouse.marts import MARTS, Mart, key_subtotals, mart_keys
 from tallyhouse.plans.warehouse.model import MAIN_AMOUNT, amount
-from tallyhouse.sources.screening import is_first_line
+from tallyhouse.sources.screening import ORIGIN, is_first_line
 
 # Gross plus tax minus rebate may miss the net by this much.
 NET_TOLERANCE = Decimal("0.01")
@@ -48,8 +48,7 @@ def mart_coverage_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 def faulty_billing_rows(billing: DataFrame) -> DataFrame:
     """The distinct billing rows that are repeated, unreadable or unbalanced, with `verdict` and `n_copies`."""
     gross, tax, rebate, net = (amount(billing, name) for name in ("total_brut", "total_taxe", "remise", "total_net"))
-    rows = distinct_with_copies(billing.drop("file_name", "line_no"))
-    rows = rows.withColumn("gap", F.abs(gross + tax - rebate - net))
+    rows = distinct_with_copies(billing.drop(*ORIGIN)).withColumn("gap", F.abs(gross + tax - rebate - net))
     faults = {"unreadable": F.col("gap").isNull(), "unbalanced": F.col("gap") > NET_TOLERANCE}
     return with_verdicts(rows, first_that_holds(faults)).where(F.col("verdict").isNotNull()).drop("gap")
 

@@ -1,16 +1,12 @@
-"""Analyses of asset costs and of the load on resources."""
+"""Analyses of asset costs."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import split_fields
-from tallyhouse.functions.numbers import identifier, natural, ratio, total, total_or_zero
-from tallyhouse.functions.text import first_contained
-from tallyhouse.operators.projections import computed_once
+from tallyhouse.functions.numbers import ratio, total, total_or_zero
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.warehouse.model import ZONE, amount, calendar_days, with_amounts
 from tallyhouse.sources.exports import COST_COMPONENTS
-from tallyhouse.sources.screening import is_first_line
 
 FORECAST_DAYS = 30
 
@@ -75,24 +71,3 @@ def zone_cost_forecast(assets: DataFrame, locations: DataFrame, calendar: DataFr
         (mean_ahead * FORECAST_DAYS).alias(f"next_{FORECAST_DAYS}_days"),
     )
     return trends.where(F.col("n_days") >= 2)
-
-
-def resource_usage_and_incidents(lines: DataFrame) -> DataFrame:
-    """Per resource: the samples and CPU load in the raw monitoring lines, and the distinct incidents."""
-    kind, fields = first_contained("file_name", ["monitoring", "incident"]), F.col("fields")
-    split = computed_once(lines.where(~is_first_line() & kind.isNotNull()), fields=split_fields("line", ","))
-    is_sample = (kind == "monitoring") & (F.size(fields) == 15)
-    is_incident = (kind == "incident") & F.size(fields).between(12, 15)
-    events = computed_once(
-        split,
-        id_ressource=identifier(F.get(fields, F.when(is_sample, 1).when(is_incident, 4))),
-        cpu=F.when(is_sample, natural(F.get(fields, 6), digits=3)),
-        id_incident=F.when(is_incident, identifier(F.get(fields, 0))),
-    )
-    usable = events.where(F.col("id_ressource").isNotNull() & F.coalesce("cpu", "id_incident").isNotNull())
-    return usable.groupBy("id_ressource").agg(
-        F.count("cpu").alias("n_samples"),
-        F.avg("cpu").alias("avg_cpu"),
-        F.max("cpu").alias("max_cpu"),
-        F.count_distinct("id_incident").alias("n_incidents"),
-    )

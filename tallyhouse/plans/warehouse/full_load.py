@@ -9,10 +9,9 @@ from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.functions.numbers import comma_decimal, count_total
 from tallyhouse.operators.aggregates import count_by
-from tallyhouse.session import concurrently
 from tallyhouse.sources.exports import parse_export
 from tallyhouse.sources.loading import LOADED, write_load
-from tallyhouse.sources.runs import Run, resume_run
+from tallyhouse.sources.runs import TABLE, Run, resume_run
 from tallyhouse.sources.schemas import WAREHOUSE
 
 # Each id and the table that defines it. Wherever else the id appears, it must be found in that table.
@@ -56,9 +55,9 @@ def load_warehouse(
     writers = {name: partial(_copy_table, name, rows) for name, rows in tables.items()}
     writers |= {name: partial(_load_export, name, lines) for name, lines in exports.items()}
     with resume_run(spark, output, "load_whole_warehouse", {"delivery": delivery, "tables": sorted(writers)}) as run:
-        steps = concurrently(spark, [partial(run.step, name, write) for name, write in writers.items()])
-        checked = run.step("findings", lambda step: step.write_table(_findings(dict(zip(writers, steps)))))
-    return checked.read_table(schema=FINDINGS)
+        loaded = run.steps(writers)
+        run.steps({"findings": lambda step: step.write_table(_findings(loaded).hint("rebalance"))})
+    return run.read_table(f"findings/{TABLE}", FINDINGS)
 
 
 def key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,27 +9,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import filter_active_rows
 from tallyhouse.operators.joins import join_lookup_unique
-from tallyhouse.plans.warehouse import audits, costs, marts, revenue, upkeep
+from tallyhouse.plans.warehouse import audits, costs, marts, operations, revenue, upkeep
 from tallyhouse.plans.warehouse.full_load import load_warehouse
 from tallyhouse.plans.warehouse.marts import MARTS, Grain, Mart
-from tallyhouse.plans.warehouse.model import (
-    ASSETS,
-    BILLING,
-    CALENDAR,
-    COUNTRY,
-    MAIN_AMOUNT,
-    SERVICE,
-    ZONE,
-    amount,
-    unreadable_rows,
-)
-from tallyhouse.session import concurrently, durable
-from tallyhouse.sources.exports import parse_export
+from tallyhouse.plans.warehouse.model import ASSETS, BILLING, CALENDAR, COUNTRY, MAIN_AMOUNT, SERVICE, ZONE, amount
+from tallyhouse.session import concurrently
+from tallyhouse.sources.exports import export_of_line, parse_export
 from tallyhouse.sources.key_value import scan_kv_tsv, sink_kv_text
 from tallyhouse.sources.loading import load_new_files
-from tallyhouse.sources.runs import REJECTED, TABLE, Run, output_folder, resume_run, start_run
+from tallyhouse.sources.runs import TABLE, Run, output_folder, resume_run, start_run
 from tallyhouse.sources.schemas import WAREHOUSE
-from tallyhouse.sources.tables import WAREHOUSE_FILES, parquet_table, read_delivery, read_export, read_export_lines
+from tallyhouse.sources.screening import accepted
+from tallyhouse.sources.tables import (
+    WAREHOUSE_FILES,
+    parquet_table,
+    read_delivery,
+    read_export,
+    read_export_lines,
+    with_origin,
+)
 
 SERVICES, USERS, LOCATIONS = SERVICE.table, COUNTRY.table, ZONE.table
 PUBLISHED_RANKING = "report string, label string, total decimal(28,2), place bigint"
@@ -76,32 +74,27 @@ def distinct_users_by_service(spark: SparkSession, source: str, output: str | No
 
 
 def run_all_marts(spark: SparkSession, source: str, output: str | None = None, *, truncate: bool = False) -> DataFrame:
-    """Publish the five rankings under one run folder, summing each fact once for all its reports.
+    """Publish the five rankings under one run folder, reading each fact once for all its reports.
 
-    If the last run over this source was stopped, its finished reports are kept and only the others are computed.
+    If the last run over this source was stopped, its subtotals and finished reports are kept and the rest completed.
     """
 
-    def sum_fact(fact: str) -> DataFrame:
-        facts = read_export(spark, source, fact)
-        return durable(marts.key_subtotals(facts, fact, marts.mart_keys(fact, pending), truncate))
+    def sum_fact(fact: str, step: Run) -> None:
+        facts = with_origin(read_export(spark, source, fact, step))
+        subtotals, unreadable = marts.subtotals_and_unreadable_rows(facts, fact, marts.mart_keys(fact), truncate)
+        concurrently(spark, [partial(step.write_table, subtotals), partial(step.quarantine, unreadable)])
 
     def publish(mart: Mart, step: Run) -> None:
-        ranking = mart.rank(subtotals[mart.fact], read_export(spark, source, mart.dimension.table, step))
+        subtotals = run.read_table(f"{mart.fact}/{TABLE}", marts.SUBTOTALS)
+        ranking = mart.rank(subtotals, read_export(spark, source, mart.dimension.table, step))
         label, measure = F.col(mart.dimension.label), F.col(mart.measure)
         step.write_lines(ranking, label, measure)
         typed = ranking.select(F.lit(mart.name), label, measure.cast("decimal(28,2)"), "place")
         step.write_table(typed.toDF("report", "label", "total", "place"))
 
-    def report_unreadable(fact: str, step: Run) -> None:
-        step.quarantine(unreadable_rows(read_export(spark, source, fact, step), MAIN_AMOUNT[fact]), TABLE)
-
-    writers = {mart.name: partial(publish, mart) for mart in MARTS}
-    writers |= {f"{REJECTED}_{fact}": partial(report_unreadable, fact) for fact in MAIN_AMOUNT}
     with resume_run(spark, output, "run_all_marts", {"source": source, "truncate": truncate}) as run:
-        pending = [mart for mart in MARTS if not run.has_step(mart.name)]
-        needed = sorted({mart.fact for mart in pending})
-        subtotals = dict(zip(needed, concurrently(spark, [partial(sum_fact, fact) for fact in needed])))
-        concurrently(spark, [partial(run.step, name, write) for name, write in writers.items()])
+        run.steps({fact: partial(sum_fact, fact) for fact in MAIN_AMOUNT})
+        run.steps({mart.name: partial(publish, mart) for mart in MARTS})
     return spark.read.schema(PUBLISHED_RANKING).parquet(*[run.path(f"{mart.name}/{TABLE}") for mart in MARTS])
 
 
@@ -253,7 +246,18 @@ def zone_cost_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def resource_usage_and_incidents(spark: SparkSession, source: str) -> DataFrame:
     """Summarize each resource's load and incidents from the raw monitoring and incident exports."""
-    return costs.resource_usage_and_incidents(read_delivery(spark, source, WAREHOUSE_FILES))
+    return operations.resource_usage_and_incidents(read_delivery(spark, source, WAREHOUSE_FILES))
+
+
+def incident_cost_by_zone(spark: SparkSession, source: str) -> DataFrame:
+    """Rank availability zones by what the incidents in the raw incident exports cost."""
+    return operations.incident_cost_by_zone(_raw_rows(spark, source, "incident"), read_export(spark, source, LOCATIONS))
+
+
+def idle_resource_costs(spark: SparkSession, source: str, *, idle_below: int = 20) -> DataFrame:
+    """Estimate how much of each resource's cost was spent while the raw monitoring exports show it idle."""
+    samples, assets = _raw_rows(spark, source, "monitoring"), read_export(spark, source, ASSETS)
+    return operations.idle_resource_costs(samples, assets, idle_below)
 
 
 def mart_coverage_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -282,6 +286,10 @@ def _lines_named(spark: SparkSession, source: str, fragment: str) -> DataFrame:
     return read_delivery(spark, source, WAREHOUSE_FILES).where(F.col("file_name").contains(fragment))
 
 
+def _raw_rows(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return accepted(parse_export(read_delivery(spark, source, WAREHOUSE_FILES).where(export_of_line() == name), name))
+
+
 def _write_user_revenue(billing: DataFrame, output: str | None, run_id: int | None = None) -> str:
     return sink_kv_text(revenue.revenue_by_user(billing), "id_utilisateur", "total", output, "user_revenue", run_id)
 
@@ -289,14 +297,15 @@ def _write_user_revenue(billing: DataFrame, output: str | None, run_id: int | No
 def _publish_mart(
     spark: SparkSession, source: str, output: str | None, mart: Mart, grain: Grain = "label", truncate: bool = False
 ) -> DataFrame:
-    def publish() -> DataFrame:
-        ranking = mart(facts, read_export(spark, source, mart.dimension.table, run), grain, truncate)
+    def publish(subtotals: DataFrame) -> DataFrame:
+        ranking = mart.rank(subtotals, read_export(spark, source, mart.dimension.table, run), grain)
         run.write_lines(ranking, mart.dimension.label, mart.measure)
         return ranking
 
-    def report_unreadable() -> DataFrame:
-        return run.quarantine(unreadable_rows(facts, MAIN_AMOUNT[mart.fact]))
-
     with start_run(spark, output, mart.name) as run:
-        facts = read_export(spark, source, mart.fact, run)
-        return concurrently(spark, [publish] if mart.counts_rows else [publish, report_unreadable])[0]
+        facts, keys = read_export(spark, source, mart.fact, run), [mart.dimension.key]
+        if mart.counts_rows:
+            return publish(marts.key_subtotals(facts, mart.fact, keys))
+        subtotals, unreadable = marts.subtotals_and_unreadable_rows(with_origin(facts), mart.fact, keys, truncate)
+        ranking, _ = concurrently(spark, [partial(publish, subtotals), partial(run.quarantine, unreadable)])
+        return ranking

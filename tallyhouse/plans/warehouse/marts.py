@@ -21,10 +21,15 @@ from tallyhouse.plans.warehouse.model import (
     ZONE,
     Dimension,
     amount,
+    unreadable_rows,
 )
+from tallyhouse.session import durable
+from tallyhouse.sources.screening import ORIGIN
 
 Grain = Literal["label", "key"]
 
+SUBTOTALS = "key string, id bigint, n_rows bigint, n_readable bigint, amount decimal(28,2)"
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -64,21 +69,32 @@ MARTS = (revenue_by_service, revenue_by_country, billing_rows_by_service, cost_b
 
 
 def key_subtotals(facts: DataFrame, fact: str, keys: Sequence[str], truncate: bool = False) -> DataFrame:
-    """(key, id, n_rows, n_readable, amount) for every value of each of the `keys`, from one pass over the fact.
+    """The `SUBTOTALS` of every value of each of the `keys`, from one pass over the fact.
 
     Joining these instead of the facts means that a hot id reaches the join as a single row.
     """
     rows = facts.select(*keys, amount(facts, MAIN_AMOUNT[fact], truncate).alias("amount"))
-    return (
-        rows.unpivot("amount", list(keys), "key", "id")
-        .groupBy("key", "id")
-        .agg(F.count("*").alias("n_rows"), F.count("amount").alias("n_readable"), total("amount").alias("amount"))
+    return _sum_per_id(rows, keys)
+
+
+def subtotals_and_unreadable_rows(
+    facts: DataFrame, fact: str, keys: Sequence[str], truncate: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """`key_subtotals` and `unreadable_rows`, still from one pass: each unreadable row is a group of its own in it."""
+    name = MAIN_AMOUNT[fact]
+    evidence = F.when(F.col("amount").isNull(), F.struct(*ORIGIN, *keys, name)).alias("unreadable")
+    rows = facts.withColumn("amount", amount(facts, name, truncate)).select(*keys, "amount", evidence)
+    groups = durable(_sum_per_id(rows, keys, "unreadable"))
+    subtotals = groups.groupBy("key", "id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_readable").alias("n_readable"), total("amount").alias("amount")
     )
+    unreadable = groups.where((F.col("key") == keys[0]) & F.col("unreadable").isNotNull()).select("unreadable.*")
+    return subtotals, unreadable_rows(unreadable, name)
 
 
-def mart_keys(fact: str, marts: Sequence[Mart] = MARTS) -> list[str]:
-    """The keys by which the given marts group this fact."""
-    return sorted({mart.dimension.key for mart in marts if mart.fact == fact})
+def mart_keys(fact: str) -> list[str]:
+    """The keys by which the marts group this fact."""
+    return sorted({mart.dimension.key for mart in MARTS if mart.fact == fact})
 
 
 def distinct_users_by_service(billing: DataFrame, services: DataFrame) -> DataFrame:
@@ -87,3 +103,11 @@ def distinct_users_by_service(billing: DataFrame, services: DataFrame) -> DataFr
     labelled = join_lookup(billed, SERVICE.labels(services), ["id_service"])
     users = labelled.groupBy("nom_service").agg(F.count_distinct("id_utilisateur").alias("nombre_utilisateurs"))
     return ranked(users, "nombre_utilisateurs", "nom_service")
+
+
+def _sum_per_id(rows: DataFrame, keys: Sequence[str], *also_by: str) -> DataFrame:
+    return (
+        rows.unpivot(["amount", *also_by], list(keys), "key", "id")
+        .groupBy("key", "id", *also_by)
+        .agg(F.count("*").alias("n_rows"), F.count("amount").alias("n_readable"), total("amount").alias("amount"))
+    )

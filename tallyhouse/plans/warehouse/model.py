@@ -53,7 +53,7 @@ def with_amounts(facts: DataFrame, *names: str) -> DataFrame:
 
 
 def unreadable_rows(facts: DataFrame, name: str) -> DataFrame:
-    """The whole fact rows whose amount `name` can't be read, with a `reason`."""
+    """The fact rows whose amount `name` can't be read, with a `reason`."""
     return facts.where(amount(facts, name).isNull()).withColumn("reason", F.lit(f"bad_{name}"))
 
 

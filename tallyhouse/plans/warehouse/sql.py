@@ -17,12 +17,17 @@ def _export_fields(fragment: str) -> str:
     return f"(SELECT file_name, line_no, string_split(line, ',') AS f FROM {lines})"
 
 
+def _all_match(fields: str, pattern: str) -> str:
+    return f"list_bool_and([regexp_full_match(field, '{pattern}') FOR field IN {fields}])"
+
+
 def _pair(position: int, scale: int = 2) -> str:
     return comma_decimal(f"f[{position}] || ',' || f[{position + 1}]", scale)
 
 
 _BILLING = f"(SELECT *, {comma_decimal('total_brut')} AS amount FROM facturation)"
 _ASSETS = f"(SELECT *, {comma_decimal('cout_total')} AS amount FROM actifs)"
+_ID_OR_EMPTY = "[0-9]{0,18}"
 _SUM = "sum(amount)::DECIMAL(28,2)"
 _IS_ACTIVE = "est_actif = 'Y'"
 _COUNTRIES = _labels("utilisateurs_dynamique", "id_utilisateur", "pays_utilisateur", _IS_ACTIVE)
@@ -88,12 +93,12 @@ SELECT file_name, line_no, {identifier("f[1]")} AS id_utilisateur, {identifier("
        if(len(f) = 17, {_pair(12)}, NULL) AS total_net, if(len(f) = 17, {_pair(14, 3)}, NULL) AS quantite_consommee,
        if(len(f) = 17, {_pair(16, 4)}, NULL) AS prix_unitaire, len(f) < 17 AS is_ambiguous
 FROM {_export_fields("facturation")}
-WHERE len(f) BETWEEN 11 AND 17 AND list_bool_and([regexp_full_match(id, '[0-9]{{0,18}}') FOR id IN f[1:5]])"""
+WHERE len(f) BETWEEN 11 AND 17 AND {_all_match("f[1:5]", _ID_OR_EMPTY)}"""
 
 LOAD_ASSET_EXPORT = f"""
 WITH RECURSIVE kept AS (
     SELECT * FROM {_export_fields("actifs")}
-    WHERE len(f) BETWEEN 10 AND 16 AND list_bool_and([regexp_full_match(id, '[0-9]{{0,18}}') FOR id IN f[1:4]])),
+    WHERE len(f) BETWEEN 10 AND 16 AND {_all_match("f[1:4]", _ID_OR_EMPTY)}),
 readings(file_name, line_no, width, rest, a) AS (
     SELECT file_name, line_no, len(f), f[5:], []::DECIMAL(18,2)[] FROM kept
     UNION ALL
@@ -222,6 +227,28 @@ incidents AS (
 SELECT id_ressource, coalesce(samples.n, 0) AS n_samples, avg_cpu, max_cpu, coalesce(incidents.n, 0) AS n_incidents
 FROM samples FULL JOIN incidents USING (id_ressource) WHERE id_ressource IS NOT NULL"""
 
+INCIDENT_COST_BY_ZONE = f"""
+WITH latest AS (
+    SELECT {identifier("f[1]")} AS id_incident, {identifier("f[4]")} AS id_localisation, {natural("f[-1]")} AS n_hit,
+           if(len(f) = 15, {_pair(9)} + {_pair(11)} + {_pair(13)}, NULL) AS amount
+    FROM {_export_fields("incident")}
+    WHERE NOT contains(file_name, 'monitoring') AND len(f) BETWEEN 12 AND 15 AND id_incident IS NOT NULL
+      AND {_all_match("f[1:8]", _ID_OR_EMPTY)} AND (f[-1] = '' OR n_hit IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY id_incident ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT nom_az, count(*) AS n_incidents, count(*) - count(amount) AS n_unpriced,
+       coalesce(sum(n_hit), 0)::BIGINT AS n_users_hit, coalesce({_SUM}, 0) AS cost,
+       rank() OVER (ORDER BY cost DESC) AS place
+FROM latest {_WITH_ZONE} GROUP BY nom_az"""
+
+IDLE_RESOURCE_COSTS = f"""
+WITH samples AS (
+    SELECT {identifier("f[2]")} AS id_ressource, {natural("f[7]")} AS cpu FROM {_export_fields("monitoring")}
+    WHERE len(f) = 15 AND cpu IS NOT NULL AND {_all_match("f[1:6] || [f[12]]", _ID_OR_EMPTY)}
+      AND {_all_match("f[7:10] || f[14:15]", "[0-9]{0,9}")} AND regexp_full_match(f[13], '(-?[0-9]{{1,4}})?'))
+SELECT *, cost * idle_share AS idle_cost
+FROM (SELECT id_ressource, count(*) AS n_samples, avg((cpu < 20)::INTEGER) AS idle_share FROM samples GROUP BY ALL)
+JOIN (SELECT id_ressource, {_SUM} AS cost FROM {_ASSETS} WHERE amount IS NOT NULL GROUP BY ALL) USING (id_ressource)"""
+
 
 def _coverage(report: str, facts: str, dimension: str, key: str, label: str, is_active: str = "true") -> str:
     return f"""

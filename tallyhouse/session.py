@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.storage import Location
 
@@ -84,9 +84,10 @@ def temporary_checkpoints() -> Iterator[None]:
 
 def measured(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
     """Return `durable(df)` and a whole-number aggregate of its rows, 0 if null, both from one pass."""
-    observation = Observation()
-    rows = durable(df.observe(observation, aggregate.alias("value")))
-    return rows, observation.get["value"] or 0
+    observed = df.observe("measured", aggregate)
+    rows = durable(observed)
+    # An Observation would wait for a listener event, forever if a busy application has dropped it.
+    return rows, observed._jdf.queryExecution().observedMetrics().apply("measured").get(0) or 0
 
 
 @contextmanager

@@ -9,7 +9,8 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import ColumnOrName, joined
-from tallyhouse.session import shared_folder
+from tallyhouse.session import concurrently, shared_folder
 from tallyhouse.sources.screening import accepted, rejected
 from tallyhouse.storage import Location
 
@@ -97,20 +98,20 @@ class Run:
         self.quarantine(rejected(slim), name)
         return accepted(slim)
 
-    def has_step(self, name: str) -> bool:
-        return (self.folder / name).exists()
+    def steps(self, writers: Mapping[str, Callable[["Run"], object]]) -> dict[str, "Run"]:
+        """Have each writer fill the subfolder of its name, unless an earlier attempt at this run did, and return them.
 
-    def step(self, name: str, write: Callable[["Run"], object]) -> "Run":
-        """Return the subfolder `name`, first having `write` fill it unless an earlier attempt at this run did.
-
-        It is filled under a hidden name and then renamed, so a subfolder that exists is whole.
+        The writers work side by side. Each fills a hidden folder that is then renamed, so one that exists is whole.
         """
-        if not self.has_step(name):
+
+        def fill(name: str) -> None:
             self._made_staging = True
             with Run(self.spark, self._staging / name) as draft:
-                write(draft)
+                writers[name](draft)
             draft.folder.rename(self.folder / name)
-        return Run(self.spark, self.folder / name)
+
+        concurrently(self.spark, [partial(fill, name) for name in writers if not (self.folder / name).exists()])
+        return {name: Run(self.spark, self.folder / name) for name in writers}
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Location:

@@ -26,6 +26,8 @@ from tallyhouse.functions.times import ISO_DATE, strict_date, strict_timestamp
 from tallyhouse.operators.projections import computed_once
 
 HEADER = "header"
+# The columns that say where a row stood.
+ORIGIN = ("file_name", "line_no")
 
 
 def is_first_line() -> Column:
@@ -76,7 +78,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The rejected lines, unaltered, with where they stood and why. Headers are not among them."""
-    return screened.where(F.col("reason") != HEADER).select("file_name", "line_no", "reason", "line")
+    return screened.where(F.col("reason") != HEADER).select(*ORIGIN, "reason", "line")
 
 
 def _read(text: Column, data_type: DataType, date_format: str) -> Column:

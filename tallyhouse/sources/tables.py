@@ -13,7 +13,7 @@ from tallyhouse.sources.delimited import parse_csv_lines, scan_csv_header
 from tallyhouse.sources.exports import export_in_file, export_of_line, parse_export
 from tallyhouse.sources.lines import scan_numbered_lines, scan_text_lines
 from tallyhouse.sources.runs import REJECTED, Run
-from tallyhouse.sources.screening import accepted
+from tallyhouse.sources.screening import ORIGIN, accepted
 from tallyhouse.storage import Location
 
 # The folders in which raw files are delivered.
@@ -22,7 +22,7 @@ STORE_DATE_FORMAT = "M/d/yyyy"
 # The exports that arrive in daily deliveries, and so carry a date_export.
 DELIVERED_DAILY = ("facturation", "actifs", "utilisateurs_dynamique")
 
-_LINE_COLUMNS = ("file_name", "line_no", "line")
+_LINE_COLUMNS = (*ORIGIN, "line")
 
 
 def table_location(spark: SparkSession, source: str, name: str) -> Location:
@@ -108,6 +108,13 @@ def read_export_lines(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return {name: scan_numbered_lines(spark, paths).select(*_LINE_COLUMNS) for name, paths in files.items() if paths}
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Give the rows of a batch or streaming Parquet scan the `file_name` and `line_no` that raw rows have already."""
+    if set(ORIGIN) <= set(rows.columns):
+        return rows
+    return rows.withColumns({"file_name": F.col("_metadata.file_path"), "line_no": F.col("_metadata.row_index") + 1})
+
+
 def read_export(spark: SparkSession, source: str, name: str, run: Run | None = None) -> DataFrame:
     """A warehouse table, from Parquet or from its raw export files.
 

@@ -21,9 +21,17 @@ from tallyhouse.sources.delimited import parse_pipe_lines
 from tallyhouse.sources.exports import export_of_line, parse_export
 from tallyhouse.sources.lines import number_lines
 from tallyhouse.sources.schemas import ORDERS
-from tallyhouse.sources.screening import accepted, reject_also, rejected
+from tallyhouse.sources.screening import ORIGIN, accepted, reject_also, rejected
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import ORDER_FILES, STORE_FILES, WAREHOUSE_FILES, has_table, read_export, sales_in
+from tallyhouse.sources.tables import (
+    ORDER_FILES,
+    STORE_FILES,
+    WAREHOUSE_FILES,
+    has_table,
+    read_export,
+    sales_in,
+    with_origin,
+)
 from tallyhouse.streaming.arrivals import first_arrivals, stream_raw_files, stream_table
 from tallyhouse.streaming.sink import keep_up_to_date
 
@@ -57,7 +65,9 @@ def stream_revenue_by_service(
     """Keep monthly revenue per service up to date as billing arrives, and quarantine unreadable amounts."""
     key, schema = ["nom_service", "month"], "nom_service string, month date, n_rows bigint, revenue decimal(28,2)"
     if is_tabular := has_table(spark, source, BILLING):
-        stream = stream_table(spark, source, BILLING, max_files)
+        # Spark can't see which columns a batch's handler uses, so they are picked here.
+        stream = with_origin(stream_table(spark, source, BILLING, max_files))
+        stream = stream.select(*ORIGIN, "id_service", "id_date", "total_brut")
     else:
         stream = stream_raw_files(spark, source, WAREHOUSE_FILES, max_files)
 
@@ -79,7 +89,7 @@ def stream_load_orders(
     every: str | None = None,
 ) -> DataFrame:
     """Load order files as they arrive, keeping each order's last line by file name and line number."""
-    key, origin = ["o_orderkey"], ["file_name", "line_no"]
+    key, schema = ["o_orderkey"], f"{ORDERS}, file_name string, line_no bigint"
     if is_numbered := has_table(spark, source, "file_lines"):
         stream = stream_table(spark, source, "file_lines", max_files).where(F.col("folder") == ORDER_FILES)
     else:
@@ -87,12 +97,11 @@ def stream_load_orders(
 
     def apply(table: StoredTable, name: str, batch: DataFrame) -> None:
         lines = (batch if is_numbered else number_lines(batch)).where(~is_customer_line())
-        screened = parse_pipe_lines(lines.select(*origin, "line"), ORDERS)
-        keep_last = partial(greatest_per_key, keys=key, order=origin)
+        screened = parse_pipe_lines(lines.select(*ORIGIN, "line"), ORDERS)
+        keep_last = partial(greatest_per_key, keys=key, order=ORIGIN)
         table.upsert(name, accepted(screened), combine=keep_last, faulty=rejected(screened))
 
-    schema = f"{ORDERS}, file_name string, line_no bigint"
-    return keep_up_to_date(stream, output, key, schema, apply, every).drop(*origin)
+    return keep_up_to_date(stream, output, key, schema, apply, every).drop(*ORIGIN)
 
 
 def stream_distinct_customers(

@@ -82,6 +82,15 @@ def test_a_mart_reports_unreadable_amounts_and_rejected_lines(spark, exports, ou
     assert_rows(run.read_table("rejected_facturation_lines"), [("facturation.csv", 6, "short", "2,3,1")])
 
 
+def test_every_copy_of_an_unreadable_table_row_is_reported_with_where_it_stands(spark, exports, source, output):
+    write_table(source, "facturation", [charge(date(2025, 1, 1), gross) for gross in ("1.5", "2", "1.5", None)])
+    jobs.run_all_marts(spark, source, output)
+    run = latest_run(spark, output, "run_all_marts")
+    reported = run.read_table("facturation/rejected").where("file_name LIKE '%/part-0.parquet'")
+    assert_rows(reported.select("line_no", "total_brut"), [(1, "1.5"), (3, "1.5"), (4, None)])
+    assert written_lines(Path(run.path("billing_rows_by_service/report"))) == ["Store\t4"]
+
+
 def test_a_mart_can_keep_ids_apart_and_drop_the_cents(spark, exports):
     ranking = jobs.revenue_by_service(spark, exports, grain="key", truncate=True)
     assert rows_of(ranking) == [("Queue", 3, 20, 1), ("Store", 1, 10, 2), ("Store", 2, 5, 3)]
@@ -101,7 +110,7 @@ def test_a_restart_keeps_the_finished_marts_and_completes_the_others(spark, odd_
     assert_matches_sql(jobs.run_all_marts(spark, odd_source, output), sql.RUN_ALL_MARTS, odd_source)
     assert finished and files_under(only_run(output) / "revenue_by_service") == finished
     folders = {path.name for path in run.iterdir() if path.is_dir()}
-    assert folders == {*RANKINGS, "rejected_facturation", "rejected_actifs"}
+    assert folders == {*RANKINGS, "facturation", "actifs"}
     zones = duck(odd_source).sql(f"{sql.COST_BY_ZONE} ORDER BY place, nom_az").fetchall()
     assert written_lines(run / "cost_by_zone" / "report") == [f"{zone}\t{cost}" for zone, cost, _ in zones]
 
