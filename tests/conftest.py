@@ -12,6 +12,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests of lost work make stages fail far more often than a cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Its clocks change within the test data's dates, which exposes any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

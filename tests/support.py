@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from importlib import import_module
 from pathlib import Path
 from unittest import mock
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.cli import JOBS
 from tallyhouse.operators.skew import BROADCAST_LIMIT_SETTING
 from tallyhouse.sources.tables import table_schema
 
@@ -107,6 +109,12 @@ def duck(folder: object) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(job: str) -> str | None:
+    """The SQL that stands beside a job under its name, if there is any."""
+    package, _, _ = JOBS[job].__module__.rpartition(".")
+    return getattr(import_module(f"{package}.sql"), job.upper(), None)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, folder: object) -> int:
     """The same column names, types and rows as DuckDB gives. Returns the number of rows."""
     with duck(folder) as connection:

@@ -2,17 +2,11 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
 from tallyhouse.cli import JOBS
-from tests.support import AS_IF_LARGE, assert_matches_sql, sample_folder, settings
-
-
-def sql_of(name: str) -> str | None:
-    package, _, _ = JOBS[name].__module__.rpartition(".")
-    return getattr(import_module(f"{package}.sql"), name.upper(), None)
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_folder, settings, sql_of
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "odd_as_if_large", "empty"])
