@@ -31,7 +31,9 @@ def tokens(line: ColumnOrName) -> Column:
 
 def words(line: ColumnOrName) -> Column:
     """The non-empty lower-case pieces between white space and Unicode punctuation. Symbols such as + and $ stay."""
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    # Under the default collation, lower-casing follows the JVM's language: a Turkish one turns I into a dotless i.
+    lower = F.collate(F.lower(F.collate(line, "UNICODE")), "UTF8_BINARY")
+    return F.regexp_extract_all(lower, F.lit(WORD), 0)
 
 
 def is_blank(line: ColumnOrName) -> Column:

@@ -10,48 +10,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.filters import having_min_count
 from tallyhouse.operators.skew import Lookup, join_lookup, join_lookups, join_many_to_many
 from tallyhouse.operators.topk import top_k_per_group
-from tallyhouse.session import durable
+from tallyhouse.session import durable, measured
 
 # Up to this many items, proposing a basket's pairs costs less than looking them up. It never changes the result.
 SMALL_BASKET = 128
 
+_PAIR = ["item_a", "item_b"]
+
 
 def frequent_pairs(holdings: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Return (item_a, item_b, n) for the pairs item_a < item_b that n >= `min_baskets` baskets hold together.
 
     `holdings` has distinct, non-null (basket, item) rows. It is read several times, so checkpoint it first.
     """
-    large = durable(count_by(holdings, "basket", name="size").where(F.col("size") > small_basket))
-    if min_baskets <= 1 or large.isEmpty():
-        return _count_pairs(holdings).where(F.col("n") >= min_baskets)
+    sizes = count_by(holdings, "basket", name="size")
+    large, n_large = measured(sizes.where(F.col("size") > small_basket), F.count("*"))
+    if min_baskets <= 1 or not n_large:
+        return having_min_count(_count_pairs(holdings), min_baskets)
 
     in_large = durable(join_lookup(holdings, large, ["basket"]))
     largest_first = [F.desc("size"), "basket"]
     set_aside = durable(top_k_per_group(in_large, min_baskets - 1, ["item"], largest_first).select("basket", "item"))
-    candidates = durable(_count_pairs(durable(holdings.join(set_aside, ["basket", "item"], "left_anti"))))
-    found = _shared_among_set_aside(candidates, set_aside, in_large.select("basket", "item"))
-    counts = candidates.unionByName(found).groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_baskets)
+    candidates = durable(_count_pairs(durable(join_lookup(holdings, set_aside, ["basket", "item"], "left_anti"))))
+    shared = _shared_among_set_aside(candidates, set_aside, in_large.select("basket", "item"))
+    counts = join_lookup(candidates, count_by(shared, *_PAIR, name="found"), _PAIR, "left").fillna({"found": 0})
+    return having_min_count(counts.select(*_PAIR, (F.col("n") + F.col("found")).alias("n")), min_baskets)
 
 
 def _count_pairs(holdings: DataFrame) -> DataFrame:
     first, second = (holdings.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
     pairs = join_many_to_many(first, second, ["basket"]).where(F.col("item_a") < F.col("item_b"))
-    return count_by(pairs, "item_a", "item_b")
+    return count_by(pairs, *_PAIR)
 
 
 def _shared_among_set_aside(candidates: DataFrame, set_aside: DataFrame, in_large: DataFrame) -> DataFrame:
-    """One row of n = 1 per candidate and basket that one of its items set aside and the other holds.
+    """One row per candidate and basket that one of its items set aside and the other holds.
 
-    An item that set nothing aside is in no large basket, so the inner joins lose no such basket.
+    An item that set nothing aside is in no large basket, so the inner joins lose no such basket. An item's list holds
+    fewer than `min_baskets` baskets.
     """
-    lists = set_aside.groupBy("item").agg(F.array_sort(F.collect_list("basket")))
+    lists = durable(set_aside.groupBy("item").agg(F.collect_list("basket")))
     sides = [Lookup(lists.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"]) for side in "ab"]
     pairs = durable(join_lookups(candidates.drop("n"), sides))
     questions = pairs.withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
     other = F.when(F.array_contains("aside_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
-    questions = questions.select("item_a", "item_b", "basket", other.alias("item"))
-    held = join_lookup(questions, in_large, ["basket", "item"], "left_semi")
-    return held.select("item_a", "item_b", F.lit(1).cast("bigint").alias("n"))
+    questions = questions.select(*_PAIR, "basket", other.alias("item"))
+    return join_lookup(questions, in_large, ["basket", "item"], "left_semi")

@@ -6,6 +6,7 @@ likewise among the columns, so every pair meets in exactly one cell (Afrati and
 Map-Reduce Environment", EDBT 2010). All other keys have a grid of one cell.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -135,8 +136,10 @@ def _with_grid(df: DataFrame, keys: Sequence[str], grids: DataFrame) -> DataFram
 
 
 def _one_of(df: DataFrame, extent: str) -> Column:
-    # Unlike a random number, this is the same when a task is retried. The partition id parts identical rows.
-    salt = F.xxhash64(*df.columns, F.spark_partition_id())
+    # A retried task must salt a row as before, which rules out random numbers, and floats whose last digits may differ.
+    # The partition id parts identical rows.
+    exact = [name for name, kind in df.dtypes if not re.search(r"\b(float|double|map)\b", kind)]
+    salt = F.xxhash64(*exact, F.spark_partition_id())
     return F.when(F.col(extent) > 1, F.pmod(salt, F.col(extent))).otherwise(0).cast("int")
 
 

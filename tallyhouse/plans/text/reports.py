@@ -63,7 +63,7 @@ def approx_frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFra
     """(word, approx_n, n_tokens) for every raw token with at least `min_share` of all occurrences.
 
     One pass fills frequent-item sketches of fixed size, so the vocabulary is neither held nor shuffled. A sketch of m
-    counters is off by at most 3.5 / m of the tokens. Here that is under a quarter of `min_share`, so cutting at three
+    counters is off by at most 2.7 / m of the tokens. Here that is under a quarter of `min_share`, so cutting at three
     quarters misses no frequent token and reports none below half of `min_share`.
     """
     n_counters, most_reported = math.ceil(12 / min_share), math.ceil(2 / min_share)

@@ -1,4 +1,4 @@
-"""The Spark session, the cluster's shared folder, and running independent Spark actions side by side."""
+"""The Spark session, checkpoints in the cluster's shared folder, and running Spark actions side by side."""
 
 import re
 import tempfile
@@ -38,7 +38,7 @@ _open_blocks: list[list[Location]] = []
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults. Without `master`, the one given to spark-submit applies."""
+    """Return a session with `DEFAULT_SETTINGS` as changed by `settings`. All else comes from spark-submit."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

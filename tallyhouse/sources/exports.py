@@ -8,7 +8,9 @@ and flag the line, or, where the amounts must add up, look for the one reading i
 import json
 from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 from itertools import accumulate, product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +107,7 @@ def parse_balanced_lines(lines: DataFrame, schema: str, adds_up: Callable[[Colum
     layout = _Layout(schema)
 
     def is_readable(reading: Column) -> Column:
-        return sum(reading[name] for name in layout.scales).isNotNull()
+        return reduce(and_, (reading[name].isNotNull() for name in layout.scales))
 
     fitting = F.filter(layout.readings(), lambda reading: is_readable(reading) & adds_up(reading))
     paired = F.struct(*[amount.alias(name) for name, amount in layout.paired_amounts().items()])

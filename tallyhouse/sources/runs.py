@@ -11,6 +11,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tallyhouse.storage import Location
 log = logging.getLogger(__name__)
 
 REPORT, TABLE, REJECTED = "report", "table", "rejected"
-_STARTED, _COMPLETE = "_STARTED", "_COMPLETE"
+_STARTED, _ARGUMENTS, _COMPLETE = "_STARTED", "_ARGUMENTS", "_COMPLETE"
 
 
 class Run:
@@ -72,12 +73,12 @@ class Run:
     def read_json(self, name: str):
         return json.loads((self.folder / name).read_text())
 
-    def write_lines(self, df: DataFrame, key: ColumnOrName, value: ColumnOrName, name: str = REPORT) -> None:
+    def write_lines(self, df: DataFrame, key: ColumnOrName, value: ColumnOrName) -> None:
         """Write `key TAB value` lines. The files, taken in the order of their numbers, keep the order of `df`.
 
         The text writer is used because the CSV writer would trim and quote labels.
         """
-        df.select(joined("\t", key, value)).write.text(self.path(name))
+        df.select(joined("\t", key, value)).write.text(self.path(REPORT))
 
     def write_table(self, df: DataFrame, name: str = TABLE, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `df` as Parquet and return what was written."""
@@ -127,25 +128,31 @@ def start_run(spark: SparkSession, output: str | None, prefix: str, run_id: int
     `run_id` defaults to the epoch seconds, moved past any earlier run so that ids keep the order of the runs.
     """
     parent = output_folder(spark, output)
-    number = max([int(time.time()) - 1, *_run_ids(parent, prefix)]) + 1 if run_id is None else run_id
-    while (folder := parent / f"{prefix}-{number}").exists() or not (folder / _STARTED).claim():
-        if run_id is not None:
-            raise FileExistsError(f"the run folder {folder} exists")
-        number += 1
+    if run_id is None:
+        return run_after(parent / f"{prefix}-{max(_run_ids(parent, prefix), default=0)}")
+    if not _claim(folder := parent / f"{prefix}-{run_id}"):
+        raise FileExistsError(f"the run folder {folder} exists")
     return Run(spark, folder)
 
 
+def run_after(previous: Location) -> Run:
+    """Claim the next folder in the series of a known run, without listing a series that may be long."""
+    stem, _, previous_id = str(previous).rpartition("-")
+    folders = (Location(previous.spark, f"{stem}-{n}") for n in count(max(int(time.time()), int(previous_id) + 1)))
+    return Run(previous.spark, next(filter(_claim, folders)))
+
+
 def resume_run(spark: SparkSession, output: str | None, prefix: str, arguments: dict) -> Run:
     """Continue the latest run if it was stopped and had the same `arguments`; otherwise start a new one."""
     parent, wanted = output_folder(spark, output), json.dumps(arguments, sort_keys=True, default=str)
     for number in _run_ids(parent, prefix)[-1:]:
         latest = Run(spark, parent / f"{prefix}-{number}")
-        recorded = latest.folder / "_ARGUMENTS"
+        recorded = latest.folder / _ARGUMENTS
         if not latest.is_complete() and recorded.exists() and recorded.read_text() == wanted:
             log.info("resuming %s", latest.folder)
             return latest
     run = start_run(spark, str(parent), prefix)
-    (run.folder / "_ARGUMENTS").write_text(wanted)
+    (run.folder / _ARGUMENTS).write_text(wanted)
     return run
 
 
@@ -163,6 +170,10 @@ def latest_run(spark: SparkSession, output: object, prefix: str) -> Run:
     raise FileNotFoundError(f"{output} holds no completed run of {prefix}")
 
 
+def _claim(folder: Location) -> bool:
+    return not folder.exists() and (folder / _STARTED).claim()
+
+
 def _run_ids(parent: Location, prefix: str) -> list[int]:
     found = (re.fullmatch(f"{re.escape(prefix)}-([0-9]+)", name) for name in parent.names())
     return sorted(int(match[1]) for match in found if match)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.sources.runs import REJECTED, Run, completed_runs, start_run
+from tallyhouse.sources.runs import REJECTED, Run, completed_runs, run_after, start_run
 
 _PREFIX = "version"
 
@@ -66,7 +66,7 @@ class StoredTable:
         """
         if delivery in self.deliveries():
             return
-        with start_run(self.spark, self.folder, _PREFIX) as version:
+        with self._new_version() as version:
             is_whole = not 0 < len(self._live_versions()) <= self.max_changes
             if combine:
                 rows = combine(self._with_stored(version.cache(rows), scope or self.key) if self._versions else rows)
@@ -78,6 +78,9 @@ class StoredTable:
             version.notes = {"delivery": delivery, "is_whole": is_whole}
         self._versions.append(version)
 
+    def _new_version(self) -> Run:
+        return run_after(self._versions[-1].folder) if self._versions else start_run(self.spark, self.folder, _PREFIX)
+
     def _live_versions(self) -> list[Run]:
         wholes = [index for index, version in enumerate(self._versions) if version.notes["is_whole"]]
         return self._versions[max(wholes, default=0) :]

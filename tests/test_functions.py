@@ -70,6 +70,16 @@ def test_words_ignore_case_and_punctuation_but_keep_symbols(spark):
     assert_reads(spark, words, good)
 
 
+def test_words_do_not_depend_on_the_language_of_the_jvm(spark):
+    locales = spark._jvm.java.util.Locale
+    original = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert_reads(spark, words, {"ÉPI": ["épi"]})
+    finally:
+        locales.setDefault(original)
+
+
 def test_joined_keeps_the_place_of_a_null(spark):
     assert_reads(spark, lambda text: joined("-", text, F.lit(1)), {"a ": "a -1", None: "-1"})
 

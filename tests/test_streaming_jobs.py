@@ -1,5 +1,7 @@
 """Streams that take their input in several batches, are stopped at the worst moments, and are started again."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from unittest import mock
@@ -102,3 +104,20 @@ def test_csv_files_are_streamed_without_their_headers(spark, source):
     write_files(source, {"store/a.csv": sales, "passages_1.csv": ["HEADER", *passages * 2]})
     assert_rows(jobs.stream_distinct_customers(spark, source), [("7", "Ann, Ltd")])
     assert_rows(jobs.stream_transit_hourly(spark, source), [("Quay", datetime(2025, 3, 9, 2), 0, 1)])
+
+
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, source, output):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_word_count, spark, source, output, every="1 second")
+        try:
+            for number in (1, 2):
+                # A file appears whole: it is written under a hidden name first.
+                (source / ".arriving").write_text("apple")
+                (source / ".arriving").rename(source / f"{number}.txt")
+                deadline = time.monotonic() + 120
+                while len(stored_versions(spark, output)) < number and time.monotonic() < deadline and not job.done():
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result(), [("apple", 2)])

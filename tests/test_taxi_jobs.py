@@ -70,6 +70,14 @@ def test_a_tariff_that_is_not_unique_is_null(spark, source, rides):
     assert_rows(jobs.taxi_fare_model(spark, source), [(len(rides), 1, None, None, None, None)])
 
 
+def test_a_constant_distance_is_recognized_despite_floating_point_noise(spark, source):
+    # 0.23 / 3 * 3 isn't 0.23, so merging the files' means leaves a tiny variance.
+    for part in range(3):
+        trips = [trip(JANUARY, minutes=5 + part + n, fare=4 + n * part) for n in range(3)]
+        write_table(source, "taxi_trips", [each | {"trip_distance": Decimal("0.23")} for each in trips], part)
+    assert_rows(jobs.taxi_fare_model(spark, source), [(9, 0, None, None, None, None)])
+
+
 def test_dispute_risk_ranks_and_fits_the_held_out_trips(spark):
     folder = sample_folder("sf0.1")
     scored = jobs.taxi_dispute_model(spark, folder)
