@@ -106,16 +106,17 @@ def parse_balanced_lines(lines: DataFrame, schema: str, adds_up: Callable[[Colum
     """
     layout = _Layout(schema)
 
-    def is_readable(reading: Column) -> Column:
-        return reduce(and_, (reading[name].isNotNull() for name in layout.scales))
+    def fits(reading: Column) -> Column:
+        is_readable = reduce(and_, (reading[name].isNotNull() for name in layout.scales))
+        return is_readable & (layout.is_full | adds_up(reading))
 
-    fitting = F.filter(layout.readings(), lambda reading: is_readable(reading) & adds_up(reading))
+    # Most lines are full. Their one reading is taken by position, which is much cheaper than searching for it.
     paired = F.struct(*[amount.alias(name) for name, amount in layout.paired_amounts().items()])
-    readings = F.when(layout.is_full, F.array(paired)).otherwise(fitting)
-    screened = computed_once(layout.screen_plain_fields(lines), _readings=readings)
-    reading = F.get("_readings", 0)
-    is_resolved = is_readable(reading) & (F.size("_readings") == 1)
-    screened = screened.withColumns({name: F.when(is_resolved, reading[name]) for name in layout.scales})
+    readings = F.when(layout.is_full, F.array("_paired")).otherwise(layout.readings())
+    screened = computed_once(layout.screen_plain_fields(lines), _paired=paired)
+    screened = computed_once(screened, _fitting=F.filter(readings, fits))
+    is_resolved = F.size("_fitting") == 1
+    screened = screened.withColumns({name: F.when(is_resolved, F.get("_fitting", 0)[name]) for name in layout.scales})
     return screened.select(*lines.columns, *layout.columns.names, is_resolved.alias("is_resolved"), "reason")
 
 
