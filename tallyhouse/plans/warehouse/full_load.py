@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.functions.numbers import comma_decimal, count_total
 from tallyhouse.operators.aggregates import count_by
+from tallyhouse.session import durable
 from tallyhouse.sources.exports import parse_export
-from tallyhouse.sources.loading import LOADED, write_load
+from tallyhouse.sources.loading import LOADED, QUARANTINE_SCHEMA, QUARANTINED, write_load
 from tallyhouse.sources.runs import TABLE, Run, resume_run
 from tallyhouse.sources.schemas import WAREHOUSE
 
@@ -62,10 +63,10 @@ def load_warehouse(
 
 def key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `unique_key` and `known_key` findings. Ids are counted before they are looked up, so none is hot."""
-    uses = reduce(DataFrame.union, (_id_counts(name, rows) for name, rows in tables.items()))
-    defined = [tables[owner].select(F.lit(owner), key).distinct() for key, owner in OWNERS.items() if owner in tables]
-    defined = reduce(DataFrame.union, defined, uses.select("owner", "id").limit(0)).withColumn("found", F.lit(True))
+    ids = reduce(DataFrame.union, (_ids_in(name, rows) for name, rows in tables.items()))
+    uses = durable(count_by(ids, *ids.columns))
     is_own, n = F.col("owner") == F.col("table_name"), F.col("n")
+    defined = uses.where(is_own).select("owner", "id", F.lit(True).alias("found"))
     checkable = uses.where(F.col("owner").isin(list(tables)) & (is_own | F.col("id").isNotNull()))
     n_failed = F.when(F.col("found").isNull(), n).when(is_own, n - 1)
     check = F.when(is_own, "unique_key").otherwise("known_key").alias("check")
@@ -84,29 +85,37 @@ def _load_export(name: str, lines: DataFrame, step: Run) -> None:
 def _copy_table(name: str, rows: DataFrame, step: Run) -> None:
     amounts = [field for field in StructType.fromDDL(WAREHOUSE[name]) if isinstance(field.dataType, DecimalType)]
     typed = rows.withColumns({field.name: comma_decimal(field.name, field.dataType.scale) for field in amounts})
-    n_loaded = step.write_table(typed, LOADED).count()
-    step.notes = {"n_loaded": n_loaded, "n_rejected": 0, "schema": typed.schema.jsonValue()}
+    step.notes = {"schema": step.write_table(typed, LOADED).schema.jsonValue()}
 
 
 def _findings(steps: Mapping[str, Run]) -> DataFrame:
-    notes = {name: step.saved_notes() for name, step in steps.items()}
-    tables = {name: step.read_table(LOADED, StructType.fromJson(notes[name]["schema"])) for name, step in steps.items()}
-    keys = key_checks(tables)
-    fits = [(name, "fits_schema", None, n["n_loaded"] + n["n_rejected"], n["n_rejected"]) for name, n in notes.items()]
-    findings = [keys.sparkSession.createDataFrame(fits, FINDINGS), keys]
-    for name, rows in tables.items():
-        for flag, when_settled in (("is_ambiguous", False), ("is_resolved", True)):
-            if flag in rows.columns:
-                counts = rows.agg(F.count("*"), F.count_if(F.col(flag) != when_settled))
-                findings.append(counts.select(F.lit(name), F.lit("amounts_settled"), F.lit(None), "*"))
-    return reduce(DataFrame.union, findings)
-
-
-def _id_counts(name: str, rows: DataFrame) -> DataFrame:
+    tables, trials = {}, []
+    for name, step in steps.items():
+        notes = step.saved_notes()
+        tables[name] = rows = step.read_table(LOADED, StructType.fromJson(notes["schema"]))
+        trials.append(_trial(rows, name, "fits_schema", F.lit(False)))
+        if notes.get("n_rejected"):
+            trials.append(_trial(step.read_table(QUARANTINED, QUARANTINE_SCHEMA), name, "fits_schema", F.lit(True)))
+        if "is_ambiguous" in rows.columns:
+            trials.append(_trial(rows, name, "amounts_settled", F.col("is_ambiguous")))
+        if "is_resolved" in rows.columns:
+            trials.append(_trial(rows, name, "amounts_settled", ~F.col("is_resolved")))
+    line_checks = (
+        reduce(DataFrame.union, trials)
+        .groupBy("table_name", "check")
+        .agg(F.count("*").alias("n_checked"), F.count_if("failed").alias("n_failed"))
+    )
+    return key_checks(tables).unionByName(line_checks, allowMissingColumns=True)
+
+
+def _trial(rows: DataFrame, name: str, check: str, failed: Column) -> DataFrame:
+    return rows.select(F.lit(name), F.lit(check), failed).toDF("table_name", "check", "failed")
+
+
+def _ids_in(name: str, rows: DataFrame) -> DataFrame:
     uses = [
         F.struct(F.lit(column).alias("column_name"), F.lit(owner).alias("owner"), F.col(column).alias("id"))
         for column in rows.columns
         if (owner := OWNERS.get(ID_ALIASES.get(column, column)))
     ]
-    ids = rows.select(F.lit(name).alias("table_name"), F.inline(F.array(*uses)))
-    return count_by(ids, *ids.columns)
+    return rows.select(F.lit(name).alias("table_name"), F.inline(F.array(*uses)))

@@ -143,6 +143,7 @@ def revenue_by_country_as_billed(billing: DataFrame, users: DataFrame, calendar:
     """
     days = calendar_days(calendar).select("id_date", "month", F.unix_date("day").alias("day"))
     days = days.withColumn("block", F.floor(F.col("day") / DAYS_PER_BLOCK))
+    # Three numbers per year of the calendar.
     blocks = days.agg(F.collect_set("block")).first()[0]
     keys = ["id_utilisateur", "block"]
     rows = join_lookup(_charges(billing, "id_utilisateur", "id_date"), days, ["id_date"])
