@@ -1,6 +1,6 @@
 """The reports and jobs of each domain.
 
 In every domain, `jobs` holds the entry points, which take a session and a source folder, read and publish. The
-modules beside it hold the logic, as functions from DataFrames to a DataFrame, and `sql` states the same results in
-DuckDB SQL for the tests.
+modules beside it hold the logic, mostly as functions from DataFrames to a DataFrame, and `sql` states the same
+results in DuckDB SQL for the tests.
 """

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.functions.numbers import comma_decimal, count_total
 from tallyhouse.operators.aggregates import count_by
-from tallyhouse.session import durable
+from tallyhouse.session import durable, temporary_checkpoints
 from tallyhouse.sources.exports import parse_export
 from tallyhouse.sources.loading import LOADED, QUARANTINE_SCHEMA, QUARANTINED, write_load
 from tallyhouse.sources.runs import TABLE, Run, resume_run
@@ -55,7 +55,8 @@ def load_warehouse(
         raise FileNotFoundError(f"{delivery} holds no warehouse export")
     writers = {name: partial(_copy_table, name, rows) for name, rows in tables.items()}
     writers |= {name: partial(_load_export, name, lines) for name, lines in exports.items()}
-    with resume_run(spark, output, "load_whole_warehouse", {"delivery": delivery, "tables": sorted(writers)}) as run:
+    arguments = {"delivery": delivery, "tables": sorted(writers)}
+    with temporary_checkpoints(), resume_run(spark, output, "load_whole_warehouse", arguments) as run:
         loaded = run.steps(writers)
         run.steps({"findings": lambda step: step.write_table(_findings(loaded).hint("rebalance"))})
     return run.read_table(f"findings/{TABLE}", FINDINGS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyhouse.plans.warehouse import audits, costs, marts, operations, revenue
 from tallyhouse.plans.warehouse.full_load import load_warehouse
 from tallyhouse.plans.warehouse.marts import MARTS, Grain, Mart
 from tallyhouse.plans.warehouse.model import ASSETS, BILLING, CALENDAR, COUNTRY, MAIN_AMOUNT, SERVICE, ZONE, amount
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, temporary_checkpoints
 from tallyhouse.sources.exports import export_of_line, parse_export
 from tallyhouse.sources.key_value import scan_kv_tsv, sink_kv_text
 from tallyhouse.sources.loading import load_new_files
@@ -30,7 +30,6 @@ from tallyhouse.sources.tables import (
 )
 
 SERVICES, USERS, LOCATIONS = SERVICE.table, COUNTRY.table, ZONE.table
-PUBLISHED_RANKING = "report string, label string, total decimal(28,2), place bigint"
 
 
 def revenue_by_service(
@@ -86,16 +85,17 @@ def run_all_marts(spark: SparkSession, source: str, output: str | None = None, *
 
     def publish(mart: Mart, step: Run) -> None:
         subtotals = run.read_table(f"{mart.fact}/{TABLE}", marts.SUBTOTALS)
-        ranking = mart.rank(subtotals, read_export(spark, source, mart.dimension.table, step))
-        label, measure = F.col(mart.dimension.label), F.col(mart.measure)
-        step.write_lines(ranking, label, measure)
-        typed = ranking.select(F.lit(mart.name), label, measure.cast("decimal(28,2)"), "place")
-        step.write_table(typed.toDF("report", "label", "total", "place"))
+        _write_ranking(step, mart, mart.rank(subtotals, read_export(spark, source, mart.dimension.table, step)))
 
-    with resume_run(spark, output, "run_all_marts", {"source": source, "truncate": truncate}) as run:
+    def published(mart: Mart) -> DataFrame:
+        ranking = run.read_table(f"{mart.name}/{TABLE}", mart.schema).toDF("label", "total", "place")
+        return ranking.select(F.lit(mart.name).alias("report"), "label", F.col("total").cast("decimal(28,2)"), "place")
+
+    arguments = {"source": source, "truncate": truncate}
+    with temporary_checkpoints(), resume_run(spark, output, "run_all_marts", arguments) as run:
         run.steps({fact: partial(sum_fact, fact) for fact in MAIN_AMOUNT})
         run.steps({mart.name: partial(publish, mart) for mart in MARTS})
-    return spark.read.schema(PUBLISHED_RANKING).parquet(*[run.path(f"{mart.name}/{TABLE}") for mart in MARTS])
+    return reduce(DataFrame.union, map(published, MARTS))
 
 
 def refresh_daily_revenue(
@@ -176,7 +176,7 @@ def load_whole_warehouse(spark: SparkSession, source: str, output: str | None =
 
 def join_star(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write billing as one wide table, joined to its user, service, location and calendar dimensions."""
-    with start_run(spark, output, "join_star") as run:
+    with temporary_checkpoints(), start_run(spark, output, "join_star") as run:
         tables = [read_export(spark, source, name, run) for name in (BILLING, USERS, SERVICES, LOCATIONS, CALENDAR)]
         return run.write_table(revenue.wide_billing(*tables))
 
@@ -294,15 +294,21 @@ def _write_user_revenue(billing: DataFrame, output: str | None, run_id: int | No
     return sink_kv_text(revenue.revenue_by_user(billing), "id_utilisateur", "total", output, "user_revenue", run_id)
 
 
+def _write_ranking(run: Run, mart: Mart, ranking: DataFrame) -> DataFrame:
+    """Write a ranking both as lines and as a table, and return that table in rank order."""
+    as_lines = partial(run.write_lines, ranking, mart.dimension.label, mart.measure)
+    _, table = concurrently(run.spark, [as_lines, partial(run.write_table, ranking)])
+    return table.orderBy("place", *table.columns)
+
+
 def _publish_mart(
     spark: SparkSession, source: str, output: str | None, mart: Mart, grain: Grain = "label", truncate: bool = False
 ) -> DataFrame:
     def publish(subtotals: DataFrame) -> DataFrame:
-        ranking = mart.rank(subtotals, read_export(spark, source, mart.dimension.table, run), grain)
-        run.write_lines(ranking, mart.dimension.label, mart.measure)
-        return ranking
+        dimension = read_export(spark, source, mart.dimension.table, run)
+        return _write_ranking(run, mart, mart.rank(subtotals, dimension, grain))
 
-    with start_run(spark, output, mart.name) as run:
+    with temporary_checkpoints(), start_run(spark, output, mart.name) as run:
         facts, keys = read_export(spark, source, mart.fact, run), [mart.dimension.key]
         if mart.counts_rows:
             return publish(marts.key_subtotals(facts, mart.fact, keys))

@@ -41,6 +41,12 @@ class Mart:
     measure: str
     counts_rows: bool = False
 
+    @property
+    def schema(self) -> str:
+        """The columns of the ranking by label."""
+        measure_type = "bigint" if self.counts_rows else "decimal(28,2)"
+        return f"{self.dimension.label} string, {self.measure} {measure_type}, place bigint"
+
     def __call__(
         self, facts: DataFrame, dimension_rows: DataFrame, grain: Grain = "label", truncate: bool = False
     ) -> DataFrame:

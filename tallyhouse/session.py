@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -33,8 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# The checkpoints made so far, by any thread, in each open `temporary_checkpoints` block.
-_open_blocks: list[list[Location]] = []
+# The checkpoints made so far in the innermost `temporary_checkpoints` block. Unrelated threads don't share it.
+_temporaries: ContextVar[list[Location] | None] = ContextVar("temporaries", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,8 +64,8 @@ def durable(df: DataFrame) -> DataFrame:
     """Compute `df` now into the shared folder. Its rows, partitions and order then survive any executor loss."""
     shared_folder(df.sparkSession)
     rows = df.checkpoint()
-    if _open_blocks:
-        _open_blocks[-1].append(Location.of_checkpoint(rows))
+    if (made := _temporaries.get()) is not None:
+        made.append(Location.of_checkpoint(rows))
     return rows
 
 
@@ -74,11 +75,13 @@ def temporary_checkpoints() -> Iterator[None]:
 
     Spark's own cleaner waits for garbage collection, so it leaves those of an application's last job behind.
     """
-    _open_blocks.append([])
+    made: list[Location] = []
+    outer = _temporaries.set(made)
     try:
         yield
     finally:
-        for checkpoint in _open_blocks.pop():
+        _temporaries.reset(outer)
+        for checkpoint in made:
             checkpoint.remove()
 
 
@@ -111,5 +114,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     All of them have ended by the time the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,11 +1,13 @@
 """Loading delivered files into a typed table, each file once."""
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.aggregates import count_by
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.session import concurrently
 from tallyhouse.sources.runs import Run, completed_runs, output_folder, start_run
@@ -24,12 +26,14 @@ def load_new_files(
 ) -> DataFrame:
     """Load the files that no completed run under `output` has loaded, and return the rows of all those runs.
 
-    A file is known by its name. What a stopped run wrote is never read, so its files are simply loaded again.
+    A file is known by its name; if its number of lines has changed since it was loaded, there is a warning. What a
+    stopped run wrote is never read, so its files are simply loaded again.
     """
     spark = lines.sparkSession
     output = str(output_folder(spark, output))
     if earlier := completed_runs(spark, output, prefix):
-        known = spark.read.schema("file_name string").parquet(*[run.path(FILES) for run in earlier])
+        known = spark.read.schema("file_name string, n_lines bigint").parquet(*[run.path(FILES) for run in earlier])
+        _warn_of_changed_files(lines, known)
         lines = join_lookup(lines, known, ["file_name"], "left_anti")
     with start_run(spark, output, prefix) as run:
         schema = write_load(run, lines, parse, header)
@@ -66,3 +70,10 @@ def write_load(run: Run, lines: DataFrame, parse: Callable[[DataFrame], DataFram
     if n_loaded + n_rejected + n_headers != n_lines:
         raise LoadMismatch(f"{run.folder}: {run.notes}")
     return schema
+
+
+def _warn_of_changed_files(lines: DataFrame, known: DataFrame) -> None:
+    changed = count_by(lines, "file_name").join(known, "file_name").where(F.col("n") != F.col("n_lines"))
+    n_changed, example = changed.agg(F.count("*"), F.min("file_name")).first()
+    if n_changed:
+        warnings.warn(f"{n_changed} loaded file(s), such as {example}, changed and won't be loaded again", stacklevel=3)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.operators.skew import join_lookup
+from tallyhouse.session import temporary_checkpoints
 from tallyhouse.sources.runs import REJECTED, Run, completed_runs, run_after, start_run
 
 _PREFIX = "version"
@@ -66,7 +67,7 @@ class StoredTable:
         """
         if delivery in self.deliveries():
             return
-        with self._new_version() as version:
+        with temporary_checkpoints(), self._new_version() as version:
             is_whole = not 0 < len(self._live_versions()) <= self.max_changes
             if combine:
                 rows = combine(self._with_stored(version.cache(rows), scope or self.key) if self._versions else rows)

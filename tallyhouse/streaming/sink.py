@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import temporary_checkpoints
 from tallyhouse.sources.runs import output_folder
 from tallyhouse.sources.stored import StoredTable
 
@@ -44,7 +45,8 @@ def keep_up_to_date(
             # The table has this batch, but the stream's state takes it in only if it is computed again.
             batch.write.format("noop").mode("append").save()
         else:
-            (apply or StoredTable.upsert)(table, name, batch)
+            with temporary_checkpoints():
+                (apply or StoredTable.upsert)(table, name, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
     writer = writer.option("checkpointLocation", str(folder / "checkpoint"))

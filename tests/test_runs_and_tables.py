@@ -1,6 +1,7 @@
 """Run folders, stored tables and incremental loads, above all after a stop."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import concurrently, shared_folder
+from tallyhouse.session import concurrently, durable, shared_folder, temporary_checkpoints
 from tallyhouse.sources.delimited import parse_csv_lines
 from tallyhouse.sources.key_value import sink_kv_text
 from tallyhouse.sources.loading import QUARANTINE_SCHEMA, QUARANTINED, LoadMismatch, load_new_files
 from tallyhouse.sources.runs import Run, completed_runs, latest_run, resume_run, start_run
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.storage import Location
 from tests.support import assert_rows, files_under, frame, numbered, stopped_at
 
 COUNTS = "key string, n bigint"
@@ -55,6 +57,13 @@ def test_all_concurrent_actions_end_before_a_failure_is_raised(spark):
     assert ended
 
 
+def test_a_block_removes_the_checkpoints_of_its_actions_but_not_of_unrelated_threads(spark):
+    make = partial(durable, spark.range(3))
+    with temporary_checkpoints(), ThreadPoolExecutor(1) as unrelated:
+        own, other = [make(), *concurrently(spark, [make])], unrelated.submit(make).result()
+    assert [Location.of_checkpoint(df).exists() for df in (*own, other)] == [False, False, True]
+
+
 def test_runs_are_named_by_epoch_seconds_and_never_share_a_folder(spark, output):
     before = int(time.time())
     names = [Path(str(start_run(spark, output, "job").folder)).name for _ in range(3)]
@@ -128,6 +137,13 @@ def test_a_load_takes_each_file_once_and_accounts_for_every_line(spark, output):
         assert_rows(load_new_files(both, parse_numbers, output, "load"), [("a", 2, 1), ("a", 3, 1), ("b", 2, 2)])
 
 
+def test_a_loaded_file_that_has_grown_gives_a_warning(spark, output):
+    load_new_files(numbered(spark, "N", "1", file_name="grown"), parse_numbers, output, "load")
+    with pytest.warns(UserWarning, match="grown"):
+        loaded = load_new_files(numbered(spark, "N", "1", "2", file_name="grown"), parse_numbers, output, "load")
+    assert loaded.count() == 1
+
+
 def test_a_load_that_loses_a_line_does_not_complete(spark, output):
     lines = numbered(spark, "N", "1", "2")
     with pytest.raises(LoadMismatch):

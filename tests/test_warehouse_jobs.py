@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.plans.warehouse import jobs, sql, upkeep
+from tallyhouse.plans.warehouse import jobs, marts, sql, upkeep
 from tallyhouse.sources.loading import LOADED
 from tallyhouse.sources.runs import Run, completed_runs, latest_run
 from tallyhouse.sources.schemas import WAREHOUSE
 from tallyhouse.sources.tables import read_export
+from tallyhouse.storage import Location
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -70,8 +71,12 @@ def charge(day: date, gross: str, user: int = 1) -> dict:
 
 @pytest.mark.parametrize("name", RANKINGS)
 def test_marts_go_from_raw_exports_to_a_written_ranking(spark, exports, output, name):
-    getattr(jobs, name)(spark, exports, output)
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names())
+    ranking = getattr(jobs, name)(spark, exports, output)
     assert written_lines(only_run(output) / "report") == RANKINGS[name]
+    assert [f"{label}\t{total}" for label, total, _ in ranking.collect()] == RANKINGS[name]
+    assert set(checkpoints.names()) <= before
     assert not [path for path in output.rglob("_*") if path.is_dir()]
 
 
@@ -96,6 +101,12 @@ def test_a_mart_can_keep_ids_apart_and_drop_the_cents(spark, exports):
     assert rows_of(ranking) == [("Queue", 3, 20, 1), ("Store", 1, 10, 2), ("Store", 2, 5, 3)]
 
 
+def test_a_mart_is_also_a_function_of_loaded_tables(spark, exports):
+    billing, services = jobs.load_billing_export(spark, exports), read_export(spark, exports, "services")
+    expected = [("Queue", Decimal("20.01"), 1), ("Store", Decimal("16.25"), 2)]
+    assert rows_of(marts.revenue_by_service(billing, services)) == expected
+
+
 def test_a_user_of_two_ids_with_one_label_counts_once(spark, exports, output):
     jobs.distinct_users_by_service(spark, exports, output)
     assert written_lines(only_run(output) / "report") == ["Queue\t1", "Store\t1"]
