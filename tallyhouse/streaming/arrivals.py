@@ -16,7 +16,9 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files: int | N
     """A table's Parquet files, or else its CSV files `<name>*.csv`, as they arrive, with its declared schema."""
     reader, location = _reader(spark, max_files).schema(table_schema(name)), table_location(spark, source, name)
     if not location.exists():
-        return reader.csv(raw_folder(spark, source), pathGlobFilter=f"{name}*.csv", **CSV_DIALECT)
+        pattern = f"{name}*.csv"
+        folder = str(source) if Location(spark, source).holds(pattern) else raw_folder(spark, source)
+        return reader.csv(folder, pathGlobFilter=pattern, **CSV_DIALECT)
     # A file stream must watch a folder or a pattern, so a table of one file is named by a pattern.
     return reader.parquet(str(location if location.is_folder() else Location(spark, source) / f"{{{name}}}.parquet"))
 

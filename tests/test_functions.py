@@ -90,19 +90,25 @@ def test_trailing_empty_fields_count_or_not(spark):
 
 
 def read_csv_by_hand(line: str) -> list[str] | None:
-    values, state = [""], "start"
+    values, state = [[]], "start"
     for sign in line:
-        if state == "quoted":
-            state, values[-1] = ("closed", values[-1]) if sign == '"' else (state, values[-1] + sign)
-        elif sign == ",":
-            state, values = "start", [*values, ""]
-        elif sign == '"' and state != "plain":
-            state, values[-1] = "quoted", values[-1] + ('"' if state == "closed" else "")
-        elif sign == '"' or state == "closed":
-            return None
-        else:
-            state, values[-1] = "plain", values[-1] + sign
-    return None if state == "quoted" else values
+        match state, sign:
+            case "quoted", '"':
+                state = "closed"
+            case ("quoted", _) | ("closed", '"'):
+                state = "quoted"
+                values[-1].append(sign)
+            case _, ",":
+                state = "start"
+                values.append([])
+            case "start", '"':
+                state = "quoted"
+            case ("closed", _) | ("plain", '"'):
+                return None
+            case _:
+                state = "plain"
+                values[-1].append(sign)
+    return None if state == "quoted" else ["".join(signs) for signs in values]
 
 
 def test_csv_fields_agree_with_a_reader_that_goes_sign_by_sign(spark):
