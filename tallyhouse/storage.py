@@ -29,6 +29,10 @@ class Location:
     def _system(self):
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The full URI, with the scheme and authority that Spark would assume."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
