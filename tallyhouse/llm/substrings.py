@@ -35,8 +35,10 @@ WINDOW = 13
 _BASE = 0x9E3779B97F4A7C15
 # `variant`, a hash of the text, keeps apart different texts that share an id.
 _DOCUMENT = ["doc_id", "variant"]
-# The two fields that change from row to row come last, so that the shuffle compresses all others in one piece.
-_WINDOWS = "shard int, size int, doc_id bigint, variant int, hash bigint, start int"
+# There is a row per word, so its width matters. `place` is variant << 32 | start, and the bytes that change from row
+# to row stand together, which lets the shuffle compress all others in one piece.
+_WINDOWS = "hash bigint, place bigint, doc_id bigint, size bigint, shard int"
+_LOW_HALF = (1 << 32) - 1
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -69,7 +71,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     limit_arrow_batches(docs.sparkSession)
     n_shards = shuffle_partitions(docs.sparkSession)
     first_document = F.min("doc_id").over(Window.partitionBy("hash", "shard"))
-    starts, ends = F.col("start"), F.col("start") + F.col("size")
+    span = F.shiftleft("size", 32) + F.col("place").bitwiseAND(_LOW_HALF)
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select(*_document_key(), text_of().alias("text"))
@@ -77,9 +79,8 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .repartitionById(n_shards, F.col("shard"))
         .withColumn("first_document", first_document)
         .where(F.col("hash").isNull() | (F.col("doc_id") > F.col("first_document")))
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.shiftleft(starts.cast("bigint"), 32) + ends)).alias("spans"))
-        .select(*_DOCUMENT, let(F.col("spans"), _maximal_intervals).alias("removed"))
+        .groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("variant"))
+        .agg(let(F.collect_set(span), _maximal_intervals).alias("removed"))
     )
 
 
@@ -88,15 +89,15 @@ def _document_key() -> list[Column]:
 
 
 def _maximal_intervals(spans: Column) -> Column:
-    """Merge sorted spans, each packed as start << 32 | end. With the ends sorted too, a gap shows between neighbours."""
+    """Merge spans of size << 32 | start. Once starts and ends are each sorted, a gap shows between neighbours."""
 
     def merged(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
         closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    all_starts = F.transform(spans, lambda span: F.shiftright(span, 32))
-    all_ends = F.sort_array(F.transform(spans, lambda span: span.bitwiseAND(0xFFFFFFFF)))
+    all_starts = F.sort_array(F.transform(spans, lambda span: span.bitwiseAND(_LOW_HALF)))
+    all_ends = F.sort_array(F.transform(spans, lambda span: span.bitwiseAND(_LOW_HALF) + F.shiftright(span, 32)))
     return let(all_starts, lambda starts: let(all_ends, partial(merged, starts)))
 
 
@@ -127,12 +128,11 @@ def _window_rows(docs: pa.RecordBatch, window: int, n_shards: int) -> Iterator[p
     def rows(at: np.ndarray, spread: np.ndarray, n_words: np.ndarray, hash_column: pa.Array) -> pa.RecordBatch:
         return pa.record_batch(
             {
-                "shard": ((spread >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int32),
-                "size": n_words.astype(np.int32),
-                "doc_id": doc_ids[at],
-                "variant": variants[at],
                 "hash": hash_column,
-                "start": start[at].astype(np.int32),
+                "place": variants[at].astype(np.int64) << 32 | start[at],
+                "doc_id": doc_ids[at],
+                "size": n_words,
+                "shard": ((spread >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int32),
             }
         )
 
