@@ -10,8 +10,6 @@ from tallyhouse.functions.text import ColumnOrName, as_column, matches
 # RFC 4180: a quoted field is one or more quoted stretches in a row, and quotes stand nowhere else. The patterns never
 # backtrack, which keeps matching linear, and off the stack, on very long fields.
 _QUOTED = r'(?:"(?>[^"]*)")++'
-_CSV_LINE = rf'(?>[^"]*)(?:(?<![^,]){_QUOTED}(?![^,])(?>[^"]*))*+'
-_CSV_FIELD = rf"({_QUOTED}|[^,]*),"
 
 
 def split_fields(line: ColumnOrName, separator: str) -> Column:
@@ -27,14 +25,17 @@ def filled_fields(line: ColumnOrName, separator: str) -> Column:
     return F.when(filled == "", F.array().cast("array<string>")).otherwise(split_fields(filled, separator))
 
 
-def csv_fields(line: ColumnOrName) -> Column:
+def csv_fields(line: ColumnOrName, delimiter: str = ",") -> Column:
     """The values of an RFC 4180 line, which lose only their quoting, or null if that quoting is invalid.
 
     Spark's CSV reader guesses at broken quoting instead of reporting it, so it can't be used to screen lines.
     """
-    line = as_column(line)
-    values = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1), _unquoted)
-    return F.when(~line.contains('"'), split_fields(line, ",")).when(matches(line, _CSV_LINE), values)
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError(f"the delimiter must be one character other than a quote, not {delimiter!r}")
+    line, end = as_column(line), re.escape(delimiter)
+    is_valid = matches(line, rf'(?>[^"]*)(?:(?<![^{end}]){_QUOTED}(?![^{end}])(?>[^"]*))*+')
+    fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({_QUOTED}|[^{end}]*){end}"), 1)
+    return F.when(~line.contains('"'), split_fields(line, delimiter)).when(is_valid, F.transform(fields, _unquoted))
 
 
 def _unquoted(field: Column) -> Column:

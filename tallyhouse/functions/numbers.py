@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import ColumnOrName, as_column, matches
 
 WHOLE_DIGITS = 12
+ANY_NOTATION = "[+-]?(?=[.]?[0-9])([0-9]*+)[.]?([0-9]*+)(?:[eE]([+-]?[0-9]++))?"
 
 
 def identifier(text: ColumnOrName) -> Column:
@@ -36,6 +37,21 @@ def comma_decimal(text: ColumnOrName, scale: int = 2) -> Column:
     return F.when(matches(text, pattern), value)
 
 
+def any_double(text: ColumnOrName) -> Column:
+    """The nearest double of a finite number in any notation, such as `+5.`, `.125` or `1.0E7`."""
+    value = as_column(text).try_cast("double")
+    return F.when(matches(text, ANY_NOTATION) & (F.abs(value) < float("inf")), value)
+
+
+def any_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
+    """A number in any notation, if decimal(precision, scale) holds it without rounding."""
+    whole, fraction, exponent = (F.regexp_extract(text, ANY_NOTATION, group) for group in (1, 2, 3))
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    is_exact = (significant == "") | (F.length(significant) - F.length(whole) - shift <= scale)
+    return F.when(matches(text, ANY_NOTATION) & is_exact, as_column(text).try_cast(f"decimal({precision},{scale})"))
+
+
 def whole_part(amount: ColumnOrName, scale: int = 2) -> Column:
     """The amount cut toward zero, which is what is left of it when its fraction field is ignored."""
     return as_column(amount).cast("bigint").cast(f"decimal(18,{scale})")

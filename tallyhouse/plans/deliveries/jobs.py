@@ -9,6 +9,7 @@ from tallyhouse.operators.aggregates import reaggregate_totals
 from tallyhouse.operators.filters import filter_field_count
 from tallyhouse.operators.ordering import ranked
 from tallyhouse.plans.deliveries import intake
+from tallyhouse.plans.deliveries.results import publish_ranking
 from tallyhouse.sources.key_value import parse_key_values, sink_kv_text
 from tallyhouse.sources.runs import start_run
 from tallyhouse.sources.tables import LEDGER_FILES, WAREHOUSE_FILES, read_all_deliveries, read_delivery
@@ -46,6 +47,11 @@ def reaggregate_ledger(spark: SparkSession, source: str, output: str | None = No
     return ranking
 
 
+def rank_results(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Rank the `label TAB number` lines that earlier jobs left, in whatever notation, and write the ranking."""
+    return publish_ranking(read_delivery(spark, source, LEDGER_FILES), output, "rank_results")
+
+
 def two_field_ledger_lines(spark: SparkSession, source: str) -> DataFrame:
     """List the ledger lines that have the shape of a label and a value."""
     return filter_field_count(read_delivery(spark, source, LEDGER_FILES), "\t", minimum=2, maximum=2)

@@ -30,3 +30,8 @@ REAGGREGATE_LEDGER = f"""
 SELECT *, rank() OVER (ORDER BY total DESC) AS place
 FROM (SELECT f[1] AS label, sum({point_decimal("f[2]", 2)})::DECIMAL(28,2) AS total FROM {_LEDGER} GROUP BY ALL)
 WHERE total <> 0"""
+
+RANK_RESULTS = """
+SELECT f[1] AS label, try_cast(trim(f[2], ' ') AS DOUBLE) AS total, rank() OVER (ORDER BY total DESC) AS place
+FROM (SELECT string_split(line, chr(9)) AS f FROM file_lines WHERE folder = 'ledger')
+WHERE regexp_full_match(f[2], ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *') AND isfinite(total)"""

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.delimited import pick_pipe_fields
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS
 
+CUSTOMER_FILES = "customers"
+
 _ORDER_FIELDS = {"price": "o_totalprice decimal(18,2) not null", "comment": "o_comment string not null"}
 
 
 def is_customer_line() -> Column:
     """Files whose name contains `customers` hold customers; all others hold orders."""
-    return F.col("file_name").contains("customers")
+    return F.col("file_name").contains(CUSTOMER_FILES)
 
 
 def screen_customers(lines: DataFrame) -> DataFrame:

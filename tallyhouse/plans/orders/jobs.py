@@ -7,30 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.text import joined
 from tallyhouse.operators.skew import join_many_to_many
 from tallyhouse.plans.orders import reports
-from tallyhouse.plans.orders.files import is_customer_line, screen_customers, screen_orders
+from tallyhouse.plans.orders.files import CUSTOMER_FILES, screen_customers, screen_orders
 from tallyhouse.session import concurrently, durable
 from tallyhouse.sources.delimited import parse_pipe_lines
 from tallyhouse.sources.loading import load_new_files
-from tallyhouse.sources.runs import REJECTED, Run, start_run
+from tallyhouse.sources.runs import REJECTED, start_run
 from tallyhouse.sources.schemas import CUSTOMERS
-from tallyhouse.sources.screening import accepted
+from tallyhouse.sources.screening import ORIGIN, accepted, rejected
 from tallyhouse.sources.tables import ORDER_FILES, read_delivery
 
 
 def join_customer_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Pair each order's comment with its customer's name, and write the pairs by ascending key."""
     with start_run(spark, output, "join_customer_orders") as run:
-        pairs = reports.join_customer_orders(*_screen_both(run, source, "comment"))
+        sides = _screened_sides(spark, source, "comment")
+        pairs = reports.join_customer_orders(*map(accepted, sides.values()))
         # Sorting on the line's origin as well lets the orders of one busy customer fill several files.
-        pairs = durable(pairs.orderBy("custkey", "file_name", "line_no").select("custkey", "name", "comment"))
-        run.write_lines(pairs, "custkey", joined("  ", "name", "comment"))
-    return pairs
+        write = partial(run.write_lines, pairs.orderBy("custkey", *ORIGIN), "custkey", joined("  ", "name", "comment"))
+        concurrently(spark, [write, *(partial(run.quarantine, rejected(side), name) for name, side in sides.items())])
+    return pairs.select("custkey", "name", "comment")
 
 
 def join_sum_by_customer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Total each customer's order prices and write them by name."""
     with start_run(spark, output, "join_sum_by_customer") as run:
-        totals = durable(reports.join_sum_by_customer(*_screen_both(run, source, "price")))
+        screens = [partial(run.screen, side, name) for name, side in _screened_sides(spark, source, "price").items()]
+        totals = durable(reports.join_sum_by_customer(*concurrently(spark, screens)))
         run.write_lines(totals, "name", "total")
     return totals
 
@@ -55,13 +57,13 @@ def load_customers_tbl(
     spark: SparkSession, source: str, output: str | None = None, *, header: bool = False
 ) -> DataFrame:
     """Load new customer files into a typed table and quarantine the lines that don't fit the schema."""
-    lines = read_delivery(spark, source, ORDER_FILES).where(is_customer_line())
+    lines = read_delivery(spark, source, ORDER_FILES, named=[CUSTOMER_FILES])
     parse = partial(parse_pipe_lines, layout=CUSTOMERS, header=header)
     return load_new_files(lines, parse, output, "load_customers_tbl", header)
 
 
-def _screen_both(run: Run, source: str, order_field: str) -> list[DataFrame]:
-    lines = read_delivery(run.spark, source, ORDER_FILES)
+def _screened_sides(spark: SparkSession, source: str, order_field: str) -> dict[str, DataFrame]:
+    """The screened customer and order lines, by the folder of their quarantine."""
+    lines = read_delivery(spark, source, ORDER_FILES)
     sides = {"customers": screen_customers(lines), "orders": screen_orders(lines, order_field)}
-    screens = [partial(run.screen, screened, f"{REJECTED}/source={name}") for name, screened in sides.items()]
-    return concurrently(run.spark, screens)
+    return {f"{REJECTED}/source={name}": screened for name, screened in sides.items()}

@@ -11,8 +11,8 @@ from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.retail.reports import SCALE
 from tallyhouse.sources.delimited import parse_csv_lines
 from tallyhouse.sources.schemas import SUPERSTORE
-from tallyhouse.sources.screening import reject_also
-from tallyhouse.sources.tables import STORE_DATE_FORMAT
+from tallyhouse.sources.screening import HEADER, reject_also
+from tallyhouse.sources.tables import STORE_DATE_FORMAT, screen_sales
 
 
 def field_names() -> list[str]:
@@ -27,6 +27,12 @@ def screen_fields(lines: DataFrame, *texts: str, measure: str | None = None) ->
     return parse_csv_lines(lines, SUPERSTORE, ", ".join(columns))
 
 
+def screen_unnumbered(lines: DataFrame, *columns: str) -> DataFrame:
+    """Screen a stream's lines, which have no numbers. A header is known by having no empty field and no digit."""
+    screened = screen_sales(lines.withColumn("line_no", F.lit(None)), *columns)
+    return reject_also(screened, HEADER, ~F.col("line").rlike("[0-9]|^,|,,|,$"))
+
+
 def screen_corrections(lines: DataFrame) -> DataFrame:
     """Screen lines for a merge, which needs an order id and a row id. The line itself is kept as `record`."""
     screened = parse_csv_lines(lines, SUPERSTORE, "row_id bigint not null, order_id string")

@@ -20,6 +20,8 @@ from tallyhouse.sources.screening import accepted, is_first_line
 from tallyhouse.sources.sorted_files import with_file_position
 from tallyhouse.sources.tables import STORE_DATE_FORMAT, STORE_FILES, read_delivery, read_sales
 
+_CUSTOMER_PROFIT = ("customer_id", "customer_name", "profit")
+
 
 def order_lines_and_quantity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the lines and total the quantity of each order in the retail files."""
@@ -67,9 +69,10 @@ def sort_store_lines(
     screened = files.screen_fields(_lines(spark, source), key).withColumnRenamed(key, "sort_key")
     order = [F.asc("sort_key") if ascending else F.desc("sort_key"), "file_name", "line_no"]
     with start_run(spark, output, "sort_store_lines") as run:
-        lines = with_position(run.screen(screened.withColumn("record", F.col("line"))).orderBy(*order))
-        run.write_lines(lines, "sort_key", "record")
-    return lines.select("pos", "sort_key", "file_name", "line_no")
+        # Whole lines go from the sort straight to the files. Only their keys and origins are stored, to be numbered.
+        write = partial(run.write_lines, screened.where(F.isnull("reason")).orderBy(*order), "sort_key", "line")
+        _, positions = concurrently(spark, [write, lambda: with_position(run.screen(screened).orderBy(*order))])
+    return positions.select("pos", "sort_key", "file_name", "line_no")
 
 
 def sort_store_lines_ascending(
@@ -123,17 +126,18 @@ def lines_with_valid_quantity(spark: SparkSession, source: str) -> DataFrame:
 
 def order_distinct_products(spark: SparkSession, source: str) -> DataFrame:
     """Give the number of distinct products and the total units of each stored order."""
-    return reports.order_distinct_products(read_sales(spark, source))
+    return reports.order_distinct_products(read_sales(spark, source, "order_id", "product_id", "quantity"))
 
 
 def profit_by_order(spark: SparkSession, source: str) -> DataFrame:
     """Total the profit of each stored order, leaving out those that break even."""
-    return reports.profit_by_order(read_sales(spark, source))
+    return reports.profit_by_order(read_sales(spark, source, "order_id", "profit"))
 
 
 def state_date_labels(spark: SparkSession, source: str) -> DataFrame:
     """Give each stored order line the `state-date` label under which reports show it."""
-    return composite_label(read_sales(spark, source), ["state", "order_date"], "-").select("row_id", "label", "sales")
+    sales = read_sales(spark, source, "row_id", "state", "order_date", "sales")
+    return composite_label(sales, ["state", "order_date"], "-").select("row_id", "label", "sales")
 
 
 def sort_by_ship_date(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -151,34 +155,35 @@ def sort_by_ship_date(spark: SparkSession, source: str, output: str | None = Non
 
 def sort_customers_by_profit(spark: SparkSession, source: str, *, ascending: bool = False) -> DataFrame:
     """Order all customers by the profit they generated."""
-    return with_position(reports.sort_customers_by_profit(read_sales(spark, source), ascending))
+    return with_position(reports.sort_customers_by_profit(read_sales(spark, source, *_CUSTOMER_PROFIT), ascending))
 
 
 def sort_products_by_sales(spark: SparkSession, source: str) -> DataFrame:
     """Order all products by their sales, largest first."""
-    totals = reports.sales_by_product(read_sales(spark, source))
+    totals = reports.sales_by_product(read_sales(spark, source, "product_id", "sales"))
     return with_position(sort_by_measure_desc(totals, "sales", "product_id"))
 
 
 def topk_rows_by_profit(spark: SparkSession, source: str, *, k: int = 10) -> DataFrame:
     """Find the k most profitable order lines."""
-    sales = read_sales(spark, source).select("row_id", "order_id", "customer_id", "product_id", "sales", "profit")
+    sales = read_sales(spark, source, "row_id", "order_id", "customer_id", "product_id", "sales", "profit")
     return reports.topk_rows_by_profit(sales, k)
 
 
 def topk_customers_by_profit(spark: SparkSession, source: str, *, k: int = 10) -> DataFrame:
     """Find the k most profitable customers."""
-    return reports.topk_customers_by_profit(read_sales(spark, source), k)
+    return reports.topk_customers_by_profit(read_sales(spark, source, *_CUSTOMER_PROFIT), k)
 
 
 def store_sales_cube(spark: SparkSession, source: str) -> DataFrame:
     """Give sales, profit and orders for every combination of state, category and month, with subtotals."""
-    return reports.store_sales_cube(read_sales(spark, source))
+    sales = read_sales(spark, source, "state", "category", "order_date", "order_id", "sales", "profit")
+    return reports.store_sales_cube(sales)
 
 
 def products_bought_together(spark: SparkSession, source: str, *, min_orders: int = 2) -> DataFrame:
     """Find the pairs of products that appear in the same orders, and how much more often than by chance."""
-    return reports.products_bought_together(read_sales(spark, source), min_orders)
+    return reports.products_bought_together(read_sales(spark, source, "order_id", "product_id"), min_orders)
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Jobs over `taxi_trips` and `taxi_zones`."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.taxi import clusters, demand, fares, validation
 from tallyhouse.plans.taxi.disputes import DisputeModel, fit_dispute_model, is_disputed
 from tallyhouse.plans.taxi.tariff import Tariff, evaluate_tariff, fit_tariff, usable_trips
-from tallyhouse.sources.runs import latest_run, start_run
-from tallyhouse.sources.tables import read_table
+from tallyhouse.session import concurrently
+from tallyhouse.sources.delimited import parse_headed_lines
+from tallyhouse.sources.loading import load_new_files
+from tallyhouse.sources.runs import latest_run, output_folder, start_run
+from tallyhouse.sources.schemas import TAXI_TRIPS
+from tallyhouse.sources.screening import ORIGIN
+from tallyhouse.sources.tables import LOADS, raw_folder, raw_lines, read_table
 
 FIRST_TEST_DAY = date(2018, 3, 1)
 FARE_MODEL, DISPUTE_MODEL, MODEL_FILE = "taxi_fare_model", "taxi_dispute_model", "model.json"
@@ -18,6 +25,18 @@ FARE_MODEL, DISPUTE_MODEL, MODEL_FILE = "taxi_fare_model", "taxi_dispute_model",
 _SCORED_COLUMNS = ("pickup_ts", "dropoff_ts", "pickup_zone", "trip_distance", "fare_amount")
 
 
+def load_trip_files(
+    spark: SparkSession, source: str, output: str | None = None, *, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load new trip files in their publisher's layout into a typed table, and quarantine the lines that don't fit.
+
+    `columns` maps header names to the nine columns. The other taxi jobs take `output` as their source.
+    """
+    lines = raw_lines(spark, raw_folder(spark, source))
+    parse = partial(parse_headed_lines, schema=TAXI_TRIPS, columns=columns, whole_files=lines)
+    return load_new_files(lines, parse, output, LOADS["taxi_trips"]).drop(*ORIGIN)
+
+
 def taxi_peak_hours(spark: SparkSession, source: str) -> DataFrame:
     """Rank the hours of the day by pick-ups."""
     return demand.taxi_peak_hours(_trips(spark, source))
@@ -111,8 +130,14 @@ def taxi_dispute_model(
     return test.select(*_SCORED_COLUMNS, is_disputed().alias("disputed"), model.risk().alias("risk"))
 
 
-def taxi_score_trips(spark: SparkSession, source: str, *, models: str) -> DataFrame:
-    """Give usable trips their expected fare and dispute risk, from the latest models saved under `models`."""
+def taxi_score_trips(spark: SparkSession, source: str, *, models: str | None = None) -> DataFrame:
+    """Give usable trips their expected fare and dispute risk, from the latest models saved under `models`.
+
+    Without `models`, both are first learned from the source's own earlier trips.
+    """
+    if models is None:
+        models = str(output_folder(spark, None))
+        concurrently(spark, [partial(learn, spark, source, models) for learn in (taxi_fare_model, taxi_dispute_model)])
     tariff = latest_run(spark, models, FARE_MODEL).read_json(MODEL_FILE)
     model = DisputeModel.from_dict(latest_run(spark, models, DISPUTE_MODEL).read_json(MODEL_FILE))
     expected = Tariff(**tariff).fare() if tariff else F.lit(None).cast("double")

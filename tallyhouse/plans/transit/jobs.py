@@ -1,15 +1,38 @@
 """Jobs over the timetable `passages`."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.transit import routing, traffic, waiting
-from tallyhouse.sources.tables import read_table
+from tallyhouse.plans.transit.files import parse_timetable_lines
+from tallyhouse.sources.loading import load_new_files
+from tallyhouse.sources.screening import ORIGIN
+from tallyhouse.sources.tables import LOADS, raw_folder, raw_lines, read_table, table_schema
 
 HUB = "OCCITANIE"
 
 
+def load_timetable_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    delimiter: str = ";",
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load new daily timetable files into a table of dated departures, and quarantine the lines that don't fit.
+
+    `columns` maps header names to those of `passages`. The other transit jobs take `output` as their source.
+    """
+    lines = raw_lines(spark, raw_folder(spark, source))
+    parse = partial(parse_timetable_lines, columns=columns, delimiter=delimiter, whole_files=lines)
+    loaded = load_new_files(lines, parse, output, LOADS["passages"]).drop(*ORIGIN)
+    return loaded.toDF("service_day", *table_schema("passages").names)
+
+
 def transit_stop_hourly(spark: SparkSession, source: str, *, stop: str = HUB) -> DataFrame:
     """Count the trams and buses of each line and hour at one stop."""
     return traffic.transit_stop_hourly(_passages(spark, source), stop)

@@ -1,7 +1,6 @@
 """Audits that account for the rows and the money which reports leave out."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,10 +14,9 @@ from tallyhouse.operators.projections import computed_once
 from tallyhouse.operators.repeats import distinct_with_copies, with_verdicts
 from tallyhouse.plans.warehouse.marts import MARTS, Mart, key_subtotals, mart_keys
 from tallyhouse.plans.warehouse.model import MAIN_AMOUNT, amount
+from tallyhouse.sources.exports import NET_TOLERANCE
 from tallyhouse.sources.screening import ORIGIN, is_first_line
 
-# Gross plus tax minus rebate may miss the net by this much.
-NET_TOLERANCE = Decimal("0.01")
 BILLING_FAULTS = ("repeat", "unreadable", "unbalanced")
 
 

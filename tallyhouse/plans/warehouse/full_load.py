@@ -1,6 +1,6 @@
 """Loading all sixteen exports into typed tables in one resumable run, and checking the keys between them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tallyhouse.operators.aggregates import count_by
 from tallyhouse.session import durable, temporary_checkpoints
 from tallyhouse.sources.exports import parse_export
 from tallyhouse.sources.loading import LOADED, QUARANTINE_SCHEMA, QUARANTINED, write_load
-from tallyhouse.sources.runs import TABLE, Run, resume_run
+from tallyhouse.sources.runs import Run, resume_run
 from tallyhouse.sources.schemas import WAREHOUSE
 
 # Each id and the table that defines it. Wherever else the id appears, it must be found in that table.
@@ -39,27 +39,27 @@ def load_warehouse(
     exports: Mapping[str, DataFrame],
     tables: Mapping[str, DataFrame],
     output: str | None,
-    delivery: str,
+    inputs: Sequence[str],
 ) -> DataFrame:
     """Load the raw lines in `exports` and copy the already tabular `tables`, each into a subfolder of one run.
 
-    If a run for the same `delivery` was stopped, its finished tables are kept and the others completed. The result,
-    which is also stored under `findings`, has one row per table, column and check that had anything to look at:
+    If a run was stopped and the files under `inputs` are unchanged, its finished tables are kept and the others
+    completed. The result, also stored under `findings`, has one row per table, column and check that applies:
 
+    - `not_delivered`: the export is absent, so ids that refer to it weren't checked;
     - `fits_schema`: data lines, and how many of them were quarantined;
     - `amounts_settled`: loaded rows, and how many are short lines whose amounts couldn't all be told apart;
     - `unique_key`: rows, and how many have a null id or repeat an earlier row's;
     - `known_key`: non-null ids of another table, and how many that table lacks, if it was loaded.
     """
     if not exports and not tables:
-        raise FileNotFoundError(f"{delivery} holds no warehouse export")
+        raise FileNotFoundError("the source holds no warehouse export")
     writers = {name: partial(_copy_table, name, rows) for name, rows in tables.items()}
     writers |= {name: partial(_load_export, name, lines) for name, lines in exports.items()}
-    arguments = {"delivery": delivery, "tables": sorted(writers)}
-    with temporary_checkpoints(), resume_run(spark, output, "load_whole_warehouse", arguments) as run:
+    with temporary_checkpoints(), resume_run(spark, output, "load_whole_warehouse", {}, inputs) as run:
         loaded = run.steps(writers)
         run.steps({"findings": lambda step: step.write_table(_findings(loaded).hint("rebalance"))})
-    return run.read_table(f"findings/{TABLE}", FINDINGS)
+    return run.step("findings").read_table(schema=FINDINGS)
 
 
 def key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,7 +106,9 @@ def _findings(steps: Mapping[str, Run]) -> DataFrame:
         .groupBy("table_name", "check")
         .agg(F.count("*").alias("n_checked"), F.count_if("failed").alias("n_failed"))
     )
-    return key_checks(tables).unionByName(line_checks, allowMissingColumns=True)
+    absent = F.explode(F.lit([name for name in WAREHOUSE if name not in tables]).cast("array<string>"))
+    absences = line_checks.sparkSession.range(1).select(absent, F.lit("not_delivered"), F.lit(1), F.lit(1))
+    return key_checks(tables).unionByName(line_checks.union(absences), allowMissingColumns=True)
 
 
 def _trial(rows: DataFrame, name: str, check: str, failed: Column) -> DataFrame:

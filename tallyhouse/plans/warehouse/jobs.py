@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import filter_active_rows
 from tallyhouse.operators.joins import join_lookup_unique
-from tallyhouse.plans.warehouse import audits, costs, marts, operations, revenue, upkeep
+from tallyhouse.plans.warehouse import audits, costs, marts, operations, revenue, upkeep, users
 from tallyhouse.plans.warehouse.full_load import load_warehouse
 from tallyhouse.plans.warehouse.marts import MARTS, Grain, Mart
 from tallyhouse.plans.warehouse.model import ASSETS, BILLING, CALENDAR, COUNTRY, MAIN_AMOUNT, SERVICE, ZONE, amount
 from tallyhouse.session import concurrently, temporary_checkpoints
-from tallyhouse.sources.exports import export_of_line, parse_export
+from tallyhouse.sources.exports import parse_export
 from tallyhouse.sources.key_value import scan_kv_tsv, sink_kv_text
 from tallyhouse.sources.loading import load_new_files
-from tallyhouse.sources.runs import TABLE, Run, output_folder, resume_run, start_run
+from tallyhouse.sources.runs import Run, output_folder, resume_run, start_run
 from tallyhouse.sources.schemas import WAREHOUSE
-from tallyhouse.sources.screening import accepted
 from tallyhouse.sources.tables import (
+    EXPORT_LINES,
+    FILE_LINES,
     WAREHOUSE_FILES,
+    Exports,
     parquet_table,
     read_delivery,
     read_export,
-    read_export_lines,
     with_origin,
 )
 
@@ -75,24 +76,26 @@ def distinct_users_by_service(spark: SparkSession, source: str, output: str | No
 def run_all_marts(spark: SparkSession, source: str, output: str | None = None, *, truncate: bool = False) -> DataFrame:
     """Publish the five rankings under one run folder, reading each fact once for all its reports.
 
-    If the last run over this source was stopped, its subtotals and finished reports are kept and the rest completed.
+    If the last run was stopped and no input file has changed, its finished parts are kept and the rest completed.
     """
+    exports = Exports(spark, source)
 
     def sum_fact(fact: str, step: Run) -> None:
-        facts = with_origin(read_export(spark, source, fact, step))
+        facts = with_origin(exports.rows(fact, step))
         subtotals, unreadable = marts.subtotals_and_unreadable_rows(facts, fact, marts.mart_keys(fact), truncate)
         concurrently(spark, [partial(step.write_table, subtotals), partial(step.quarantine, unreadable)])
 
     def publish(mart: Mart, step: Run) -> None:
-        subtotals = run.read_table(f"{mart.fact}/{TABLE}", marts.SUBTOTALS)
-        _write_ranking(step, mart, mart.rank(subtotals, read_export(spark, source, mart.dimension.table, step)))
+        subtotals = run.step(mart.fact).read_table(schema=marts.SUBTOTALS)
+        _write_ranking(step, mart, mart.rank(subtotals, exports.rows(mart.dimension.table, step)))
 
     def published(mart: Mart) -> DataFrame:
-        ranking = run.read_table(f"{mart.name}/{TABLE}", mart.schema).toDF("label", "total", "place")
+        ranking = run.step(mart.name).read_table(schema=mart.schema).toDF("label", "total", "place")
         return ranking.select(F.lit(mart.name).alias("report"), "label", F.col("total").cast("decimal(28,2)"), "place")
 
-    arguments = {"source": source, "truncate": truncate}
-    with temporary_checkpoints(), resume_run(spark, output, "run_all_marts", arguments) as run:
+    names = {name for mart in MARTS for name in (mart.fact, mart.dimension.table)}
+    inputs = [path for name in names for path in exports.paths(name)]
+    with temporary_checkpoints(), resume_run(spark, output, "run_all_marts", {"truncate": truncate}, inputs) as run:
         run.steps({fact: partial(sum_fact, fact) for fact in MAIN_AMOUNT})
         run.steps({mart.name: partial(publish, mart) for mart in MARTS})
     return reduce(DataFrame.union, map(published, MARTS))
@@ -107,8 +110,9 @@ def refresh_daily_revenue(
 ) -> DataFrame:
     """Bring the table of revenue per day and service stored in `output` up to date, one billing delivery at a time."""
     table = upkeep.daily_revenue_table(spark, output_folder(spark, output))
-    for name, delivery in upkeep.pending_deliveries(read_export(spark, source, BILLING), table, cutoffs):
-        upkeep.apply_billing(table, name, delivery)
+    with temporary_checkpoints():
+        for delivery in upkeep.pending_deliveries(source, BILLING, table, cutoffs):
+            upkeep.apply_billing(table, delivery)
     return table.read()
 
 
@@ -117,8 +121,9 @@ def merge_user_versions(
 ) -> DataFrame:
     """Merge deliveries of user versions into the history in `output`: no overlaps, one active version at most."""
     table = upkeep.user_history_table(spark, output_folder(spark, output))
-    for name, delivery in upkeep.pending_deliveries(read_export(spark, source, USERS), table, cutoffs):
-        upkeep.apply_user_versions(table, name, delivery)
+    with temporary_checkpoints():
+        for delivery in upkeep.pending_deliveries(source, USERS, table, cutoffs):
+            upkeep.apply_user_versions(table, delivery)
     return table.read().drop("date_export", "delivered_flag")
 
 
@@ -126,7 +131,7 @@ def publish_user_revenue(
     spark: SparkSession, source: str, output: str | None = None, *, run_id: int | None = None
 ) -> DataFrame:
     """Write each user's gross revenue as `key TAB value` lines, and return what was written."""
-    written = scan_kv_tsv(spark, _write_user_revenue(read_export(spark, source, BILLING), output, run_id))
+    written = _read_totals(spark, _write_user_revenue(read_export(spark, source, BILLING), output, run_id))
     return written.select(F.col("key").cast("bigint").alias("id_utilisateur"), F.col("value").alias("total"))
 
 
@@ -147,7 +152,7 @@ def compare_report_runs(
     billing, output = read_export(spark, source, BILLING), str(output_folder(spark, output))
     earlier = earlier or _write_user_revenue(billing.where(F.col("date_export") < cutoff), output)
     latest = _write_user_revenue(billing, output, run_id)
-    changes = audits.compare_totals(scan_kv_tsv(spark, earlier), scan_kv_tsv(spark, latest))
+    changes = audits.compare_totals(_read_totals(spark, earlier), _read_totals(spark, latest))
     return changes.select(F.col("key").cast("bigint").alias("id_utilisateur"), "old_total", "new_total", "status")
 
 
@@ -166,18 +171,19 @@ def load_asset_export(spark: SparkSession, source: str, output: str | None = Non
 def load_whole_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load every kind of export that the source holds into typed tables, with quarantine, key checks and restart.
 
-    A kind without raw files is taken from its Parquet table, if there is one.
+    A kind without raw files is taken from its Parquet table, or else reported as not delivered.
     """
-    exports = read_export_lines(spark, source)
-    tables = {name: parquet_table(spark, source, name) for name in WAREHOUSE if name not in exports}
+    exports = Exports(spark, source)
+    lines = exports.delivered_lines()
+    tables = {name: parquet_table(spark, source, name) for name in WAREHOUSE if name not in lines}
     tables = {name: table for name, table in tables.items() if table is not None}
-    return load_warehouse(spark, exports, tables, output, delivery=str(source))
+    return load_warehouse(spark, lines, tables, output, exports.all_paths())
 
 
 def join_star(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write billing as one wide table, joined to its user, service, location and calendar dimensions."""
     with temporary_checkpoints(), start_run(spark, output, "join_star") as run:
-        tables = [read_export(spark, source, name, run) for name in (BILLING, USERS, SERVICES, LOCATIONS, CALENDAR)]
+        tables = _read(spark, source, BILLING, USERS, SERVICES, LOCATIONS, CALENDAR, run=run)
         return run.write_table(revenue.wide_billing(*tables))
 
 
@@ -246,18 +252,36 @@ def zone_cost_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def resource_usage_and_incidents(spark: SparkSession, source: str) -> DataFrame:
     """Summarize each resource's load and incidents from the raw monitoring and incident exports."""
-    return operations.resource_usage_and_incidents(read_delivery(spark, source, WAREHOUSE_FILES))
+    return operations.resource_usage_and_incidents(_lines_named(spark, source, "monitoring", "incident"))
 
 
 def incident_cost_by_zone(spark: SparkSession, source: str) -> DataFrame:
     """Rank availability zones by what the incidents in the raw incident exports cost."""
-    return operations.incident_cost_by_zone(_raw_rows(spark, source, "incident"), read_export(spark, source, LOCATIONS))
+    exports = Exports(spark, source)
+    return operations.incident_cost_by_zone(exports.delivered_rows("incident"), exports.rows(LOCATIONS))
 
 
 def idle_resource_costs(spark: SparkSession, source: str, *, idle_below: int = 20) -> DataFrame:
     """Estimate how much of each resource's cost was spent while the raw monitoring exports show it idle."""
-    samples, assets = _raw_rows(spark, source, "monitoring"), read_export(spark, source, ASSETS)
-    return operations.idle_resource_costs(samples, assets, idle_below)
+    exports = Exports(spark, source)
+    return operations.idle_resource_costs(exports.delivered_rows("monitoring"), exports.rows(ASSETS), idle_below)
+
+
+def support_agent_workload(spark: SparkSession, source: str) -> DataFrame:
+    """Share each incident and its cost among the agents who worked on it, so that none counts twice."""
+    interventions = _lines_named(spark, source, "intervention", table=EXPORT_LINES)
+    return operations.support_agent_workload(_lines_named(spark, source, "incident"), interventions)
+
+
+def user_cost_chargeback(spark: SparkSession, source: str) -> DataFrame:
+    """Charge each service's monthly asset costs back to its users by what they consumed."""
+    return users.user_cost_chargeback(*_read(spark, source, ASSETS, BILLING, CALENDAR))
+
+
+def user_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Follow each month's newly signed-up users: how many are billed in each month, and for how much."""
+    signed_up = users.sign_ups(_lines_named(spark, source, "utilisateurs_statique", table=EXPORT_LINES))
+    return users.user_cohort_retention(signed_up, *_read(spark, source, BILLING, CALENDAR))
 
 
 def mart_coverage_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -268,8 +292,8 @@ def mart_coverage_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def billing_row_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Quarantine repeated, unreadable and unbalanced billing rows, and count the verdicts of each day's delivery."""
-    billing = read_export(spark, source, BILLING)
     with start_run(spark, output, "billing_row_audit") as run:
+        billing = read_export(spark, source, BILLING, run)
         return audits.billing_row_audit(billing, run.quarantine(audits.faulty_billing_rows(billing)))
 
 
@@ -278,16 +302,17 @@ def lost_cents_audit(spark: SparkSession, source: str) -> DataFrame:
     return audits.lost_cents_audit(_lines_named(spark, source, BILLING))
 
 
-def _read(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    return [read_export(spark, source, name) for name in names]
+def _read(spark: SparkSession, source: str, *names: str, run: Run | None = None) -> list[DataFrame]:
+    exports = Exports(spark, source)
+    return [exports.rows(name, run) for name in names]
 
 
-def _lines_named(spark: SparkSession, source: str, fragment: str) -> DataFrame:
-    return read_delivery(spark, source, WAREHOUSE_FILES).where(F.col("file_name").contains(fragment))
+def _lines_named(spark: SparkSession, source: str, *fragments: str, table: str = FILE_LINES) -> DataFrame:
+    return read_delivery(spark, source, WAREHOUSE_FILES, fragments, table)
 
 
-def _raw_rows(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return accepted(parse_export(read_delivery(spark, source, WAREHOUSE_FILES).where(export_of_line() == name), name))
+def _read_totals(spark: SparkSession, path: str) -> DataFrame:
+    return scan_kv_tsv(spark, path).withColumn("value", F.col("value").cast("decimal(28,2)"))
 
 
 def _write_user_revenue(billing: DataFrame, output: str | None, run_id: int | None = None) -> str:
@@ -305,11 +330,11 @@ def _publish_mart(
     spark: SparkSession, source: str, output: str | None, mart: Mart, grain: Grain = "label", truncate: bool = False
 ) -> DataFrame:
     def publish(subtotals: DataFrame) -> DataFrame:
-        dimension = read_export(spark, source, mart.dimension.table, run)
-        return _write_ranking(run, mart, mart.rank(subtotals, dimension, grain))
+        return _write_ranking(run, mart, mart.rank(subtotals, exports.rows(mart.dimension.table, run), grain))
 
+    exports = Exports(spark, source)
     with temporary_checkpoints(), start_run(spark, output, mart.name) as run:
-        facts, keys = read_export(spark, source, mart.fact, run), [mart.dimension.key]
+        facts, keys = exports.rows(mart.fact, run), [mart.dimension.key]
         if mart.counts_rows:
             return publish(marts.key_subtotals(facts, mart.fact, keys))
         subtotals, unreadable = marts.subtotals_and_unreadable_rows(with_origin(facts), mart.fact, keys, truncate)

@@ -88,7 +88,8 @@ def subtotals_and_unreadable_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """`key_subtotals` and `unreadable_rows`, still from one pass: each unreadable row is a group of its own in it."""
     name = MAIN_AMOUNT[fact]
-    evidence = F.when(F.col("amount").isNull(), F.struct(*ORIGIN, *keys, name)).alias("unreadable")
+    flags = [flag for flag in facts.columns if flag == "is_ambiguous"]
+    evidence = F.when(F.col("amount").isNull(), F.struct(*ORIGIN, *keys, name, *flags)).alias("unreadable")
     rows = facts.withColumn("amount", amount(facts, name, truncate)).select(*keys, "amount", evidence)
     groups = durable(_sum_per_id(rows, keys, "unreadable"))
     subtotals = groups.groupBy("key", "id").agg(

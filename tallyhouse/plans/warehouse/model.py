@@ -38,13 +38,14 @@ BILLING, ASSETS, CALENDAR = "facturation", "actifs", "calendrier"
 MAIN_AMOUNT = {BILLING: "total_brut", ASSETS: "cout_total"}
 
 
-def amount(facts: DataFrame, name: str, truncate: bool = False) -> Column:
+def amount(facts: DataFrame, name: str, truncate: bool = False, scale: int = 2) -> Column:
     """An amount as a decimal, null if unreadable. It may be exported text or typed already.
 
     With `truncate` it loses its cents, which reproduces the figures of tools that split exports at every comma.
     """
-    value = comma_decimal(name) if facts.schema[name].dataType == StringType() else F.col(name).cast("decimal(18,2)")
-    return whole_part(value) if truncate else value
+    is_text = facts.schema[name].dataType == StringType()
+    value = comma_decimal(name, scale) if is_text else F.col(name).cast(f"decimal(18,{scale})")
+    return whole_part(value, scale) if truncate else value
 
 
 def with_amounts(facts: DataFrame, *names: str) -> DataFrame:
@@ -53,8 +54,10 @@ def with_amounts(facts: DataFrame, *names: str) -> DataFrame:
 
 
 def unreadable_rows(facts: DataFrame, name: str) -> DataFrame:
-    """The fact rows whose amount `name` can't be read, with a `reason`."""
-    return facts.where(amount(facts, name).isNull()).withColumn("reason", F.lit(f"bad_{name}"))
+    """The fact rows whose amount `name` can't be read, or can't be told from the next on a short line, and why."""
+    is_ambiguous = F.col("is_ambiguous") if "is_ambiguous" in facts.columns else F.lit(False)
+    reason = F.when(is_ambiguous, f"ambiguous_{name}").otherwise(f"bad_{name}")
+    return facts.where(amount(facts, name).isNull()).withColumn("reason", reason).drop("is_ambiguous")
 
 
 def calendar_days(calendar: DataFrame) -> DataFrame:

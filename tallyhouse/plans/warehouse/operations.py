@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import split_fields
-from tallyhouse.functions.numbers import count_total, identifier, natural, ratio, total, total_or_zero
+from tallyhouse.functions.numbers import comma_decimal, count_total, identifier, natural, ratio, total, total_or_zero
 from tallyhouse.functions.text import first_contained
-from tallyhouse.operators.aggregates import greatest_per_key
+from tallyhouse.operators.aggregates import count_by, greatest_per_key
 from tallyhouse.operators.ordering import ranked
 from tallyhouse.operators.projections import computed_once
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.warehouse.model import ZONE, with_amounts
+from tallyhouse.session import durable
 from tallyhouse.sources.screening import ORIGIN, is_first_line
 
 
@@ -61,3 +63,33 @@ def idle_resource_costs(samples: DataFrame, assets: DataFrame, idle_below: int =
     )
     costs = with_amounts(assets, "cout_total").groupBy("id_ressource").agg(total("cout_total").alias("cost"))
     return loads.join(costs, "id_ressource").dropna().withColumn("idle_cost", F.col("cost") * F.col("idle_share"))
+
+
+def support_agent_workload(incident_lines: DataFrame, intervention_lines: DataFrame) -> DataFrame:
+    """Per agent: their incidents, the unpriced ones among them, and their shares of the incidents and of the staff cost.
+
+    An incident counts once, as last delivered, and is shared equally among its distinct intervening agents. One without
+    any goes to the null agent, so the shares add up to all incidents. Only a line of full width has a certain cost.
+    """
+    fields = F.col("fields")
+
+    def split(lines: DataFrame, fewest: int, most: int) -> DataFrame:
+        data = computed_once(lines.where(~is_first_line()), fields=split_fields("line", ","))
+        return data.where(F.size(fields).between(fewest, most))
+
+    cost = F.when(F.size(fields) == 15, comma_decimal(F.concat_ws(",", F.get(fields, 8), F.get(fields, 9))))
+    first_id, second_id = identifier(F.get(fields, 0)), identifier(F.get(fields, 1))
+    reports = split(incident_lines, 12, 15).select(first_id.alias("id_incident"), *ORIGIN, cost.alias("cost"))
+    latest = greatest_per_key(reports, ["id_incident"], ORIGIN).where(F.isnotnull("id_incident")).drop(*ORIGIN)
+    work = split(intervention_lines, 3, 3).select(first_id.alias("id_agent"), second_id.alias("id_incident"))
+    work = durable(work.distinct().dropna())
+    incidents = durable(latest.join(count_by(work, "id_incident", name="n_agents"), "id_incident", "left"))
+    unattended = incidents.where(F.isnull("n_agents"))
+    shares = join_lookup(work, incidents, ["id_incident"]).unionByName(unattended, allowMissingColumns=True)
+    share = 1 / F.coalesce("n_agents", F.lit(1))
+    return shares.groupBy("id_agent").agg(
+        F.count("*").alias("n_incidents"),
+        F.count_if(F.isnull("cost")).alias("n_unpriced"),
+        F.sum(share).alias("workload"),
+        F.coalesce(F.sum(share * F.col("cost")), F.lit(0.0)).alias("cost"),
+    )

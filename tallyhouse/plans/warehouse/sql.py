@@ -12,8 +12,8 @@ def _ranking(rows: str, label: str, aggregate: str, name: str) -> str:
     return f"SELECT *, rank() OVER (ORDER BY {name} DESC) AS place FROM ({totals}) WHERE {name} <> 0"
 
 
-def _export_fields(fragment: str) -> str:
-    lines = f"file_lines WHERE folder = 'warehouse' AND contains(file_name, '{fragment}') AND line_no <> 1"
+def _export_fields(fragment: str, table: str = "file_lines") -> str:
+    lines = f"{table} WHERE folder = 'warehouse' AND contains(file_name, '{fragment}') AND line_no <> 1"
     return f"(SELECT file_name, line_no, string_split(line, ',') AS f FROM {lines})"
 
 
@@ -283,3 +283,43 @@ FROM (
                                     - {comma_decimal("remise")} - {comma_decimal("total_net")}) AS gap
     FROM (SELECT *, count(*) AS copies FROM facturation GROUP BY ALL))
 GROUP BY date_export"""
+
+SUPPORT_AGENT_WORKLOAD = f"""
+WITH incidents AS (
+    SELECT {identifier("f[1]")} AS id_incident, CASE WHEN len(f) = 15 THEN {_pair(9)}::DOUBLE END AS amount
+    FROM {_export_fields("incident")} WHERE len(f) BETWEEN 12 AND 15 AND id_incident IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id_incident ORDER BY file_name DESC, line_no DESC) = 1
+), interventions AS (
+    SELECT DISTINCT {identifier("f[1]")} AS id_agent, {identifier("f[2]")} AS id_incident
+    FROM {_export_fields("intervention", "export_lines")} WHERE len(f) = 3 AND id_agent IS NOT NULL)
+SELECT id_agent, count(*) AS n_incidents, count(*) - count(amount) AS n_unpriced, sum(share) AS workload,
+       coalesce(sum(share * amount), 0) AS cost
+FROM (SELECT *, 1 / count(*) OVER (PARTITION BY id_incident) AS share
+      FROM incidents LEFT JOIN interventions USING (id_incident))
+GROUP BY id_agent"""
+
+USER_COST_CHARGEBACK = f"""
+WITH pools AS (
+    SELECT id_service, month, sum(amount)::DOUBLE AS pool FROM {_ASSETS} {_WITH_DAY}
+    WHERE amount IS NOT NULL AND id_service IS NOT NULL GROUP BY ALL
+), consumers AS (
+    SELECT id_service, month, id_utilisateur, sum({comma_decimal("quantite_consommee", 3)}) AS used
+    FROM facturation {_WITH_DAY} WHERE id_utilisateur IS NOT NULL GROUP BY ALL HAVING used > 0)
+SELECT id_utilisateur, month, count(*) AS n_services, sum(pool * coalesce(share, 1)) AS cost
+FROM (SELECT *, used / sum(used) OVER (PARTITION BY id_service, month) AS share
+      FROM pools LEFT JOIN consumers USING (id_service, month))
+GROUP BY ALL"""
+
+_SIGN_UP = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+USER_COHORT_RETENTION = f"""
+WITH members AS (
+    SELECT {identifier("f[1]")} AS id_utilisateur, date_trunc('month', min(try_cast(f[9] AS TIMESTAMP)))::DATE AS cohort
+    FROM {_export_fields("utilisateurs_statique", "export_lines")}
+    WHERE len(f) = 9 AND id_utilisateur IS NOT NULL AND regexp_full_match(f[9], '{_SIGN_UP}') AND f[9] >= '0001'
+    GROUP BY ALL HAVING cohort IS NOT NULL)
+SELECT cohort, month, cohort_size, count(DISTINCT id_utilisateur) AS n_billed, n_billed / cohort_size AS retention,
+       coalesce({_SUM}, 0) AS revenue
+FROM {_BILLING} {_WITH_DAY}
+JOIN (SELECT *, count(*) OVER (PARTITION BY cohort) AS cohort_size FROM members) USING (id_utilisateur)
+GROUP BY cohort, month, cohort_size"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
-from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,12 @@ from tallyhouse.functions.numbers import total_or_zero
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.operators.ordering import with_next
 from tallyhouse.plans.warehouse.model import amount
+from tallyhouse.session import durable
+from tallyhouse.sources.exports import parse_for_reports
+from tallyhouse.sources.receipts import Arrivals
+from tallyhouse.sources.screening import accepted, reject_also, rejected
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import Exports, parquet_table, with_origin
 
 DAILY_REVENUE = "id_date bigint, id_service bigint, n_rows bigint, total_brut decimal(28,2), last_export date"
 # The last two columns are what a version needs to compete with rivals that are delivered later.
@@ -25,31 +30,64 @@ _VERSION_KEY = ["id_utilisateur", "date_debut"]
 _PRECEDENCE = ["date_export", "pays_utilisateur", "secteur_activite", "delivered_flag"]
 
 
-def pending_deliveries(rows: DataFrame, table: StoredTable, cutoffs: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the rows exported after the table's last delivery into deliveries, each ending before a cutoff.
+class Delivery(NamedTuple):
+    """Rows to apply, named by their last export day, and the table's receipts once they are. Raw lines are screened."""
 
-    A delivery is named by its last `date_export`, so the table itself records how far it has got, and a later run
-    takes up exactly the export days that have been added since.
+    name: str
+    rows: DataFrame
+    receipts: DataFrame
+
+    @property
+    def is_raw(self) -> bool:
+        return "reason" in self.rows.columns
+
+
+def pending_deliveries(source: str, export: str, table: StoredTable, cutoffs: Sequence[date]) -> Iterator[Delivery]:
+    """The rows of an export that the table hasn't taken, divided at the `cutoffs` by their `date_export`.
+
+    Dates only divide rows. What is new is decided by the table's receipts, so a delivery may be late or out of order.
     """
-    exported = F.col("date_export")
-    applied = max(map(date.fromisoformat, table.deliveries()), default=None)
-    fresh = rows if applied is None else rows.where(exported > applied)
-    ends = fresh.agg(*[F.max(F.when(exported < cutoff, exported)) for cutoff in cutoffs], F.max(exported)).first()
-    for previous, end in pairwise([applied, *sorted(set(ends) - {None})]):
-        delivery = rows.where(exported <= end)
-        yield end.isoformat(), delivery if previous is None else delivery.where(exported > previous)
+    known, cutoffs = table.receipts(), sorted(cutoffs)
+    if (rows := parquet_table(table.spark, source, export)) is None:
+        arrivals = Arrivals(Exports(table.spark, source).dated_lines(export), ["line"])
+    else:
+        # A file is named from its table down, so that a table which was moved is still known.
+        within = F.regexp_extract("file_name", f".*/({export}[.]parquet.*)", 1)
+        arrivals = Arrivals(with_origin(rows).withColumn("file_name", within), rows.columns)
+    fresh, exported = arrivals.untaken(known), F.coalesce("date_export", F.lit(date.max))
+    period = sum(((exported >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
+    periods = sorted(fresh.groupBy(period.alias("period")).agg(F.max(exported)).collect())
+    files = durable(arrivals.files(F.min(exported).alias("first_day"), F.max(exported).alias("last_day")))
+    for number, last_day in periods:
+        delivered, taken = fresh.where(period == number), files
+        for cutoff in cutoffs[number : number + 1]:
+            until = F.when(F.col("last_day") >= cutoff, cutoff)
+            taken = files.where(F.col("first_day") < cutoff).withColumn("until", until)
+        taken = taken.drop("first_day", "last_day")
+        yield Delivery(
+            last_day.isoformat(),
+            parse_for_reports(delivered, export) if rows is None else delivered,
+            taken if known is None else taken.union(known).distinct(),
+        )
 
 
 def daily_revenue_table(spark: SparkSession, folder: object) -> StoredTable:
     """The stored revenue per day and service."""
-    return StoredTable(spark, folder, StructType.fromDDL(DAILY_REVENUE), _DAY_KEY)
+    return StoredTable(spark, folder, StructType.fromDDL(DAILY_REVENUE), _DAY_KEY, merge=_add_up_days)
 
 
-def apply_billing(table: StoredTable, delivery: str, billing: DataFrame) -> None:
+def apply_billing(table: StoredTable, delivery: Delivery) -> None:
     """Add a billing delivery to the days and services that it touches, however late it comes."""
-    gross = amount(billing, "total_brut")
-    rows = billing.select(*_DAY_KEY, F.lit(1), gross, "date_export").toDF(*table.schema.names)
-    table.upsert(delivery, _add_up_days(rows), combine=_add_up_days)
+    billing = accepted(delivery.rows) if delivery.is_raw else delivery.rows
+    faulty = faulty_charges(delivery.rows) if delivery.is_raw else None
+    rows = billing.select(*_DAY_KEY, F.lit(1), amount(billing, "total_brut"), "date_export").toDF(*table.schema.names)
+    table.upsert(delivery.name, rows, faulty, delivery.receipts)
+
+
+def faulty_charges(screened: DataFrame) -> DataFrame:
+    """The raw billing lines that are rejected, or that add no revenue because their gross amount isn't certain."""
+    flagged = reject_also(screened, "ambiguous_total_brut", F.col("is_ambiguous"))
+    return rejected(reject_also(flagged, "bad_total_brut", F.isnull("total_brut")))
 
 
 def user_history_table(spark: SparkSession, folder: object) -> StoredTable:
@@ -57,13 +95,16 @@ def user_history_table(spark: SparkSession, folder: object) -> StoredTable:
     return StoredTable(spark, folder, StructType.fromDDL(USER_HISTORY), _VERSION_KEY)
 
 
-def apply_user_versions(table: StoredTable, delivery: str, users: DataFrame) -> None:
+def apply_user_versions(table: StoredTable, delivery: Delivery) -> None:
     """Rebuild the history of the users in a delivery, and quarantine its rows that have no start."""
-    has_start = F.col("date_debut").isNotNull()
+    users, has_start = delivery.rows, F.col("date_debut").isNotNull()
+    if delivery.is_raw:
+        users, faulty = accepted(users), rejected(reject_also(users, "no_date_debut", ~has_start))
+    else:
+        faulty = users.where(~has_start).withColumn("reason", F.lit("no_date_debut"))
     versions = users.where(has_start).withColumnRenamed("est_actif", "delivered_flag")
-    versions = versions.select(*_VERSION_KEY, *_PRECEDENCE)
-    faulty = users.where(~has_start).withColumn("reason", F.lit("no_date_debut"))
-    table.upsert(delivery, versions, combine=_history, scope=["id_utilisateur"], faulty=faulty)
+    rivals = table.with_stored(versions.select(*_VERSION_KEY, *_PRECEDENCE), ["id_utilisateur"])
+    table.upsert(delivery.name, _history(rivals), faulty, delivery.receipts)
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,28 @@
 """Quoted CSV files with a header, and pipe files in which every field is ended by `|`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.fields import csv_fields, filled_fields, split_fields
 from tallyhouse.functions.times import ISO_DATE
 from tallyhouse.operators.projections import computed_once
+from tallyhouse.operators.skew import join_lookup
+from tallyhouse.session import durable
 from tallyhouse.sources.lines import Paths, scan_numbered_lines
-from tallyhouse.sources.screening import HEADER, accepted, is_first_line, screen
+from tallyhouse.sources.screening import HEADER, accepted, is_first_line, read_published, read_strictly, screen
 
 # Options that make Spark's reader skip each header and take a doubled quote for a quote.
 CSV_DIALECT = {"header": True, "escape": '"'}
+# A typed column can't keep a name that screened lines use for the raw text.
+SCREENED_NAMES = {"line": "line_id"}
+
+
+class HeaderMismatch(ValueError):
+    """A file's header lacks or repeats a column."""
 
 
 def parse_csv_lines(
@@ -25,7 +36,36 @@ def parse_csv_lines(
     fields = F.col("_fields")
     faults = {HEADER: is_first_line(), "bad_quoting": fields.isNull(), "wrong_width": F.size(fields) != len(names)}
     texts = {name: F.get(fields, names.index(name)) for name in wanted.names}
-    return screen(computed_once(lines, _fields=csv_fields("line")), faults, texts, wanted, date_format).drop("_fields")
+    read = partial(read_strictly, date_format=date_format)
+    return screen(computed_once(lines, _fields=csv_fields("line")), faults, texts, wanted, read).drop("_fields")
+
+
+def parse_headed_lines(
+    lines: DataFrame,
+    schema: str,
+    columns: Mapping[str, str] | None = None,
+    delimiter: str = ",",
+    whole_files: DataFrame | None = None,
+) -> DataFrame:
+    """Screen numbered CSV lines into `schema`, finding each column by its name in the file's own header.
+
+    `columns` maps header names to columns, and by default each has its own name. Other fields are ignored. A header
+    that doesn't name each column exactly once raises `HeaderMismatch`. A line must be as wide as its header.
+    If `lines` may lack their headers, `whole_files` has them. Columns are renamed by `SCREENED_NAMES`.
+    """
+    wanted, fields = StructType.fromDDL(schema), F.col("_fields")
+    titles = columns or dict(zip(wanted.names, wanted.names))
+    layouts = _header_layouts(lines if whole_files is None else whole_files, wanted.names, titles, delimiter)
+    wanted = as_screened(wanted)
+    placed = computed_once(join_lookup(lines, layouts, ["file_name"], "left"), _fields=csv_fields("line", delimiter))
+    is_whole = F.size(fields).eqNullSafe(F.col("_n_fields"))
+    faults = {HEADER: is_first_line(), "bad_quoting": fields.isNull(), "wrong_width": ~is_whole}
+    texts = {name: F.get(fields, F.get("_positions", number)) for number, name in enumerate(wanted.names)}
+    return screen(placed, faults, texts, wanted, read_published).drop("_fields", "_n_fields", "_positions")
+
+
+def as_screened(schema: StructType) -> StructType:
+    return StructType([StructField(SCREENED_NAMES.get(field.name, field.name), field.dataType) for field in schema])
 
 
 def parse_pipe_lines(lines: DataFrame, layout: str, header: bool = False) -> DataFrame:
@@ -59,3 +99,22 @@ def scan_pipe_tbl(spark: SparkSession, paths: Paths, schema: str, header: bool =
     """Read the lines of pipe files that fit `schema`. With `header`, line 1 of every file is skipped."""
     rows = accepted(parse_pipe_lines(scan_numbered_lines(spark, paths), schema, header))
     return rows.select(*StructType.fromDDL(schema).names)
+
+
+def _header_layouts(lines: DataFrame, names: list[str], columns: Mapping[str, str], delimiter: str) -> DataFrame:
+    """For each file, the number of fields in its header and the position of each of `names` there."""
+    if set(columns.values()) != set(names):
+        raise ValueError(f"the mapping must lead to exactly the columns {', '.join(names)}")
+
+    def positions(name: str) -> Column:
+        titles = [title for title, column in columns.items() if column == name]
+        return F.array_compact(F.transform("header", lambda title, at: F.when(title.isin(titles), at)))
+
+    header = F.coalesce(csv_fields("line", delimiter), F.array()).alias("header")
+    headers = lines.where(is_first_line()).select("file_name", header)
+    found = durable(headers.withColumn("found", F.array(*map(positions, names))))
+    if misfit := found.where(F.exists("found", lambda places: F.size(places) != 1)).orderBy("file_name").first():
+        wrong = {name: "repeats" if at else "lacks" for name, at in zip(names, misfit.found) if len(at) != 1}
+        faults = (f"{wrong[name]} {title!r}" for title, name in columns.items() if name in wrong)
+        raise HeaderMismatch(f"the header of {misfit.file_name} {', '.join(faults)}")
+    return found.select("file_name", F.size("header").alias("_n_fields"), F.flatten("found").alias("_positions"))

@@ -6,6 +6,7 @@ and flag the line, or, where the amounts must add up, look for the one reading i
 """
 
 import json
+import re
 from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
@@ -26,13 +27,15 @@ from tallyhouse.sources.screening import HEADER, accepted, is_first_line, screen
 COST_COMPONENTS = ("electricite", "maintenance", "materiel", "personnel")
 # The components are rounded singly, so their sum may miss the total by this much.
 COMPONENT_TOLERANCE = Decimal("0.02")
+# Gross plus tax minus rebate may miss the net by this much.
+NET_TOLERANCE = Decimal("0.01")
 
-# What a file's name contains, and the export it then holds. The first match wins, so the longest names come first:
+# A pattern in a file's name, and the export it then holds. The first match wins, so the longest names come first:
 # a file of billing modes is not a billing file.
-FILE_NAME_FRAGMENTS = {
+FILE_NAME_PATTERNS = {
     **{name: name for name in sorted(WAREHOUSE, key=len, reverse=True)},
     "service": "services",
-    "date_aws": "calendrier",
+    "^date[_.]|date_aws": "calendrier",
 }
 
 
@@ -120,8 +123,33 @@ def parse_balanced_lines(lines: DataFrame, schema: str, adds_up: Callable[[Colum
     return screened.select(*lines.columns, *layout.columns.names, is_resolved.alias("is_resolved"), "reason")
 
 
+def parse_settled_lines(lines: DataFrame, schema: str, adds_up: Callable[[Column], Column]) -> DataFrame:
+    """Screen numbered export lines, keeping every amount that is certain and guessing none.
+
+    On a full line each amount stands alone, so a bad one spoils no other. On a short line an amount is kept if all
+    readings that `adds_up` accepts agree on it, or, if it accepts none, all readings. `is_ambiguous` says that they
+    don't agree on the first amount.
+    """
+    layout, readings = _Layout(schema), F.col("_readings")
+    screened = computed_once(layout.screen_plain_fields(lines), _readings=F.when(~layout.is_full, layout.readings()))
+    screened = computed_once(screened, _likely=F.coalesce(F.nullif(F.filter(readings, adds_up), F.array()), readings))
+    is_settled = {name: F.size(F.array_distinct(F.col("_likely")[name])) == 1 for name in layout.scales}
+    amounts = {
+        name: F.when(layout.is_full, paired).when(is_settled[name], F.get("_likely", 0)[name])
+        for name, paired in layout.paired_amounts().items()
+    }
+    is_ambiguous = (~layout.is_full & ~is_settled[next(iter(amounts))]).alias("is_ambiguous")
+    return screened.withColumns(amounts).select(*lines.columns, *layout.columns.names, is_ambiguous, "reason")
+
+
+def parse_for_reports(lines: DataFrame, name: str) -> DataFrame:
+    """Screen the numbered lines of an export for reports, which need single amounts rather than whole rows."""
+    adds_up = {"facturation": _net_adds_up, "actifs": _components_add_up}.get(name)
+    return parse_settled_lines(lines, WAREHOUSE[name], adds_up) if adds_up else parse_export(lines, name)
+
+
 def parse_export(lines: DataFrame, name: str) -> DataFrame:
-    """Screen the numbered lines of one of the sixteen exports."""
+    """Screen the numbered lines of one of the sixteen exports for a load."""
     if name == "actifs":
         return parse_balanced_lines(lines, WAREHOUSE[name], _components_add_up)
     return parse_paired_lines(lines, WAREHOUSE[name])
@@ -135,13 +163,20 @@ def scan_decimal_comma(spark: SparkSession, paths: Paths, schema: str, truncate:
 
 def export_in_file(file_name: str) -> str | None:
     """The export that a file of this name holds, if any."""
-    return next((name for fragment, name in FILE_NAME_FRAGMENTS.items() if fragment in file_name), None)
+    return next((name for pattern, name in FILE_NAME_PATTERNS.items() if re.search(pattern, file_name)), None)
 
 
 def export_of_line() -> Column:
     """`export_in_file` for the column `file_name`."""
-    file_name = F.col("file_name")
-    return F.coalesce(*[F.when(file_name.contains(fragment), name) for fragment, name in FILE_NAME_FRAGMENTS.items()])
+
+    def is_in_name(pattern: str) -> Column:
+        return F.col("file_name").contains(pattern) if pattern.isidentifier() else F.col("file_name").rlike(pattern)
+
+    return F.coalesce(*[F.when(is_in_name(pattern), name) for pattern, name in FILE_NAME_PATTERNS.items()])
+
+
+def _net_adds_up(charge: Column) -> Column:
+    return F.abs(charge["total_brut"] + charge["total_taxe"] - charge["remise"] - charge["total_net"]) <= NET_TOLERANCE
 
 
 def _components_add_up(costs: Column) -> Column:

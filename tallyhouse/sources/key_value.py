@@ -3,26 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import filled_fields
-from tallyhouse.functions.numbers import WHOLE_DIGITS, point_decimal
-from tallyhouse.functions.text import ColumnOrName
+from tallyhouse.functions.fields import filled_fields, split_fields
+from tallyhouse.functions.numbers import ANY_NOTATION, any_decimal, any_double, point_decimal
+from tallyhouse.functions.text import ColumnOrName, matches
 from tallyhouse.operators.projections import computed_once
 from tallyhouse.sources.lines import Paths, scan_text_lines
 from tallyhouse.sources.runs import REPORT, start_run
 
-TOTAL_DIGITS = 28
+# The precision and scale that hold every exact total which a job writes.
+EXACT_DIGITS = (38, 12)
 
 
-def parse_key_values(lines: DataFrame, scale: int = 2, whole_digits: int = WHOLE_DIGITS) -> DataFrame:
+def parse_key_values(lines: DataFrame, scale: int = 2) -> DataFrame:
     """(key, value) for the lines of exactly two fields whose second is a number. Other lines are dropped."""
     pairs = computed_once(lines, _fields=filled_fields("line", "\t")).where(F.size("_fields") == 2)
-    valued = computed_once(pairs, value=point_decimal(F.get("_fields", 1), scale, whole_digits))
+    valued = computed_once(pairs, value=point_decimal(F.get("_fields", 1), scale))
     return valued.select(F.get("_fields", 0).alias("key"), "value").where(F.col("value").isNotNull())
 
 
-def scan_kv_tsv(spark: SparkSession, paths: Paths, scale: int = 2) -> DataFrame:
-    """Read an earlier result, with room for any total that a job can write."""
-    return parse_key_values(scan_text_lines(spark, paths), scale, TOTAL_DIGITS - scale)
+def parse_results(lines: DataFrame, exact: bool = True) -> DataFrame:
+    """(key, value) for the lines whose second field, without outer spaces, is a number in any notation.
+
+    Only short and non-numeric lines are dropped. A value is a decimal of `EXACT_DIGITS`, and a number that doesn't fit
+    it is an error. Without `exact` it is the nearest double, and a number beyond all doubles counts as non-numeric.
+    """
+    fields, text = split_fields("line", "\t"), F.col("_text")
+    pairs = computed_once(lines.select("line"), key=F.get(fields, 0), _text=F.trim(F.get(fields, 1)))
+    if not exact:
+        return computed_once(pairs, value=any_double(text)).where(F.isnotnull("value")).select("key", "value")
+    misfit = F.raise_error(F.concat(text, F.lit(f" doesn't fit decimal{EXACT_DIGITS}; read it with exact=False")))
+    value = F.coalesce(any_decimal(text, *EXACT_DIGITS), misfit)
+    return pairs.where(matches(text, ANY_NOTATION)).select("key", value.alias("value"))
+
+
+def scan_kv_tsv(spark: SparkSession, paths: Paths, exact: bool = True) -> DataFrame:
+    """Read an earlier result with `parse_results`."""
+    return parse_results(scan_text_lines(spark, paths), exact)
 
 
 def sink_kv_text(

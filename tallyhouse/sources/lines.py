@@ -33,6 +33,8 @@ def scan_route_by_file(
 
 def scan_numbered_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
     """One (folder, file_name, line_no, line, date_export) row per line; the date is that of the file."""
+    if not paths:
+        return spark.createDataFrame([], "folder string, file_name string, line_no bigint, line string, date_export date")
     # Unless pinned, the size of the splits follows the number of live executors, and may change between passes.
     if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
         spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)

@@ -1,19 +1,18 @@
 """Loading delivered files into a typed table, each file once."""
 
-import warnings
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.aggregates import count_by
-from tallyhouse.operators.skew import join_lookup
-from tallyhouse.session import concurrently
-from tallyhouse.sources.runs import Run, completed_runs, output_folder, start_run
+from tallyhouse.session import concurrently, temporary_checkpoints
+from tallyhouse.sources.receipts import RECEIPTS, Arrivals
+from tallyhouse.sources.runs import FILES, Run, completed_runs, newest_first, output_folder, start_run
 from tallyhouse.sources.screening import accepted, is_first_line
 
-LOADED, QUARANTINED, FILES = "lines/outcome=loaded", "lines/outcome=rejected", "files"
+LOADED, QUARANTINED = "lines/outcome=loaded", "lines/outcome=rejected"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
 
@@ -24,20 +23,25 @@ class LoadMismatch(RuntimeError):
 def load_new_files(
     lines: DataFrame, parse: Callable[[DataFrame], DataFrame], output: str | None, prefix: str, header: bool = True
 ) -> DataFrame:
-    """Load the files that no completed run under `output` has loaded, and return the rows of all those runs.
+    """Load the lines that no completed run under `output` has loaded, and return the rows of all those runs.
 
-    A file is known by its name; if its number of lines has changed since it was loaded, there is a warning. What a
-    stopped run wrote is never read, so its files are simply loaded again.
+    Files are known by their `receipts`. What a stopped run wrote is never read, so its lines are simply loaded again.
     """
-    spark = lines.sparkSession
+    spark, arrivals = lines.sparkSession, Arrivals(lines, ["line"])
     output = str(output_folder(spark, output))
-    if earlier := completed_runs(spark, output, prefix):
-        known = spark.read.schema("file_name string, n_lines bigint").parquet(*[run.path(FILES) for run in earlier])
-        _warn_of_changed_files(lines, known)
-        lines = join_lookup(lines, known, ["file_name"], "left_anti")
-    with start_run(spark, output, prefix) as run:
-        schema = write_load(run, lines, parse, header)
-    return spark.read.schema(schema).parquet(*[each.path(LOADED) for each in (*earlier, run)])
+    previous = next(newest_first(spark, output, prefix), None)
+    known = previous and previous.read_table(FILES, RECEIPTS)
+    receipts = arrivals.files().union(known).distinct() if previous else arrivals.files()
+    with temporary_checkpoints(), start_run(spark, output, prefix) as run:
+        load = partial(write_load, run, arrivals.untaken(known), parse, header)
+        schema, _ = concurrently(spark, [load, partial(run.write_table, receipts, FILES)])
+    return loaded_rows(spark, output, prefix, schema)
+
+
+def loaded_rows(spark: SparkSession, output: str, prefix: str, schema: StructType) -> DataFrame | None:
+    """The rows of all completed loads under `output`, or None if there is none."""
+    runs = completed_runs(spark, output, prefix)
+    return spark.read.schema(schema).parquet(*[run.path(LOADED) for run in runs]) if runs else None
 
 
 def write_load(run: Run, lines: DataFrame, parse: Callable[[DataFrame], DataFrame], header: bool = True) -> StructType:
@@ -53,7 +57,6 @@ def write_load(run: Run, lines: DataFrame, parse: Callable[[DataFrame], DataFram
             "outcome": F.when(reason.isNull(), "loaded").otherwise("rejected"),
         }
     )
-    files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.count_if(is_header).alias("n_headers"))
 
     def write_outcomes() -> dict[str, int]:
         written = run.write_table(outcomes, "lines", partition_by=["outcome"])
@@ -61,19 +64,10 @@ def write_load(run: Run, lines: DataFrame, parse: Callable[[DataFrame], DataFram
             (run.folder / name).make_folder()
         return dict(written.groupBy("outcome").count().collect())
 
-    def count_input() -> list[int]:
-        return [n or 0 for n in run.write_table(files, FILES).agg(F.sum("n_lines"), F.sum("n_headers")).first()]
-
+    count_input = lines.agg(F.count("*"), F.count_if(is_header)).first
     counts, (n_lines, n_headers) = concurrently(run.spark, [write_outcomes, count_input])
     n_loaded, n_rejected = counts.get("loaded", 0), counts.get("rejected", 0)
     run.notes = {"n_lines": n_lines, "n_headers": n_headers, "n_loaded": n_loaded, "n_rejected": n_rejected}
     if n_loaded + n_rejected + n_headers != n_lines:
         raise LoadMismatch(f"{run.folder}: {run.notes}")
     return schema
-
-
-def _warn_of_changed_files(lines: DataFrame, known: DataFrame) -> None:
-    changed = count_by(lines, "file_name").join(known, "file_name").where(F.col("n") != F.col("n_lines"))
-    n_changed, example = changed.agg(F.count("*"), F.min("file_name")).first()
-    if n_changed:
-        warnings.warn(f"{n_changed} loaded file(s), such as {example}, changed and won't be loaded again", stacklevel=3)

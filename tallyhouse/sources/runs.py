@@ -9,7 +9,7 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import count
 from typing import Self
@@ -25,7 +25,7 @@ from tallyhouse.storage import Location
 
 log = logging.getLogger(__name__)
 
-REPORT, TABLE, REJECTED = "report", "table", "rejected"
+REPORT, TABLE, REJECTED, FILES = "report", "table", "rejected", "files"
 _STARTED, _ARGUMENTS, _COMPLETE = "_STARTED", "_ARGUMENTS", "_COMPLETE"
 
 
@@ -37,8 +37,6 @@ class Run:
         self.folder = Location(spark, folder)
         self.notes: dict = {}
         self._cached: list[DataFrame] = []
-        self._staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        self._made_staging = False
 
     def __enter__(self) -> Self:
         return self
@@ -46,8 +44,6 @@ class Run:
     def __exit__(self, failure, *_) -> None:
         for df in self._cached:
             df.unpersist()
-        if self._made_staging:
-            self._staging.remove()
         if failure is None and not self.is_complete():
             self.write_json(self.notes, _COMPLETE)
             log.info("completed %s", self.folder)
@@ -99,20 +95,43 @@ class Run:
         self.quarantine(rejected(slim), name)
         return accepted(slim)
 
+    def step(self, name: str) -> "Run":
+        """The subfolder that holds this step complete, or else the one that is to.
+
+        It is named as the step. Should a killed process have left that unfinished, it is `<name>.2`, and so on.
+        """
+        attempts = (Run(self.spark, self.folder / (f"{name}.{n}" if n > 1 else name)) for n in count(1))
+        return next(attempt for attempt in attempts if attempt.is_complete() or not attempt.folder.exists())
+
     def steps(self, writers: Mapping[str, Callable[["Run"], object]]) -> dict[str, "Run"]:
-        """Have each writer fill the subfolder of its name, unless an earlier attempt at this run did, and return them.
+        """Have each writer fill the step of its name, unless an earlier attempt at this run did, and return the steps.
 
-        The writers work side by side. Each fills a hidden folder that is then renamed, so one that exists is whole.
+        The writers work side by side and in place. A step counts only with its own marker, which is written last, and
+        one that fails removes what it has written.
         """
+        steps = {name: self.step(name) for name in writers}
 
         def fill(name: str) -> None:
-            self._made_staging = True
-            with Run(self.spark, self._staging / name) as draft:
-                writers[name](draft)
-            draft.folder.rename(self.folder / name)
+            if not _claim(steps[name].folder):
+                raise FileExistsError(f"another process is writing {steps[name].folder}")
+            try:
+                with steps[name] as step:
+                    writers[name](step)
+            except BaseException:
+                steps[name].folder.remove()
+                raise
 
-        concurrently(self.spark, [partial(fill, name) for name in writers if not (self.folder / name).exists()])
-        return {name: Run(self.spark, self.folder / name) for name in writers}
+        concurrently(self.spark, [partial(fill, name) for name, step in steps.items() if not step.is_complete()])
+        return steps
+
+
+def set_aside(screened: DataFrame, prefix: str) -> DataFrame:
+    """The accepted rows, for a job without a run folder. Rejected lines get a run of their own, named in the log."""
+    if not (faulty := rejected(screened)).isEmpty():
+        with start_run(screened.sparkSession, shared_folder(screened.sparkSession), prefix) as run:
+            run.notes = {"n_rejected": run.quarantine(faulty).count()}
+        log.warning("%d rejected line(s) are kept in %s", run.notes["n_rejected"], run.path(REJECTED))
+    return accepted(screened)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Location:
@@ -142,9 +161,11 @@ def run_after(previous: Location) -> Run:
     return Run(previous.spark, next(filter(_claim, folders)))
 
 
-def resume_run(spark: SparkSession, output: str | None, prefix: str, arguments: dict) -> Run:
-    """Continue the latest run if it was stopped and had the same `arguments`; otherwise start a new one."""
-    parent, wanted = output_folder(spark, output), json.dumps(arguments, sort_keys=True, default=str)
+def resume_run(spark: SparkSession, output: str | None, prefix: str, arguments: dict, inputs: Sequence[str] = ()) -> Run:
+    """Continue the latest run if it was stopped; or start a new one if `arguments` or any file of `inputs` differs."""
+    parent = output_folder(spark, output)
+    listing = _listing_digest(spark, inputs) if inputs and output else None
+    wanted = json.dumps({**arguments, "inputs": listing}, sort_keys=True, default=str)
     for number in _run_ids(parent, prefix)[-1:]:
         latest = Run(spark, parent / f"{prefix}-{number}")
         recorded = latest.folder / _ARGUMENTS
@@ -156,20 +177,31 @@ def resume_run(spark: SparkSession, output: str | None, prefix: str, arguments:
     return run
 
 
+def newest_first(spark: SparkSession, output: object, prefix: str) -> Iterator[Run]:
+    """The completed runs of a job, each looked at only when it is asked for."""
+    parent = Location(spark, output)
+    runs = (Run(spark, parent / f"{prefix}-{number}") for number in reversed(_run_ids(parent, prefix)))
+    return filter(Run.is_complete, runs)
+
+
 def completed_runs(spark: SparkSession, output: object, prefix: str) -> list[Run]:
     """The completed runs of a job, oldest first."""
-    parent = Location(spark, output)
-    runs = (Run(spark, parent / f"{prefix}-{number}") for number in _run_ids(parent, prefix))
-    return [run for run in runs if run.is_complete()]
+    return list(newest_first(spark, output, prefix))[::-1]
 
 
 def latest_run(spark: SparkSession, output: object, prefix: str) -> Run:
     """The newest completed run of a job."""
-    if runs := completed_runs(spark, output, prefix):
-        return runs[-1]
+    if run := next(newest_first(spark, output, prefix), None):
+        return run
     raise FileNotFoundError(f"{output} holds no completed run of {prefix}")
 
 
+def _listing_digest(spark: SparkSession, paths: Sequence[str]) -> list:
+    """The number of files under `paths`, and a digest of their names, sizes and times. No file is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def _claim(folder: Location) -> bool:
     return not folder.exists() and (folder / _STARTED).claim()
 

@@ -24,6 +24,7 @@ TAXI_ZONES = "zone_id bigint, zone_name string, district string, latitude double
 TABLES = {
     "text_lines": TEXT_LINES,
     "file_lines": FILE_LINES,
+    "export_lines": FILE_LINES,
     "superstore": SUPERSTORE,
     "passages": PASSAGES,
     "taxi_trips": TAXI_TRIPS,

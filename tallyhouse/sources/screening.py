@@ -4,7 +4,7 @@ Every line parser returns *screened lines*: the input's own columns, the typed f
 for an accepted line and `header` for a header. No line is dropped on the way, so the counts always add up.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.functions.numbers import identifier, natural, point_decimal
-from tallyhouse.functions.text import null_if_empty
+from tallyhouse.functions.text import matches, null_if_empty
 from tallyhouse.functions.times import ISO_DATE, strict_date, strict_timestamp
 from tallyhouse.operators.projections import computed_once
 
@@ -34,19 +34,48 @@ def is_first_line() -> Column:
     return F.col("line_no") == 1
 
 
+def read_strictly(text: Column, data_type: DataType, date_format: str = ISO_DATE) -> Column:
+    """A field of the in-house files, whose integers are ids and counts; null if it is anything else."""
+    match data_type:
+        case LongType():
+            return identifier(text)
+        case IntegerType():
+            return natural(text)
+        case ShortType():
+            return point_decimal(text, scale=0, whole_digits=4).cast(data_type)
+        case DecimalType():
+            return point_decimal(text, data_type.scale).try_cast(data_type)
+        case DateType():
+            return strict_date(text, date_format)
+        case TimestampNTZType():
+            return strict_timestamp(text)
+    return text.try_cast(data_type)
+
+
+def read_published(text: Column, data_type: DataType) -> Column:
+    """A field of another publisher's file: any value that the type holds exactly, negative ones and `.5` included."""
+    match data_type:
+        case LongType() | IntegerType():
+            return F.when(matches(text, "-?[0-9]+"), text.try_cast(data_type))
+        case DecimalType():
+            pattern = f"-?(?=[.]?[0-9])[0-9]*(?:[.][0-9]{{0,{data_type.scale}}}0*)?"
+            return F.when(matches(text, pattern), text.try_cast(data_type))
+    return read_strictly(text, data_type)
+
+
 def screen(
     lines: DataFrame,
     faults: Mapping[str, Column],
     texts: Mapping[str, Column],
     columns: StructType,
-    date_format: str = ISO_DATE,
+    read: Callable[[Column, DataType], Column] = read_strictly,
 ) -> DataFrame:
     """Add `columns`, each read from its entry in `texts`, and the first of the `faults` or bad fields as `reason`.
 
     An empty field is null. In a `not null` column it is bad instead, except that text stays the empty string.
     """
     typed = {
-        field.name: _read(texts[field.name], field.dataType, date_format)
+        field.name: read(texts[field.name], field.dataType)
         for field in columns
         if field.dataType != StringType()
     }
@@ -79,20 +108,3 @@ def accepted(screened: DataFrame) -> DataFrame:
 def rejected(screened: DataFrame) -> DataFrame:
     """The rejected lines, unaltered, with where they stood and why. Headers are not among them."""
     return screened.where(F.col("reason") != HEADER).select(*ORIGIN, "reason", "line")
-
-
-def _read(text: Column, data_type: DataType, date_format: str) -> Column:
-    match data_type:
-        case LongType():
-            return identifier(text)
-        case IntegerType():
-            return natural(text)
-        case ShortType():
-            return point_decimal(text, scale=0, whole_digits=4).cast(data_type)
-        case DecimalType():
-            return point_decimal(text, data_type.scale).try_cast(data_type)
-        case DateType():
-            return strict_date(text, date_format)
-        case TimestampNTZType():
-            return strict_timestamp(text)
-    return text.try_cast(data_type)

@@ -10,7 +10,11 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.session import temporary_checkpoints
-from tallyhouse.sources.runs import REJECTED, Run, completed_runs, run_after, start_run
+from tallyhouse.sources.receipts import RECEIPTS
+from tallyhouse.sources.runs import FILES, REJECTED, TABLE, Run, completed_runs, newest_first, run_after, start_run
+from tallyhouse.storage import Location
+
+Combine = Callable[[DataFrame], DataFrame]
 
 _PREFIX = "version"
 
@@ -18,80 +22,105 @@ _PREFIX = "version"
 class StoredTable:
     """One row per key, kept as a series of run folders under `folder`. It expects one writer at a time.
 
-    An upsert writes only the rows it changes, and readers take each key's latest row. After `max_changes` such
-    versions the next one holds the whole table again, which keeps reads short. A version's rows, its quarantine and
-    the name of its delivery all become visible with the one marker that completes it.
+    An upsert writes only its own rows, and readers combine the versions: by `merge`, which must reduce rows to one per
+    key whatever their grouping, or else by taking each key's latest row. After `max_changes` versions, the next one
+    absorbs the recent ones, and an older one only once they reach half its size. So the rewriting that a row causes
+    grows with the logarithm of the table. A version's rows, quarantine and receipts become visible with one marker.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: object, schema: StructType, key: Sequence[str], max_changes: int = 8
+        self,
+        spark: SparkSession,
+        folder: object,
+        schema: StructType,
+        key: Sequence[str],
+        merge: Combine | None = None,
+        max_changes: int = 8,
     ):
-        self.spark, self.folder, self.schema = spark, str(folder), schema
-        self.key, self.max_changes = list(key), max_changes
-        self._versions = completed_runs(spark, folder, _PREFIX)
-        for version in self._versions:
-            version.notes = version.saved_notes()
+        self.spark, self.folder, self.schema = spark, Location(spark, folder), schema
+        self.key, self.merge, self.max_changes = list(key), merge, max_changes
+        self._latest = next(newest_first(spark, folder, _PREFIX), None)
+        # `live` holds the name and the bytes of each version that readers need, oldest first.
+        self._notes = self._latest.saved_notes() if self._latest else {"delivery": None, "live": []}
+
+    @property
+    def last_delivery(self) -> str | None:
+        return self._notes["delivery"]
 
     def deliveries(self) -> list[str]:
-        """The names of the applied deliveries, oldest first."""
-        return [version.notes["delivery"] for version in self._versions]
+        """The names of all applied deliveries, oldest first."""
+        return [version.saved_notes()["delivery"] for version in completed_runs(self.spark, self.folder, _PREFIX)]
+
+    def receipts(self) -> DataFrame | None:
+        """The receipts that the latest version was given, for a table whose upserts give them."""
+        return self._latest and self._latest.read_table(FILES, RECEIPTS)
 
     def read(self) -> DataFrame:
         """The table as of its latest completed version."""
-        if not self._versions:
-            return self.spark.createDataFrame([], self.schema)
-        whole, *changes = (version.read_table(schema=self.schema) for version in self._live_versions())
-        if not changes:
-            return whole
-        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(changes))
-        latest = greatest_per_key(reduce(DataFrame.unionByName, numbered), self.key, ["_version"])
-        return self._overlaid(whole, latest.drop("_version"))
+        parts = self._rows_of(self._notes["live"])
+        return self._combined(parts) if parts else self.spark.createDataFrame([], self.schema)
 
     def quarantined(self) -> DataFrame:
         """The rows set aside by all applied deliveries that had a quarantine."""
-        folders = (version.folder / REJECTED for version in self._versions)
+        folders = (version.folder / REJECTED for version in completed_runs(self.spark, self.folder, _PREFIX))
         return self.spark.read.parquet(*[str(folder) for folder in folders if folder.exists()])
 
+    def with_stored(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """`rows`, and the stored rows that agree with any of them in the `scope` columns. This scans the table."""
+        if not self._latest:
+            return rows
+        # Joining on a struct makes null a key value like any other.
+        packed = F.struct(*scope).alias("_key")
+        stored = join_lookup(self.read().select("*", packed), rows.select(packed).distinct(), ["_key"], "left_semi")
+        return rows.unionByName(stored.select(*rows.columns))
+
     def upsert(
-        self,
-        delivery: str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        scope: Sequence[str] | None = None,
-        faulty: DataFrame | None = None,
+        self, delivery: str, rows: DataFrame, faulty: DataFrame | None = None, receipts: DataFrame | None = None
     ) -> None:
-        """Store `rows` in place of those with the same keys, and quarantine `faulty`, unless `delivery` is applied.
+        """Store `rows` and quarantine `faulty`.
 
-        With `combine`, what is stored is its result on `rows` together with the stored rows that agree with any of
-        them in the `scope` columns, by default the key.
+        With `receipts`, which replace the earlier ones, the caller has left out what is applied. Without them, the
+        upsert is skipped if it repeats the name of the last delivery, as a stream does after a stop.
         """
-        if delivery in self.deliveries():
+        if receipts is None and delivery == self.last_delivery:
             return
+        live, n_kept = self._notes["live"], self._n_kept()
         with temporary_checkpoints(), self._new_version() as version:
-            is_whole = not 0 < len(self._live_versions()) <= self.max_changes
-            if combine:
-                rows = combine(self._with_stored(version.cache(rows), scope or self.key) if self._versions else rows)
-            if is_whole and self._versions:
-                rows = self._overlaid(self.read(), version.cache(rows))
-            version.write_table(rows.select(*self.schema.names))
+            rows = rows.select(*self.schema.names)
+            if self.merge:
+                rows = self.merge(rows)
+            if absorbed := self._rows_of(live[n_kept:]):
+                rows = self._combined([*absorbed, version.cache(rows)])
+            version.write_table(rows)
             if faulty is not None:
                 version.quarantine(faulty)
-            version.notes = {"delivery": delivery, "is_whole": is_whole}
-        self._versions.append(version)
+            if receipts is not None:
+                version.write_table(receipts.hint("rebalance"), FILES)
+            own = [version.folder.name, (version.folder / TABLE).size()]
+            version.notes = {"delivery": delivery, "live": [*live[:n_kept], own]}
+        self._latest, self._notes = version, version.notes
 
     def _new_version(self) -> Run:
-        return run_after(self._versions[-1].folder) if self._versions else start_run(self.spark, self.folder, _PREFIX)
+        return run_after(self._latest.folder) if self._latest else start_run(self.spark, str(self.folder), _PREFIX)
 
-    def _live_versions(self) -> list[Run]:
-        wholes = [index for index, version in enumerate(self._versions) if version.notes["is_whole"]]
-        return self._versions[max(wholes, default=0) :]
+    def _n_kept(self) -> int:
+        """How many of the oldest live versions the next one leaves as they are."""
+        sizes = [n_bytes for _, n_bytes in self._notes["live"]]
+        if len(sizes) <= self.max_changes:
+            return len(sizes)
+        return next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), len(sizes))
 
-    def _with_stored(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        # Joining on a struct makes null a key value like any other.
-        packed = F.struct(*scope).alias("_key")
-        stored = join_lookup(self.read().select("*", packed), rows.select(packed).distinct(), ["_key"], "left_semi")
-        return rows.unionByName(stored.select(*rows.columns))
+    def _rows_of(self, versions: Sequence[Sequence]) -> list[DataFrame]:
+        return [Run(self.spark, self.folder / name).read_table(schema=self.schema) for name, _ in versions]
 
-    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
+        oldest, *changes = parts
+        if not changes:
+            return oldest
+        if self.merge:
+            return self.merge(reduce(DataFrame.unionByName, parts))
+        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(changes))
+        latest = greatest_per_key(reduce(DataFrame.unionByName, numbered), self.key, ["_version"]).drop("_version")
         packed = F.struct(*self.key).alias("_key")
-        return older.select("*", packed).join(newer.select(packed), "_key", "left_anti").drop("_key").unionByName(newer)
+        untouched = oldest.select("*", packed).join(latest.select(packed), "_key", "left_anti")
+        return untouched.drop("_key").unionByName(latest)

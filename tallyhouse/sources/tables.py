@@ -1,26 +1,35 @@
 """Finding a job's inputs in its source folder.
 
 A source folder holds an input either as the Parquet table `<name>.parquet` or as raw files, as they were delivered.
-The table is used when it is there, so that the same job serves both.
+The table is used when it is there, so that the same job serves both. Raw lines that don't fit are always kept aside.
 """
 
+from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from tallyhouse.sources import schemas
-from tallyhouse.sources.delimited import parse_csv_lines, scan_csv_header
-from tallyhouse.sources.exports import export_in_file, export_of_line, parse_export
+from tallyhouse.sources.delimited import as_screened, parse_csv_lines, parse_headed_lines
+from tallyhouse.sources.exports import export_in_file, export_of_line, parse_for_reports
 from tallyhouse.sources.lines import scan_numbered_lines, scan_text_lines
-from tallyhouse.sources.runs import REJECTED, Run
-from tallyhouse.sources.screening import ORIGIN, accepted
+from tallyhouse.sources.loading import loaded_rows
+from tallyhouse.sources.runs import REJECTED, Run, set_aside
+from tallyhouse.sources.screening import ORIGIN
 from tallyhouse.storage import Location
 
 # The folders in which raw files are delivered.
 STORE_FILES, ORDER_FILES, WAREHOUSE_FILES, LEDGER_FILES = "store", "join", "warehouse", "ledger"
+# The tables that hold delivered lines: those of the warehouse's dimensions and bridge, and all others.
+FILE_LINES, EXPORT_LINES = "file_lines", "export_lines"
 STORE_DATE_FORMAT = "M/d/yyyy"
 # The exports that arrive in daily deliveries, and so carry a date_export.
 DELIVERED_DAILY = ("facturation", "actifs", "utilisateurs_dynamique")
+# The jobs whose output folder can serve as the source of a table.
+LOADS = {"passages": "load_timetable_files", "taxi_trips": "load_trip_files"}
 
 _LINE_COLUMNS = (*ORIGIN, "line")
 
@@ -67,45 +76,57 @@ def read_text_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def read_all_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """(folder, file_name, line_no, line) from the table `file_lines`, or from the files of all subfolders."""
-    if (table := parquet_table(spark, source, "file_lines")) is not None:
+    if (table := parquet_table(spark, source, FILE_LINES)) is not None:
         return table
     return scan_numbered_lines(spark, raw_folder(spark, source), recursive=True).select("folder", *_LINE_COLUMNS)
 
 
-def read_delivery(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """(file_name, line_no, line) for one folder of the table `file_lines`, or from its raw files."""
-    if (table := parquet_table(spark, source, "file_lines")) is not None:
-        return table.where(F.col("folder") == folder).select(*_LINE_COLUMNS)
-    return scan_numbered_lines(spark, raw_folder(spark, source, folder)).select(*_LINE_COLUMNS)
+def read_delivery(
+    spark: SparkSession, source: str, folder: str, named: Sequence[str] = (), table: str = FILE_LINES
+) -> DataFrame:
+    """(file_name, line_no, line) for one folder of a `table` of lines, or from its raw files.
 
+    With `named`, only the files whose name contains one of these are read.
+    """
+    if (lines := parquet_table(spark, source, table)) is not None:
+        is_wanted = reduce(or_, map(F.col("file_name").contains, named)) if named else F.lit(True)
+        return lines.where((F.col("folder") == folder) & is_wanted).select(*_LINE_COLUMNS)
+    if not named:
+        return raw_lines(spark, raw_folder(spark, source, folder))
+    files = _raw_files(_delivery_folder(spark, source, folder))
+    paths = [path for name, path in files.items() if any(fragment in name for fragment in named)]
+    return raw_lines(spark, paths)
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A transit or taxi table, from Parquet or from the CSV files `<name>*.csv`."""
-    if (table := parquet_table(spark, source, name)) is not None:
-        return table
-    return scan_csv_header(spark, str(Location(spark, source) / f"{name}*.csv"), schemas.TABLES[name])
+
+def raw_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(file_name, line_no, line) of the given files, or of all files of a folder."""
+    return scan_numbered_lines(spark, paths).select(*_LINE_COLUMNS)
 
 
-def read_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Typed retail order lines: the table `superstore`, or the lines of the retail files that fit its schema."""
-    if (table := parquet_table(spark, source, "superstore")) is not None:
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A transit or taxi table: from Parquet, from the output of its load, or by header from the files `<name>*.csv`."""
+    schema = table_schema(name)
+    if (table := parquet_table(spark, source, name)) is not None:
         return table
-    return sales_in(read_delivery(spark, source, STORE_FILES))
+    rows = loaded_rows(spark, source, LOADS[name], as_screened(schema)) if name in LOADS else None
+    if rows is None:
+        lines = raw_lines(spark, str(Location(spark, source) / f"{name}*.csv"))
+        rows = set_aside(parse_headed_lines(lines, schemas.TABLES[name]), f"{REJECTED}_{name}_lines")
+    return rows.select(*as_screened(schema).names).toDF(*schema.names)
 
 
-def sales_in(lines: DataFrame) -> DataFrame:
-    """The typed order lines among the raw lines of retail files."""
-    return accepted(parse_csv_lines(lines, schemas.SUPERSTORE, date_format=STORE_DATE_FORMAT)).drop(*lines.columns)
+def read_sales(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """These columns, by default all, of the table `superstore` or of the retail lines in which they are readable."""
+    columns = columns or table_schema("superstore").names
+    if (table := parquet_table(spark, source, "superstore")) is None:
+        table = set_aside(screen_sales(read_delivery(spark, source, STORE_FILES), *columns), f"{REJECTED}_store_lines")
+    return table.select(*columns)
 
 
-def read_export_lines(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The raw lines of each warehouse export that was delivered, by its name."""
-    if has_table(spark, source, "file_lines"):
-        lines = read_delivery(spark, source, WAREHOUSE_FILES)
-        delivered = lines.select("file_name").distinct().agg(F.collect_set(export_of_line())).first()[0]
-        return {name: lines.where(export_of_line() == name) for name in sorted(delivered)}
-    files = {name: _export_files(spark, source, name) for name in schemas.WAREHOUSE}
-    return {name: scan_numbered_lines(spark, paths).select(*_LINE_COLUMNS) for name, paths in files.items() if paths}
+def screen_sales(lines: DataFrame, *columns: str) -> DataFrame:
+    """Screen the raw lines of retail files on these columns, by default all. The other fields may hold anything."""
+    wanted = [field for field in table_schema("superstore") if field.name in columns or not columns]
+    return parse_csv_lines(lines, schemas.SUPERSTORE, StructType(wanted).toDDL(), STORE_DATE_FORMAT)
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -115,18 +136,71 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"file_name": F.col("_metadata.file_path"), "line_no": F.col("_metadata.row_index") + 1})
 
 
-def read_export(spark: SparkSession, source: str, name: str, run: Run | None = None) -> DataFrame:
-    """A warehouse table, from Parquet or from its raw export files.
+class Exports:
+    """The warehouse inputs of one source folder. Its raw files are listed once, and only those asked for are read."""
+
+    def __init__(self, spark: SparkSession, source: str):
+        self.spark, self.source = spark, source
+
+    def paths(self, name: str) -> list[str]:
+        """Where `rows` reads this export from."""
+        if has_table(self.spark, self.source, name):
+            return [str(table_location(self.spark, self.source, name))]
+        if name not in self._files:
+            raise FileNotFoundError(f"{self.source} holds neither {name}.parquet nor export files of {name}")
+        return self._files[name]
+
+    def all_paths(self) -> list[str]:
+        """Every table and raw file that holds warehouse data."""
+        names = (FILE_LINES, EXPORT_LINES, *schemas.WAREHOUSE)
+        tables = (table_location(self.spark, self.source, name) for name in names)
+        return [str(table) for table in tables if table.exists()] + sum(self._files.values(), [])
+
+    def rows(self, name: str, run: Run | None = None) -> DataFrame:
+        """A warehouse table, from Parquet or from its raw export files.
+
+        Raw files give typed amounts, the `file_name` and `line_no` of each row, and the file's date as `date_export`.
+        Their rejected lines are quarantined, in `run` if there is one.
+        """
+        if (table := parquet_table(self.spark, self.source, name)) is not None:
+            return table
+        screened = parse_for_reports(self.dated_lines(name), name)
+        return (run.screen if run else set_aside)(screened, f"{REJECTED}_{name}_lines")
+
+    def delivered_rows(self, name: str) -> DataFrame:
+        """Like `rows`, for an export that is delivered only as lines: those in `file_lines`, or else its raw files."""
+        if not has_table(self.spark, self.source, FILE_LINES):
+            return self.rows(name)
+        lines = read_delivery(self.spark, self.source, WAREHOUSE_FILES, [name]).where(export_of_line() == name)
+        return set_aside(parse_for_reports(lines, name), f"{REJECTED}_{name}_lines")
+
+    def dated_lines(self, name: str) -> DataFrame:
+        """(file_name, line_no, line, date_export) of an export that isn't there as a table."""
+        return scan_numbered_lines(self.spark, self.paths(name)).drop("folder")
+
+    def delivered_lines(self) -> dict[str, DataFrame]:
+        """The raw lines of each export that was delivered, by its name."""
+        lines = {name: raw_lines(self.spark, paths) for name, paths in self._files.items()}
+        for table in (FILE_LINES, EXPORT_LINES):
+            if has_table(self.spark, self.source, table):
+                held = read_delivery(self.spark, self.source, WAREHOUSE_FILES, table=table)
+                for name in held.select("file_name").distinct().agg(F.collect_set(export_of_line())).first()[0]:
+                    own = held.where(export_of_line() == name)
+                    lines[name] = lines[name].union(own) if name in lines else own
+        return lines
+
+    @cached_property
+    def _files(self) -> dict[str, list[str]]:
+        files: dict[str, list[str]] = {}
+        for name, path in _raw_files(_delivery_folder(self.spark, self.source, WAREHOUSE_FILES)).items():
+            if export := export_in_file(name):
+                files.setdefault(export, []).append(path)
+        return files
 
-    Raw files give typed amounts, the `file_name` and `line_no` of each row, and the file's date as `date_export`.
-    Their rejected lines are left out, and quarantined in `run` if there is one.
-    """
-    if (table := parquet_table(spark, source, name)) is not None:
-        return table
-    if not (paths := _export_files(spark, source, name)):
-        raise FileNotFoundError(f"{source} holds neither {name}.parquet nor export files of {name}")
-    screened = parse_export(scan_numbered_lines(spark, paths).drop("folder"), name)
-    return run.screen(screened, f"{REJECTED}_{name}_lines") if run else accepted(screened)
+
+def read_export(spark: SparkSession, source: str, name: str, run: Run | None = None) -> DataFrame:
+    """`Exports.rows` for a job that needs one export only."""
+    return Exports(spark, source).rows(name, run)
 
 
 def _delivery_folder(spark: SparkSession, source: str, delivery: str) -> Location:
@@ -135,7 +209,9 @@ def _delivery_folder(spark: SparkSession, source: str, delivery: str) -> Locatio
     return subfolder if subfolder.is_folder() else Location(spark, source)
 
 
-def _export_files(spark: SparkSession, source: str, name: str) -> list[str]:
-    folder = _delivery_folder(spark, source, WAREHOUSE_FILES)
-    visible = (file for file in folder.names() if not file.startswith((".", "_")) and not file.endswith(".parquet"))
-    return [str(folder / file) for file in visible if export_in_file(file) == name]
+def _raw_files(folder: Location) -> dict[str, str]:
+    """The path of each visible file by its name."""
+    if not folder.is_folder():
+        raise FileNotFoundError(f"{folder} is not a folder")
+    visible = (name for name in folder.names() if not name.startswith((".", "_")) and not name.endswith(".parquet"))
+    return {name: str(folder / name) for name in visible}

@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self._text.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rstrip("/").rpartition("/")[2]
+
     @property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
@@ -40,9 +44,17 @@ class Location:
         return self._system.isDirectory(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
-        entries = self._system.listStatus(self._path) if self.is_folder() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        """The sorted names in this folder; none if it doesn't exist. They cross from the JVM as one text."""
+        if not self.is_folder():
+            return []
+        java = self.spark._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def holds(self, pattern: str) -> bool:
         """Whether a name in this folder matches the glob pattern."""

@@ -13,12 +13,15 @@ from tallyhouse.storage import Location
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table's Parquet files, or else its CSV files `<name>*.csv`, as they arrive, with its declared schema."""
+    """A table's Parquet files, or else its CSV files `<name>*.csv`, as they arrive, with its declared schema.
+
+    A CSV file with another header or an unreadable line stops the stream. Such files need a load, which screens them.
+    """
     reader, location = _reader(spark, max_files).schema(table_schema(name)), table_location(spark, source, name)
     if not location.exists():
         pattern = f"{name}*.csv"
         folder = str(source) if Location(spark, source).holds(pattern) else raw_folder(spark, source)
-        return reader.csv(folder, pathGlobFilter=pattern, **CSV_DIALECT)
+        return reader.csv(folder, pathGlobFilter=pattern, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
     # A file stream must watch a folder or a pattern, so a table of one file is named by a pattern.
     return reader.parquet(str(location if location.is_folder() else Location(spark, source) / f"{{{name}}}.parquet"))
 

@@ -12,26 +12,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total_or_zero
 from tallyhouse.operators.aggregates import greatest_per_key
 from tallyhouse.plans.orders.files import is_customer_line
+from tallyhouse.plans.retail.files import screen_unnumbered
 from tallyhouse.plans.taxi.demand import DISPUTE
 from tallyhouse.plans.text.reports import word_count_filtered
 from tallyhouse.plans.transit.traffic import timed_departures, transit_hourly_by_mode
 from tallyhouse.plans.warehouse.model import BILLING, CALENDAR, SERVICE, unreadable_rows
 from tallyhouse.plans.warehouse.revenue import add_up_revenue, monthly_service_revenue
+from tallyhouse.plans.warehouse.upkeep import faulty_charges
+from tallyhouse.session import cached
 from tallyhouse.sources.delimited import parse_pipe_lines
-from tallyhouse.sources.exports import export_of_line, parse_export
+from tallyhouse.sources.exports import export_of_line, parse_for_reports
 from tallyhouse.sources.lines import number_lines
 from tallyhouse.sources.schemas import ORDERS
-from tallyhouse.sources.screening import ORIGIN, accepted, reject_also, rejected
+from tallyhouse.sources.screening import HEADER, ORIGIN, accepted, rejected
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import (
-    ORDER_FILES,
-    STORE_FILES,
-    WAREHOUSE_FILES,
-    has_table,
-    read_export,
-    sales_in,
-    with_origin,
-)
+from tallyhouse.sources.tables import ORDER_FILES, STORE_FILES, WAREHOUSE_FILES, Exports, has_table, with_origin
 from tallyhouse.streaming.arrivals import first_arrivals, stream_raw_files, stream_table
 from tallyhouse.streaming.sink import keep_up_to_date
 
@@ -72,12 +67,12 @@ def stream_revenue_by_service(
         stream = stream_raw_files(spark, source, WAREHOUSE_FILES, max_files)
 
     def apply(table: StoredTable, name: str, batch: DataFrame) -> None:
-        billing, faulty = (batch, unreadable_rows(batch, "total_brut")) if is_tabular else _screen_billing(batch)
-        services, calendar = (read_export(spark, source, dimension) for dimension in (SERVICE.table, CALENDAR))
-        totals = monthly_service_revenue(billing, services, calendar)
-        table.upsert(name, totals, combine=lambda rows: add_up_revenue(rows, *key), faulty=faulty)
+        dimensions = list(map(Exports(spark, source).rows, (SERVICE.table, CALENDAR)))
+        with cached(batch if is_tabular else _screen_billing(batch)) as rows:
+            faulty = unreadable_rows(rows, "total_brut") if is_tabular else faulty_charges(rows)
+            table.upsert(name, monthly_service_revenue(rows if is_tabular else accepted(rows), *dimensions), faulty)
 
-    return keep_up_to_date(stream, output, key, schema, apply, every)
+    return keep_up_to_date(stream, output, key, schema, apply, every, merge=lambda rows: add_up_revenue(rows, *key))
 
 
 def stream_load_orders(
@@ -97,11 +92,11 @@ def stream_load_orders(
 
     def apply(table: StoredTable, name: str, batch: DataFrame) -> None:
         lines = (batch if is_numbered else number_lines(batch)).where(~is_customer_line())
-        screened = parse_pipe_lines(lines.select(*ORIGIN, "line"), ORDERS)
-        keep_last = partial(greatest_per_key, keys=key, order=ORIGIN)
-        table.upsert(name, accepted(screened), combine=keep_last, faulty=rejected(screened))
+        with cached(parse_pipe_lines(lines.select(*ORIGIN, "line"), ORDERS)) as screened:
+            table.upsert(name, accepted(screened), rejected(screened))
 
-    return keep_up_to_date(stream, output, key, schema, apply, every).drop(*ORIGIN)
+    keep_last = partial(greatest_per_key, keys=key, order=ORIGIN)
+    return keep_up_to_date(stream, output, key, schema, apply, every, merge=keep_last).drop(*ORIGIN)
 
 
 def stream_distinct_customers(
@@ -113,14 +108,21 @@ def stream_distinct_customers(
     every: str | None = None,
 ) -> DataFrame:
     """Append each retail customer to a stored table exactly once, when first seen among the order lines."""
+    key, schema = ["customer_id"], "customer_id string, customer_name string"
+    least_name = F.min("customer_name").alias("customer_name")
     if has_table(spark, source, "superstore"):
-        sales = stream_table(spark, source, "superstore", max_files)
-    else:
-        # Lines needn't be numbered to leave headers out, since a header doesn't fit the schema.
-        sales = sales_in(stream_raw_files(spark, source, STORE_FILES, max_files).withColumn("line_no", F.lit(None)))
-    identified = sales.where(F.col("customer_id").isNotNull())
-    customers = first_arrivals(identified, ["customer_id"], F.min("customer_name").alias("customer_name"))
-    return keep_up_to_date(customers, output, ["customer_id"], every=every)
+        sales = stream_table(spark, source, "superstore", max_files).where(F.isnotnull("customer_id"))
+        return keep_up_to_date(first_arrivals(sales, key, least_name), output, key, every=every)
+
+    def apply(table: StoredTable, name: str, batch: DataFrame) -> None:
+        with cached(batch) as unseen:
+            table.upsert(name, unseen.where(F.isnull("fault")), unseen.where(F.isnotnull("fault")).select("fault.*"))
+
+    # A rejected line passes through the state as a key of its own, and so reaches the quarantine once.
+    lines = screen_unnumbered(stream_raw_files(spark, source, STORE_FILES, max_files), "customer_id", "customer_name")
+    marked = lines.withColumn("fault", F.when(F.col("reason") != HEADER, F.struct("path", "reason", "line")))
+    wanted = marked.where(F.isnotnull("fault") | (F.isnull("reason") & F.isnotnull("customer_id")))
+    return keep_up_to_date(first_arrivals(wanted, [*key, "fault"], least_name), output, key, schema, apply, every)
 
 
 def stream_transit_hourly(
@@ -138,10 +140,11 @@ def stream_transit_hourly(
         return counts.groupBy(*key).agg(F.sum("n_tram").alias("n_tram"), F.sum("n_bus").alias("n_bus"))
 
     def apply(table: StoredTable, name: str, unseen: DataFrame) -> None:
-        table.upsert(name, transit_hourly_by_mode(unseen), combine=add_up)
+        table.upsert(name, transit_hourly_by_mode(unseen))
 
     departures = timed_departures(stream_table(spark, source, "passages", max_files))
-    return keep_up_to_date(first_arrivals(departures, departures.columns), output, key, schema, apply, every)
+    unseen = first_arrivals(departures, departures.columns)
+    return keep_up_to_date(unseen, output, key, schema, apply, every, merge=add_up)
 
 
 def stream_taxi_zone_demand(
@@ -164,7 +167,6 @@ def stream_taxi_zone_demand(
     return keep_up_to_date(demand, output, key, every=every)
 
 
-def _screen_billing(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The billing rows in a batch of raw exports, and its lines that are rejected or have no readable gross amount."""
-    screened = parse_export(number_lines(batch).where(export_of_line() == BILLING), BILLING)
-    return accepted(screened), rejected(reject_also(screened, "bad_total_brut", F.col("total_brut").isNull()))
+def _screen_billing(batch: DataFrame) -> DataFrame:
+    screened = parse_for_reports(number_lines(batch).where(export_of_line() == BILLING), BILLING)
+    return screened.select(*ORIGIN, "line", "reason", "id_service", "id_date", "total_brut", "is_ambiguous")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import temporary_checkpoints
 from tallyhouse.sources.runs import output_folder
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import Combine, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK_STATE = {
@@ -30,18 +30,19 @@ def keep_up_to_date(
     schema: str | None = None,
     apply: Callable[[StoredTable, str, DataFrame], None] | None = None,
     every: str | None = None,
+    merge: Combine | None = None,
 ) -> DataFrame:
     """Apply each batch of changed rows to the table under `output`, and return the table.
 
     The stream ends when it has caught up. With `every`, such as `1 minute`, it keeps running instead. By default a
-    batch has the table's schema and is upserted as it is.
+    batch has the table's schema and is upserted as it is; see `StoredTable` for `merge`.
     """
     spark = stream.sparkSession
     folder = output_folder(spark, output)
-    table = StoredTable(spark, folder / "table", StructType.fromDDL(schema) if schema else stream.schema, key)
+    table = StoredTable(spark, folder / "table", StructType.fromDDL(schema) if schema else stream.schema, key, merge)
 
     def store(batch: DataFrame, number: int) -> None:
-        if (name := f"batch-{number}") in table.deliveries():
+        if (name := f"batch-{number}") == table.last_delivery:
             # The table has this batch, but the stream's state takes it in only if it is computed again.
             batch.write.format("noop").mode("append").save()
         else:

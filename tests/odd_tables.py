@@ -33,7 +33,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    return tables | {"export_lines": _export_lines(chance)}
 
 
 def _draw(chance: random.Random, n_rows: int, **columns) -> list[dict]:
@@ -120,6 +120,21 @@ def _file_lines(chance: random.Random) -> list[dict]:
     ]
 
 
+def _export_lines(chance: random.Random) -> list[dict]:
+    pick = chance.choice
+    moments = ["2024-12-31 23:59:59", "2025-01-01 00:00:00", "2025-03-09 02:30:00", "2023-02-29 00:00:00", "2020-01-01"]
+    moments += ["", "0000-01-01 00:00:00", "2020-01-01T00:00:00", "2020-01-01 24:00:00", "2020-01-01 00:00:00.5"]
+    makers = {
+        "intervention.csv": lambda: ",".join(chance.choices(KEYS[1:7] * 4 + KEYS[-6:], k=pick([2, 3, 3, 3, 4]))),
+        "utilisateurs_statique.csv": lambda: pick(KEYS) + "," * pick([7, 8, 8, 8, 9]) + pick(moments),
+    }
+    return [
+        {"folder": "warehouse", "file_name": name, "line_no": number, "line": make()}
+        for name, make in makers.items()
+        for number in range(1, 101)
+    ]
+
+
 def _superstore(chance: random.Random) -> list[dict]:
     texts, days = [None, *LABELS], [None, date(2024, 1, 1), date(2024, 1, 31), date(2025, 1, 2)]
     money = _decimals("5", "-5", "0", "1.2345", "99999999999999.9999")
@@ -153,6 +168,8 @@ def _warehouse(chance: random.Random) -> dict[str, list[dict]]:
         {"id_utilisateur": 99, "id_service": 99, "id_date": 1, "total_brut": gross, "date_export": day}
         for gross, day in (("7", EXPORT_DAYS[0]), ("-7,00", EXPORT_DAYS[-1]))
     ]
+    for number, row in enumerate(billing):
+        row["quantite_consommee"] = ["1", "-1", ",125", "2,5", "0,0001", None, "0"][number % 7]
     costs = ["cout_total", "cout_electricite", "cout_maintenance", "cout_materiel", "cout_personnel"]
     amounts = dict.fromkeys([*costs, "cout_theorique_max"], AMOUNTS)
     assets = _draw(chance, 500, **keys, id_ressource=ids, **amounts, date_export=EXPORT_DAYS)

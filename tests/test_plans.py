@@ -9,7 +9,7 @@ from tallyhouse.plans.retail.files import screen_fields
 from tallyhouse.plans.text import reports as text
 from tallyhouse.plans.warehouse.marts import key_subtotals
 from tallyhouse.sources.screening import accepted
-from tallyhouse.sources.tables import read_delivery, read_export, read_text_lines, sales_in
+from tallyhouse.sources.tables import read_delivery, read_export, read_text_lines, screen_sales
 from tests.support import plan_of, sample_folder, settings
 
 
@@ -67,5 +67,5 @@ def test_top_rows_are_picked_before_they_are_gathered(spark, sample):
 
 def test_the_widest_parser_stays_small_enough_for_the_jvm_to_compile(spark, sample):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        code = plan_of(sales_in(read_delivery(spark, sample, "store")), "codegen")
+        code = plan_of(accepted(screen_sales(read_delivery(spark, sample, "store"))), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -113,15 +113,40 @@ def test_upserts_replace_by_key_through_several_rewrites(spark, output):
 
 def test_a_delivery_is_applied_once_whether_stopped_or_repeated(spark, output, either_size):
     first, second = frame(spark, [("a", 1), (None, 1)], COUNTS), frame(spark, [(None, 2), ("b", 2)], COUNTS)
-    counts_table(spark, output).upsert("first", first, add_up)
+    totals = partial(counts_table, spark, output, merge=add_up)
+    totals().upsert("first", first)
     with stopped_at(Run, "write_json"):
-        counts_table(spark, output).upsert("second", second, add_up, faulty=second)
-    assert_rows(counts_table(spark, output).read(), [("a", 1), (None, 1)])
+        totals().upsert("second", second, faulty=second)
+    assert_rows(totals().read(), [("a", 1), (None, 1)])
     for _ in range(2):
-        counts_table(spark, output).upsert("second", second, add_up, faulty=second)
-    table = counts_table(spark, output)
-    assert_rows(table.read(), [("a", 1), (None, 3), ("b", 2)])
-    assert (table.deliveries(), table.quarantined().count()) == (["first", "second"], 2)
+        totals().upsert("second", second, faulty=second)
+    assert_rows(totals().read(), [("a", 1), (None, 3), ("b", 2)])
+    assert (totals().deliveries(), totals().quarantined().count()) == (["first", "second"], 2)
+
+
+@pytest.mark.parametrize("merge, last_total", [(None, 1), (add_up, 8)])
+def test_small_upserts_read_one_marker_and_never_a_large_base(spark, output, merge, last_total):
+    table = partial(counts_table, spark, output, merge=merge, max_changes=2)
+    table().upsert("base", spark.range(20_000).select(F.md5(F.col("id").cast("string")), "id").toDF("key", "n"))
+    base = str(latest_run(spark, output, "version").folder)
+    with (
+        mock.patch.object(Run, "read_table", autospec=True, side_effect=Run.read_table) as reads,
+        mock.patch.object(Run, "saved_notes", autospec=True, side_effect=Run.saved_notes) as markers,
+    ):
+        for number in range(8):
+            table().upsert(str(number), frame(spark, [("hot", 1)], COUNTS))
+    assert markers.call_count == 8 and base not in {str(call.args[0].folder) for call in reads.call_args_list}
+    assert len(latest_run(spark, output, "version").saved_notes()["live"]) <= 3
+    assert (table().read().count(), table().read().where("key = 'hot'").first().n) == (20_001, last_total)
+
+
+def test_a_step_counts_only_with_its_marker(spark, output):
+    run = start_run(spark, output, "job")
+    # This stands for what a killed process leaves: some of a step's files, and no marker.
+    spark.range(1).write.parquet(run.path("numbers/table"))
+    for size in (3, 5):
+        run.steps({"numbers": lambda step: step.write_table(spark.range(size))})
+    assert run.step("numbers").read_table().count() == 3
 
 
 def test_a_load_takes_each_file_once_and_accounts_for_every_line(spark, output):
@@ -137,11 +162,14 @@ def test_a_load_takes_each_file_once_and_accounts_for_every_line(spark, output):
         assert_rows(load_new_files(both, parse_numbers, output, "load"), [("a", 2, 1), ("a", 3, 1), ("b", 2, 2)])
 
 
-def test_a_loaded_file_that_has_grown_gives_a_warning(spark, output):
-    load_new_files(numbered(spark, "N", "1", file_name="grown"), parse_numbers, output, "load")
-    with pytest.warns(UserWarning, match="grown"):
-        loaded = load_new_files(numbered(spark, "N", "1", "2", file_name="grown"), parse_numbers, output, "load")
-    assert loaded.count() == 1
+def test_a_load_takes_the_added_lines_of_a_grown_file_and_warns_of_an_edited_one(spark, output):
+    def load(*lines: str):
+        return load_new_files(numbered(spark, "N", *lines, file_name="log"), parse_numbers, output, "load").select("n")
+
+    load("1", "2")
+    assert_rows(load("1", "2", "3"), zip([1, 2, 3]))
+    with pytest.warns(UserWarning, match="log"):
+        assert_rows(load("1", "5"), zip([1, 2, 3, 1, 5]))
 
 
 def test_a_load_that_loses_a_line_does_not_complete(spark, output):

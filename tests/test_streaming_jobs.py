@@ -101,7 +101,8 @@ def test_raw_billing_exports_are_totalled_and_screened(spark, source, output):
 
 def test_csv_files_are_streamed_without_their_headers(spark, source):
     sales, passages = ["ROW_ID" + ",NAME" * 20, '1,,,,,7,"Ann, Ltd"' + "," * 14], ["Quay,1,bus,2025-03-09 02:30:00,1,0"]
-    write_files(source, {"store/a.csv": sales, "passages_1.csv": ["HEADER", *passages * 2]})
+    header = "stop_name,line,mode,departure_ts,journey_id,direction"
+    write_files(source, {"store/a.csv": sales, "passages_1.csv": [header, *passages * 2]})
     write_table(source, "taxi_zones", [])
     assert_rows(jobs.stream_distinct_customers(spark, source), [("7", "Ann, Ltd")])
     assert_rows(jobs.stream_transit_hourly(spark, source), [("Quay", datetime(2025, 3, 9, 2), 0, 1)])

@@ -15,7 +15,8 @@ def call(stop: str, seconds: float, mode: str = "tram", line: int = 1, journey:
 
 
 def test_the_timetable_can_be_csv_files(spark, source):
-    write_files(source, {"passages_1.csv": ["HEADER", *['"Quay, north",4,tram,2025-03-09 02:30:00,1,0'] * 2]})
+    header = "stop_name,line,mode,departure_ts,journey_id,direction"
+    write_files(source, {"passages_1.csv": [header, *['"Quay, north",4,tram,2025-03-09 02:30:00,1,0'] * 2]})
     levels = jobs.transit_traffic_levels(spark, source, medium_from=1, high_from=2)
     assert_rows(levels, [("Quay, north", date(2025, 3, 9), 2, 2, 0, "fort", "faible")])
 

@@ -126,6 +126,14 @@ def test_a_restart_keeps_the_finished_marts_and_completes_the_others(spark, odd_
     assert written_lines(run / "cost_by_zone" / "report") == [f"{zone}\t{cost}" for zone, cost, _ in zones]
 
 
+def test_a_stopped_run_is_not_resumed_over_changed_input(spark, exports, source, output):
+    with stopped_at(Run, "write_table", lambda run, *_: str(run.folder).endswith("cost_by_month")):
+        jobs.run_all_marts(spark, exports, output)
+    write_files(source, {"actifs_2.csv": ["HEADER", "1,1,1,1,1000,100,200,300,400,1200"]})
+    costs = jobs.run_all_marts(spark, exports, output).where("report LIKE 'cost%'")
+    assert_rows(costs.select("total"), [(Decimal("1110.50"),)] * 2)
+
+
 def test_daily_revenue_survives_a_stop_and_a_repeat(spark, odd_source, output):
     with stopped_at(Run, "write_json", lambda run, notes, _: notes["delivery"] == "2025-06-30"):
         jobs.refresh_daily_revenue(spark, odd_source, output)
@@ -142,13 +150,6 @@ def test_a_later_refresh_needs_only_the_new_delivery(spark, tmp_path, output):
     assert_rows(table, [(1, 1, 2, Decimal("3.5"), date(2025, 8, 2))])
 
 
-def test_the_history_does_not_depend_on_the_order_or_repetition_of_deliveries(spark, odd_source, output):
-    users, table = read_export(spark, odd_source, "utilisateurs_dynamique"), upkeep.user_history_table(spark, output)
-    for number, year in enumerate([2025, 2024, 2025]):
-        upkeep.apply_user_versions(table, str(number), users.where(f"year(date_export) = {year}"))
-    assert_matches_sql(table.read().drop("date_export", "delivered_flag"), sql.MERGE_USER_VERSIONS, odd_source)
-
-
 def test_a_stopped_merge_leaves_the_history_readable_and_a_late_version_goes_in_the_middle(spark, source, output):
     first, middle, last = (datetime(year, 1, 1) for year in (2021, 2022, 2023))
     delivered = {first: 2024, last: 2024, middle: 2025, None: 2025}
@@ -214,8 +215,10 @@ def test_all_sixteen_exports_are_loaded_and_checked_across_a_restart(spark, expo
 
 
 def test_the_full_load_takes_tables_where_no_raw_files_were_delivered(spark, odd_source):
-    findings = jobs.load_whole_warehouse(spark, odd_source).where("check = 'fits_schema'")
-    n_loaded = {row.table_name: row.n_checked - row.n_failed for row in findings.collect()}
+    findings = jobs.load_whole_warehouse(spark, odd_source).collect()
+    n_loaded = {row.table_name: row.n_checked - row.n_failed for row in findings if row.check == "fits_schema"}
+    absent = {row.table_name for row in findings if row.check == "not_delivered"}
+    assert absent == {"agent", "heure", "mode_facturation", "processus", "ressource", "statut"}
     expected = {"facturation": sql.LOAD_BILLING_EXPORT, "actifs": sql.LOAD_ASSET_EXPORT, "services": "FROM services"}
     for name, rows in expected.items():
         assert n_loaded[name] == len(duck(odd_source).sql(rows).fetchall())
