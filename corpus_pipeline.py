@@ -18,6 +18,7 @@ from tallyhouse.llm.jobs import WORD_TOKENIZER, is_held_out, read_corpus_table,
 from tallyhouse.llm.pii_examples import example_table
 from tallyhouse.session import build_session, temporary_checkpoints
 from tallyhouse.sources.runs import resume_run
+from tallyhouse.sources.tables import table_location
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -63,8 +64,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the table `documents`, keeping each one's result in a run folder under `output`."""
-    docs = read_corpus_table(spark, sf_dir)
-    with resume_run(spark, output, "corpus_pipeline", {"source": sf_dir}) as this_run:
+    docs, inputs = read_corpus_table(spark, sf_dir), [str(table_location(spark, sf_dir, "documents"))]
+    with resume_run(spark, output, "corpus_pipeline", {}, inputs) as this_run:
         for name, stage in STAGES:
             with temporary_checkpoints():
                 done = this_run.steps({name: lambda step: step.write_table(stage(spark, docs, sf_dir))})
