@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import crf
 from tallyhouse.llm.batches import as_objects, lists_of, offsets_of, owners, per_text, ranges, runs, split_words
 from tallyhouse.llm.columns import let, text_of, with_fields
-from tallyhouse.operators.topk import top_k_per_group
+from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.skew import join_lookup
 
 UNDETERMINED = "und"
 
@@ -45,16 +46,7 @@ def train(labelled: DataFrame, sample_size: int = 1000, excerpt_length: int = 40
     The sample is drawn by a hash of doc_id and text, and divided evenly among the languages; allow some 200 rows for
     each. Rows without a language or a letter are skipped. If none is left, the model's only language is `und`.
     """
-    draw = F.xxhash64("doc_id", "text")
-
-    def excerpt(text):
-        return F.substring(text, F.pmod(draw, F.greatest(F.length(text) - excerpt_length, F.lit(1))) + 1, excerpt_length)
-
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = usable.select(F.col("lang").cast("string"), draw.alias("draw"), let(text_of(), excerpt).alias("excerpt"))
-    by_turn = top_k_per_group(rows, sample_size, ["lang"], ["draw", "excerpt"]).orderBy("pos", "lang")
-    sample = by_turn.limit(sample_size).select("lang", "excerpt").collect()
-
+    sample = _sample(labelled, sample_size, excerpt_length).collect()
     languages = sorted({lang for lang, _ in sample}) or [UNDETERMINED]
     words, labels, words_per_text = _code_switched([(languages.index(lang), text.split()) for lang, text in sample])
     spellings = Counter(_spellings(_letters(words)))
@@ -76,6 +68,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, per_text(docs, partial(_identify, model), _RESULT))
 
 
+def _sample(labelled: DataFrame, size: int, excerpt_length: int) -> DataFrame:
+    """(lang, excerpt) of the rows whose turn comes first. A row's turn is its draw's expected rank in its language."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+
+    def excerpt(text: Column) -> Column:
+        return F.substring(text, draw % F.greatest(F.length(text) - excerpt_length, F.lit(1)) + 1, excerpt_length)
+
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    rows = join_lookup(usable, count_by(usable, "lang"), ["lang"]).withColumn("turn", draw / 2.0**63 * F.col("n"))
+    early = rows.where(F.col("turn") < size).select("turn", "lang", let(text_of(), excerpt).alias("excerpt"))
+    return early.orderBy(*early.columns).limit(size).select(F.col("lang").cast("string"), "excerpt")
+
+
 def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     words, words_per_text = split_words(texts)
     features, n_letters = _features(words, model.lexicon)
