@@ -1,5 +1,6 @@
 """Working on texts inside a task, a bounded Arrow batch at a time."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from tallyhouse.llm.columns import text_of
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 REMEMBERED_WORD_BYTES = 32 << 20
 LONG_TASK_BYTES = 128 << 20
 
@@ -35,11 +36,29 @@ def per_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns:
     """A column of `compute(texts)`, which is given slices of the `text` of `docs` and returns a value for each."""
     limit_arrow_batches(docs.sparkSession)
 
-    def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)]) for texts in batches)
+        _release_memory()
 
     # The flag only keeps Catalyst from copying the call into a later filter, which would compute it twice.
-    return F.arrow_udf(over_batch, returns).asNondeterministic()(text_of())
+    return F.arrow_udf(over_batches, returns).asNondeterministic()(text_of())
+
+
+def task(work: Callable[..., Iterator[pa.RecordBatch]], *arguments: object) -> Callable:
+    """`work(*arguments, batches)` as a function for `mapInArrow`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(*arguments, batches)
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, each of which would otherwise hold its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

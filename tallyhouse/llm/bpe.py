@@ -25,6 +25,7 @@ from tallyhouse.llm.batches import (
     limit_arrow_batches,
     lists_of,
     runs,
+    task,
     unlisted,
 )
 from tallyhouse.llm.columns import let, literal, text_of
@@ -66,9 +67,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     return (
         in_long_tasks(docs)
         .select("doc_id", words.alias("words"))
-        .mapInArrow(partial(_list_words, byte_ids), f"{doc_id}, kind tinyint, values array<int>")
+        .mapInArrow(task(_list_words, byte_ids), f"{doc_id}, kind tinyint, values array<int>")
         .withColumn("values", F.when(F.col("kind") == _WORD, _merged(values, vocabulary)).otherwise(values))
-        .mapInArrow(_spell_texts, f"{doc_id}, ids array<int>")
+        .mapInArrow(task(_spell_texts), f"{doc_id}, ids array<int>")
     )
 
 

@@ -6,15 +6,15 @@ A star's edges are dealt by their leaves, so a huge component is never gathered
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import task
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.session import measured
+from tallyhouse.session import durable, measured
 
 EDGES_PER_TASK = 500_000
 EDGES = "node bigint, parent bigint"
@@ -25,7 +25,7 @@ def roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     while True:
         edges, n_edges = measured(edges, F.count("*"))
         dealt = edges.distinct().repartition(n_edges // edges_per_task + 1, "node")
-        edges, _ = measured(dealt.mapInArrow(partial(_contract, 2 * edges_per_task), EDGES), F.count("*"))
+        edges = durable(dealt.mapInArrow(task(_contract, 2 * edges_per_task), EDGES))
         if _are_stars(edges):
             return edges.toDF("node", "root")
         edges = _hooked_and_shortened(edges)

@@ -6,7 +6,6 @@ length takes the n-th slot of that length.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -26,6 +25,7 @@ from tallyhouse.llm.batches import (
     owners,
     ranges,
     split_words,
+    task,
 )
 from tallyhouse.llm.columns import text_of, unpacked
 from tallyhouse.llm.configurations import Configuration, plan_sequences
@@ -46,7 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     piece that holds `end_id`. Null and repeated doc_ids pass through, and other columns are ignored.
     """
     limit_arrow_batches(docs.sparkSession)
-    cut = partial(_cut_batches, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
+    cut = task(_cut_batches, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = in_long_tasks(docs).select("doc_id", text_of().alias("text"))
     return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary")

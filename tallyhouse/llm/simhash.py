@@ -25,6 +25,7 @@ from tallyhouse.llm.batches import (
     ranges,
     slices_by_weight,
     split_words,
+    task,
     unlisted,
 )
 from tallyhouse.llm.components import EDGES, roots, stars, unite
@@ -147,7 +148,7 @@ def _links(distinct: DataFrame, n_distinct: int, radius: int, slice_size: int) -
         .agg(F.collect_list(value).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
-        .mapInArrow(partial(_spanning_edges, radius), EDGES)
+        .mapInArrow(task(_spanning_edges, radius), EDGES)
     )
 
 

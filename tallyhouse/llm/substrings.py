@@ -24,6 +24,7 @@ from tallyhouse.llm.batches import (
     ranges,
     runs,
     split_words,
+    task,
     text_slices,
 )
 from tallyhouse.llm.columns import let, text_of, unpacked
@@ -75,7 +76,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select(*_document_key(), text_of().alias("text"))
-        .mapInArrow(partial(_hash_batches, window, n_shards), _WINDOWS)
+        .mapInArrow(task(_hash_batches, window, n_shards), _WINDOWS)
         .repartitionById(n_shards, F.col("shard"))
         .withColumn("first_document", first_document)
         .where(F.col("hash").isNull() | (F.col("doc_id") > F.col("first_document")))
