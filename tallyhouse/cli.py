@@ -22,7 +22,9 @@ from tallyhouse.session import build_session, temporary_checkpoints
 from tallyhouse.sources.runs import start_run
 from tallyhouse.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: job
     for module in (text, retail, orders, deliveries, warehouse, transit, taxi, streaming)
     for name, job in vars(module).items()
@@ -30,18 +32,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Its output goes under `--output`; without that, its first rows are shown."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run one of `jobs`. Its output goes under `--output`; without that, its first rows are shown."""
+    options = vars(_parser(jobs).parse_args(argv))
     name, source, output = options.pop("job"), options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     with temporary_checkpoints():
-        _run(build_session(), name, source, output, options)
+        _run(build_session(), name, jobs[name], source, output, options)
 
 
-def _run(spark: SparkSession, name: str, source: str, output: str | None, options: dict) -> None:
-    job = JOBS[name]
+def _run(spark: SparkSession, name: str, job: Job, source: str, output: str | None, options: dict) -> None:
     if output is None:
         job(spark, source, **options).show(truncate=False)
     elif "output" in inspect.signature(job).parameters:
@@ -51,10 +52,10 @@ def _run(spark: SparkSession, name: str, source: str, output: str | None, option
             run.write_table(job(spark, source, **options))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("source", help="the folder of Parquet tables or raw files")
         command.add_argument("--output", help="the folder under which to write")
