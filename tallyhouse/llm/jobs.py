@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, language, licenses, packing, pii, search, simhash, substrings, warc
+from tallyhouse.llm import bpe, fingerprints, language, licenses, packing, pii, search, simhash, substrings, warc
 from tallyhouse.llm.columns import text_of, words_of
 from tallyhouse.llm.pii_examples import example_table
 from tallyhouse.sources.runs import start_run
@@ -80,6 +80,11 @@ def archive_pages(spark: SparkSession, source: str, output: str | None = None, *
     )
 
 
+def sketch_documents(spark: SparkSession, source: str, *, scale: int = fingerprints.SCALE) -> DataFrame:
+    """Give every document a sketch of one shingle in `scale`, to be stored and compared with later documents."""
+    return read_corpus_table(spark, source).select("doc_id", fingerprints.sketch(text_of(), scale=scale).alias("sketch"))
+
+
 def pack_documents(
     spark: SparkSession, source: str, *, capacity: int = packing.CAPACITY, tokenizers: str | None = None
 ) -> DataFrame:
