@@ -13,7 +13,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, sample_folder, settin
 def comparisons(request, spark, odd_source, empty_source) -> Iterator[dict[str, Future]]:
     """Starts the selected comparisons a few at a time, since a small job mostly waits for its own planning."""
     source = {"sample": sample_folder("sf0.01"), "empty": empty_source}.get(request.param, odd_source)
-    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if item.obj is test_job_matches_its_sql]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:
@@ -29,10 +29,12 @@ def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_estimates_models_and_the_full_load_lack_sql():
+def test_only_estimates_models_the_full_load_and_loads_of_raw_files_lack_sql():
     assert {name for name in JOBS if not sql_of(name)} == {
         "approx_distinct_users_by_service",
         "approx_frequent_words",
+        "load_timetable_files",
+        "load_trip_files",
         "load_whole_warehouse",
         "taxi_dispute_model",
         "taxi_fare_model",

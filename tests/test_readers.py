@@ -98,9 +98,9 @@ def test_totals_survive_writing_and_reading_back(spark, output):
     assert_rows(scan_kv_tsv(spark, path), rows)
 
 
-def test_short_and_non_numeric_totals_are_dropped(spark, source):
+def test_only_short_and_non_numeric_totals_are_dropped(spark, source):
     write_files(source, {"a.tsv": ["a\t1\t\t", "b", "c\t", "d\tx", "e\t1\t2", ""]})
-    assert_rows(scan_kv_tsv(spark, str(source)), [("a", 1)])
+    assert_rows(scan_kv_tsv(spark, str(source)), [("a", 1), ("e", 1)])
 
 
 def test_a_missing_table_is_an_error_and_other_tables_are_not_read_as_text(spark, source):
