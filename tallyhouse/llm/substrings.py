@@ -2,12 +2,13 @@
 
 Every window of consecutive words gets a Rabin-Karp hash. Spark brings equal hashes together and finds the first
 document of each, and the windows of later documents are merged into maximal intervals, which are cut out.
+Windows cross the shuffle in packets, one array per field, where all but the hash compress to a few bytes a window.
 
 Windows are compared by two independent hashes: one chooses the shuffle partition, and all 64 bits of the other must
 agree there. A window is thus mistaken for another with the chance (windows in its partition) / 2**64, about 1e-12.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import (
     as_objects,
     limit_arrow_batches,
+    lists_of,
     offsets_of,
     owners,
     ranges,
@@ -36,9 +38,10 @@ WINDOW = 13
 _BASE = 0x9E3779B97F4A7C15
 # `variant`, a hash of the text, keeps apart different texts that share an id.
 _DOCUMENT = ["doc_id", "variant"]
-# There is a row per word, so its width matters. `place` is variant << 32 | start, and the bytes that change from row
-# to row stand together, which lets the shuffle compress all others in one piece.
-_WINDOWS = "hash bigint, place bigint, doc_id bigint, size bigint, shard int"
+_WINDOW_FIELDS = {"hash": "bigint", "doc_id": "bigint", "variant": "int", "start": "int", "size": "int"}
+_PACKETS = ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in _WINDOW_FIELDS.items())])
+# A task holds windows back until its packets are worth their overhead, but never many more than `_HELD_WINDOWS`.
+_PACKET_WINDOWS, _HELD_WINDOWS = 256, 1 << 21
 _LOW_HALF = (1 << 32) - 1
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -72,16 +75,18 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     limit_arrow_batches(docs.sparkSession)
     n_shards = shuffle_partitions(docs.sparkSession)
     first_document = F.min("doc_id").over(Window.partitionBy("hash", "shard"))
-    span = F.shiftleft("size", 32) + F.col("place").bitwiseAND(_LOW_HALF)
+    span = F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("start")
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select(*_document_key(), text_of().alias("text"))
-        .mapInArrow(task(_hash_batches, window, n_shards), _WINDOWS)
+        .mapInArrow(task(_hash_batches, window, n_shards), _PACKETS)
         .repartitionById(n_shards, F.col("shard"))
+        .select("shard", F.inline_outer(F.arrays_zip(*_WINDOW_FIELDS)))
+        .select("hash", "shard", *_DOCUMENT, span.alias("span"))
         .withColumn("first_document", first_document)
         .where(F.col("hash").isNull() | (F.col("doc_id") > F.col("first_document")))
-        .groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("variant"))
-        .agg(let(F.collect_set(span), _maximal_intervals).alias("removed"))
+        .groupBy(*_DOCUMENT)
+        .agg(let(F.collect_set("span"), _maximal_intervals).alias("removed"))
     )
 
 
@@ -103,9 +108,29 @@ def _maximal_intervals(spans: Column) -> Column:
 
 
 def _hash_batches(window: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    windows = (rows for docs in slices for rows in _window_rows(docs, window, n_shards))
+    return map(_packets, _gathered(windows, min(_PACKET_WINDOWS * n_shards, _HELD_WINDOWS)))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `n_rows`, but for the last."""
+    held, n_held = [], 0
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            yield from _window_rows(batch[part], window, n_shards)
+        held.append(batch)
+        if (n_held := n_held + len(batch)) >= n_rows:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
+
+
+def _packets(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each shard. The sort is stable, so a document's windows stay together there."""
+    windows = windows.sort_by("shard")
+    heads, sizes = runs(windows["shard"].to_numpy())
+    fields = {name: lists_of(windows[name], sizes) for name in _WINDOW_FIELDS}
+    return pa.record_batch({"shard": windows["shard"].take(heads), **fields})
 
 
 def _window_rows(docs: pa.RecordBatch, window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -130,9 +155,10 @@ def _window_rows(docs: pa.RecordBatch, window: int, n_shards: int) -> Iterator[p
         return pa.record_batch(
             {
                 "hash": hash_column,
-                "place": variants[at].astype(np.int64) << 32 | start[at],
                 "doc_id": doc_ids[at],
-                "size": n_words,
+                "variant": variants[at],
+                "start": start[at].astype(np.int32),
+                "size": n_words.astype(np.int32),
                 "shard": ((spread >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int32),
             }
         )

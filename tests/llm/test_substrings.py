@@ -1,11 +1,12 @@
 import random
+import re
 
 import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import jobs, sql, substrings
 from tests.llm.corpus import documents, keeps_columns, odd_rows, prose, with_columns_named, words
-from tests.support import assert_matches_sql, assert_rows, in_order, sample_folder
+from tests.support import assert_matches_sql, assert_rows, in_order, plan_of, sample_folder
 
 
 def brute_force(rows, window):
@@ -48,6 +49,22 @@ def test_a_batch_of_copies_sends_each_window_once():
     assert [len(rows) for rows in substrings._window_rows(pa.record_batch(copies), 13, 8)] == [100, 499]
 
 
+@pytest.mark.parametrize(("n_shards", "n_batches"), [(1, 5), (8, 2), (5000, 1)])
+def test_packets_hold_every_window_and_wait_for_more_when_shards_are_many(n_shards, n_batches):
+    docs = [{"doc_id": [n], "variant": pa.array([0], pa.int32()), "text": [prose(n, 712)]} for n in range(5)]
+    sent = list(substrings._hash_batches(13, n_shards, map(pa.record_batch, docs)))
+    packets = [packet for batch in sent for packet in batch.to_pylist()]
+    places = [place for packet in packets for place in zip(packet["doc_id"], packet["start"], strict=True)]
+    assert sorted(places) == [(n, start) for n in range(5) for start in range(700)]
+    assert len(sent) == n_batches and all(len(batch["shard"].unique()) == len(batch) for batch in sent)
+
+
+def test_windows_are_shuffled_only_in_packets(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "repeat('word ', 20) AS text")
+    steps = re.findall(r"^\(\d+\) (Exchange|Generate|Window)", plan_of(substrings.repeated_intervals(docs)), re.MULTILINE)
+    assert steps == ["Exchange", "Generate", "Window", "Exchange"]
+
+
 def test_the_job_matches_sql(spark):
     folder = sample_folder("sf0.01")
     assert assert_matches_sql(jobs.remove_repeated_passages(spark, folder), sql.REMOVE_REPEATED_PASSAGES, folder) > 0
