@@ -14,8 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from tallyhouse.llm.batches import (
     WordCodes,
@@ -34,6 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The kinds of row that pass through a task: a new word, a text as word codes, and the sign to forget all words.
 _WORD, _TEXT, _FORGET = range(3)
+# The code points among which Unicode places letters and digits: its first four planes, without the surrogates.
+_SCRIPT_POINTS = (range(0xD800), range(0xE000, 0x20000), range(0x20000, 0x40000))
 
 
 class Vocabulary(NamedTuple):
@@ -56,13 +59,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     """Return (doc_id, ids) for every row of `docs`. Each match of `pattern` is encoded on its own.
 
     There are no special tokens. A null or empty text has no ids; null and repeated doc_ids pass through; other columns
-    are ignored. Where equal pairs overlap, the leftmost merges. Letters and digits are those of the JVM's Unicode
-    version. A word costs its length times the number of different merges in it, so long runs are cheap.
+    are ignored. Where equal pairs overlap, the leftmost merges. Letters and digits count as such even if they are newer
+    than the JVM. A word costs its length times the number of different merges in it, so long runs are cheap.
     """
     limit_arrow_batches(docs.sparkSession)
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
-    words = F.regexp_extract_all(text_of(), F.lit(f"(?U){pattern}"), 0)
+    words = F.regexp_extract_all(text_of(), F.lit(_java_pattern(docs.sparkSession, pattern)), 0)
     values = F.col("values")
     return (
         in_long_tasks(docs)
@@ -83,6 +86,26 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(piece_of, token)), "").cast("binary")
 
 
+def _java_pattern(spark: SparkSession, pattern: str) -> str:
+    """The pattern with its letters and digits completed by those that the JVM's older Unicode tables lack."""
+    for category in (r"\p{L}", r"\p{N}"):
+        (unknown,) = spark.sql("SELECT regexp_replace(?, ?, '')", [_members(category), f"{category}+"]).first()
+        if unknown:
+            points = np.frombuffer(unknown.encode("utf-32-le"), "<i4")
+            starts, sizes = runs(points - np.arange(len(points)))
+            added = "".join(rf"\x{{{first:x}}}-\x{{{first + n - 1:x}}}" for first, n in zip(points[starts], sizes))
+            # Only code points that the JVM holds to be unassigned are compared with the ranges.
+            pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{added}]]]")
+    return f"(?U){pattern}"
+
+
+@lru_cache
+def _members(category: str) -> str:
+    """All characters of a Unicode category, in order, by the tables that tokenizer libraries split with."""
+    others_removed = normalizers.Replace(Regex(f"[^{category}]+"), "")
+    return "".join(others_removed.normalize_str("".join(map(chr, points))) for points in _SCRIPT_POINTS)
+
+
 def _merged(word: Column, vocabulary: Vocabulary) -> Column:
     """Fold the merges over the byte ids of one word. Each step merges every pair of the lowest rank present."""
     rank_map = _rank_map(vocabulary)

@@ -1,6 +1,7 @@
 import base64
 import random
 import re
+import sys
 from hashlib import sha256
 
 import pytest
@@ -30,6 +31,15 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     assert_rows(decoded, [(doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows])
 
 
+def test_every_code_point_ends_a_word_where_tiktoken_ends_it(spark):
+    vocabulary, expected_ids = load()
+    points = [*range(0xD800), *range(0xE000, 0x34000), *range(0x34000, sys.maxunicode, 997)]
+    # After a letter or a digit, the apostrophe starts a contraction. After any other sign it doesn't.
+    rows = [(n, "".join(f"{chr(point)}'s " for point in points[n::64])) for n in range(64)]
+    found = dict(bpe.encode(documents(spark, rows, 8), vocabulary).collect())
+    assert [n for n, text in rows if found[n] != expected_ids(text)] == []
+
+
 def test_a_task_that_must_forget_its_words_stays_right(spark, monkeypatch):
     monkeypatch.setattr(batches, "REMEMBERED_WORD_BYTES", 2000)
     vocabulary, expected_ids = load()
