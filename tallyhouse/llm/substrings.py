@@ -72,15 +72,10 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Return (doc_id, variant, removed) for the documents that repeat a window of an earlier one."""
     if window < 1:
         raise ValueError(f"a window must have at least one word, not {window}")
-    limit_arrow_batches(docs.sparkSession)
-    n_shards = shuffle_partitions(docs.sparkSession)
     first_document = F.min("doc_id").over(Window.partitionBy("hash", "shard"))
     span = F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("start")
     return (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(*_document_key(), text_of().alias("text"))
-        .mapInArrow(task(_hash_batches, window, n_shards), _PACKETS)
-        .repartitionById(n_shards, F.col("shard"))
+        _shuffled_packets(docs, window, shuffle_partitions(docs.sparkSession))
         .select("shard", F.inline_outer(F.arrays_zip(*_WINDOW_FIELDS)))
         .select("hash", "shard", *_DOCUMENT, span.alias("span"))
         .withColumn("first_document", first_document)
@@ -90,6 +85,22 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _shuffled_packets(docs: DataFrame, window: int, n_shards: int) -> DataFrame:
+    """The packets of all windows, one partition to a shard.
+
+    Where a repeat is sent depends on the other documents of its batch. A task that is run again must send what it sent
+    before, since some shards may be finished, so it sorts its documents: a shuffle would hand them over in any order.
+    """
+    limit_arrow_batches(docs.sparkSession)
+    return (
+        docs.where(F.col("doc_id").isNotNull())
+        .select(*_document_key(), text_of().alias("text"))
+        .sortWithinPartitions(*_DOCUMENT)
+        .mapInArrow(task(_hash_batches, window, n_shards), _PACKETS)
+        .repartitionById(n_shards, F.col("shard"))
+    )
+
+
 def _document_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("variant")]
 

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.llm import jobs, sql, substrings
 from tests.llm.corpus import documents, keeps_columns, odd_rows, prose, with_columns_named, words
-from tests.support import assert_matches_sql, assert_rows, in_order, plan_of, sample_folder
+from tests.support import assert_matches_sql, assert_rows, in_order, plan_of, sample_folder, settings
 
 
 def brute_force(rows, window):
@@ -65,6 +65,14 @@ def test_windows_are_shuffled_only_in_packets(spark):
     assert steps == ["Exchange", "Generate", "Window", "Exchange"]
 
 
+def test_a_task_that_gets_its_documents_in_another_order_sends_the_same_packets(spark):
+    rows = [(n, f"{prose(n % 3, 30)} {prose(n + 9, 5)}") for n in range(20)]
+    attempts = [spark.createDataFrame(order, "doc_id bigint, text string") for order in (rows, rows[::2] + rows[1::2])]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        first, second = (in_order(substrings._shuffled_packets(docs.coalesce(1), 13, 8).collect()) for docs in attempts)
+    assert first == second
+
+
 def test_the_job_matches_sql(spark):
     folder = sample_folder("sf0.01")
     assert assert_matches_sql(jobs.remove_repeated_passages(spark, folder), sql.REMOVE_REPEATED_PASSAGES, folder) > 0
