@@ -32,6 +32,16 @@ def in_long_tasks(docs: DataFrame) -> DataFrame:
     return docs.coalesce(min(n_tasks, np.iinfo(np.int32).max))
 
 
+def source_bytes(docs: DataFrame) -> int:
+    """The size of the largest table that `docs` is read from, or 0 if Spark knows that of none."""
+    unknown = docs.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    # Only files have a measured size. A checkpoint inherits an estimate, which a join inflates without limit.
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
+    return max((size for size in sizes if size < unknown), default=0)
+
+
 def per_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column of `compute(texts)`, which is given slices of the `text` of `docs` and returns a value for each."""
     limit_arrow_batches(docs.sparkSession)

@@ -25,6 +25,7 @@ from tallyhouse.llm.batches import (
     owners,
     ranges,
     runs,
+    source_bytes,
     split_words,
     task,
     text_slices,
@@ -34,6 +35,8 @@ from tallyhouse.operators.skew import join_lookup
 from tallyhouse.session import shuffle_partitions
 
 WINDOW = 13
+# The stored bytes of documents whose windows, some seven million, one task can sort in memory.
+SHARD_BYTES = 32 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 # `variant`, a hash of the text, keeps apart different texts that share an id.
@@ -75,7 +78,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     first_document = F.min("doc_id").over(Window.partitionBy("hash", "shard"))
     span = F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("start")
     return (
-        _shuffled_packets(docs, window, shuffle_partitions(docs.sparkSession))
+        _shuffled_packets(docs, window, _shard_count(docs))
         .select("shard", F.inline_outer(F.arrays_zip(*_WINDOW_FIELDS)))
         .select("hash", "shard", *_DOCUMENT, span.alias("span"))
         .withColumn("first_document", first_document)
@@ -85,6 +88,11 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _shard_count(docs: DataFrame) -> int:
+    """Adaptive execution never divides a shard, so their number has to grow with the input."""
+    return max(shuffle_partitions(docs.sparkSession), source_bytes(docs) // SHARD_BYTES)
+
+
 def _shuffled_packets(docs: DataFrame, window: int, n_shards: int) -> DataFrame:
     """The packets of all windows, one partition to a shard.
 

@@ -4,7 +4,8 @@ import re
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import jobs, sql, substrings
+from tallyhouse.llm import batches, jobs, sql, substrings
+from tallyhouse.session import durable
 from tests.llm.corpus import documents, keeps_columns, odd_rows, prose, with_columns_named, words
 from tests.support import assert_matches_sql, assert_rows, in_order, plan_of, sample_folder, settings
 
@@ -73,6 +74,15 @@ def test_a_task_that_gets_its_documents_in_another_order_sends_the_same_packets(
     assert first == second
 
 
-def test_the_job_matches_sql(spark):
+def test_shards_grow_with_the_files_read_and_not_with_estimates(spark, monkeypatch):
+    docs = jobs.read_corpus_table(spark, sample_folder("sf0.01"))
+    monkeypatch.setattr(substrings, "SHARD_BYTES", batches.source_bytes(docs) // 40)
+    joined = docs.join(docs.select("doc_id"), "doc_id")
+    assert [substrings._shard_count(rows) for rows in (docs, joined, durable(joined))] == [40, 40, 8]
+
+
+@pytest.mark.parametrize("shard_bytes", [substrings.SHARD_BYTES, 50_000])
+def test_the_job_matches_sql(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", shard_bytes)
     folder = sample_folder("sf0.01")
     assert assert_matches_sql(jobs.remove_repeated_passages(spark, folder), sql.REMOVE_REPEATED_PASSAGES, folder) > 0
