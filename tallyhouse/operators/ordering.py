@@ -91,6 +91,12 @@ def with_next(df: DataFrame, keys: Sequence[str], column: str, name: str) -> Dat
     return rows.join(F.broadcast(following), _SLICE).select(*df.columns, F.coalesce(inside, across).alias(name))
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Checkpoint `df`. If its rows then lie in one partition, aggregating and sorting them takes no further shuffle."""
+    rows, _ = _sliced(df)
+    return rows.drop(_SLICE)
+
+
 def _sliced(ordered: DataFrame) -> tuple[DataFrame, int]:
     """Return the checkpointed rows with their slice, and the number of slices."""
     rows, last_slice = measured(ordered.withColumn(_SLICE, F.spark_partition_id()), F.max(_SLICE))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import filter_active_rows
 from tallyhouse.operators.joins import join_lookup_unique
+from tallyhouse.operators.ordering import settled
 from tallyhouse.plans.warehouse import audits, costs, marts, operations, revenue, upkeep, users
 from tallyhouse.plans.warehouse.full_load import load_warehouse
 from tallyhouse.plans.warehouse.marts import MARTS, Grain, Mart
@@ -323,7 +324,8 @@ def _write_ranking(run: Run, mart: Mart, ranking: DataFrame) -> DataFrame:
     """Write a ranking both as lines and as a table, and return that table in rank order."""
     as_lines = partial(run.write_lines, ranking, mart.dimension.label, mart.measure)
     _, table = concurrently(run.spark, [as_lines, partial(run.write_table, ranking)])
-    return table.orderBy("place", *table.columns)
+    # What one task has written, one task can sort, without a sample and a shuffle.
+    return (table.coalesce(1) if len(table.inputFiles()) == 1 else table).orderBy("place", *table.columns)
 
 
 def _publish_mart(
@@ -336,7 +338,7 @@ def _publish_mart(
     with temporary_checkpoints(), start_run(spark, output, mart.name) as run:
         facts, keys = exports.rows(mart.fact, run), [mart.dimension.key]
         if mart.counts_rows:
-            return publish(marts.key_subtotals(facts, mart.fact, keys))
+            return publish(settled(marts.key_subtotals(facts, mart.fact, keys).select("key", "id", "n_rows")))
         subtotals, unreadable = marts.subtotals_and_unreadable_rows(with_origin(facts), mart.fact, keys, truncate)
         ranking, _ = concurrently(spark, [partial(publish, subtotals), partial(run.quarantine, unreadable)])
         return ranking

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.filters import having_nonzero
-from tallyhouse.operators.ordering import ranked
+from tallyhouse.operators.ordering import ranked, settled
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.plans.warehouse.model import (
     ASSETS,
@@ -23,7 +23,6 @@ from tallyhouse.plans.warehouse.model import (
     amount,
     unreadable_rows,
 )
-from tallyhouse.session import durable
 from tallyhouse.sources.screening import ORIGIN
 
 Grain = Literal["label", "key"]
@@ -91,7 +90,7 @@ def subtotals_and_unreadable_rows(
     flags = [flag for flag in facts.columns if flag == "is_ambiguous"]
     evidence = F.when(F.col("amount").isNull(), F.struct(*ORIGIN, *keys, name, *flags)).alias("unreadable")
     rows = facts.withColumn("amount", amount(facts, name, truncate)).select(*keys, "amount", evidence)
-    groups = durable(_sum_per_id(rows, keys, "unreadable"))
+    groups = settled(_sum_per_id(rows, keys, "unreadable"))
     subtotals = groups.groupBy("key", "id").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_readable").alias("n_readable"), total("amount").alias("amount")
     )

@@ -49,6 +49,17 @@ def test_a_mart_reads_only_its_key_and_amount(spark, sample):
     assert "ReadSchema: struct<id_service:bigint>" in plan_of(subtotals.select("id", "n_rows"))
 
 
+@pytest.mark.parametrize("name", ["revenue_by_service", "billing_rows_by_service", "cost_by_zone"])
+def test_a_small_ranking_takes_few_spark_jobs(spark, sample, name):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        JOBS[name](spark, sample).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(name)) <= 10
+
+
 def test_the_stop_filter_reaches_the_scan(spark, sample):
     assert "EqualTo(stop_name,OCCITANIE)" in plan_of(JOBS["transit_stop_hourly"](spark, sample))
 
