@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_contained
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.session import durable
 
 Paths = str | list[str]
 
@@ -61,7 +60,7 @@ def number_lines(splits: DataFrame) -> DataFrame:
     rows = splits.withColumns({"task": F.spark_partition_id(), "split": split, "id": F.monotonically_increasing_id()})
     counts = rows.groupBy("task", "split", "path", "offset").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("path").orderBy("offset")) - F.col("n")
-    shifts = durable(counts.select("task", "split", (earlier + 1 - F.col("first")).alias("shift")))
+    shifts = counts.select("task", "split", (earlier + 1 - F.col("first")).alias("shift"))
     shift = F.coalesce("shift", F.raise_error("the input files changed while they were being read"))
     steps = F.split("path", "/")
     return join_lookup(rows, shifts, ["task", "split"], "left").select(
