@@ -42,6 +42,14 @@ def source_bytes(docs: DataFrame) -> int:
     return max((size for size in sizes if size < unknown), default=0)
 
 
+def comes_in_file_order(docs: DataFrame) -> bool:
+    """Whether `docs` only filters and projects files, so that a retried task gets its rows in the same order."""
+    step = docs._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and step.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def per_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column of `compute(texts)`, which is given slices of the `text` of `docs` and returns a value for each."""
     limit_arrow_batches(docs.sparkSession)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
     as_objects,
+    comes_in_file_order,
     limit_arrow_batches,
     lists_of,
     offsets_of,
@@ -97,16 +98,13 @@ def _shuffled_packets(docs: DataFrame, window: int, n_shards: int) -> DataFrame:
     """The packets of all windows, one partition to a shard.
 
     Where a repeat is sent depends on the other documents of its batch. A task that is run again must send what it sent
-    before, since some shards may be finished, so it sorts its documents: a shuffle would hand them over in any order.
+    before, since some shards may be finished, so documents that may arrive in any order are sorted first.
     """
     limit_arrow_batches(docs.sparkSession)
-    return (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(*_document_key(), text_of().alias("text"))
-        .sortWithinPartitions(*_DOCUMENT)
-        .mapInArrow(task(_hash_batches, window, n_shards), _PACKETS)
-        .repartitionById(n_shards, F.col("shard"))
-    )
+    texts = docs.where(F.col("doc_id").isNotNull()).select(*_document_key(), text_of().alias("text"))
+    if not comes_in_file_order(docs):
+        texts = texts.sortWithinPartitions(*_DOCUMENT)
+    return texts.mapInArrow(task(_hash_batches, window, n_shards), _PACKETS).repartitionById(n_shards, F.col("shard"))
 
 
 def _document_key() -> list[Column]:

@@ -74,6 +74,12 @@ def test_a_task_that_gets_its_documents_in_another_order_sends_the_same_packets(
     assert first == second
 
 
+def test_only_shuffled_documents_are_sorted(spark):
+    docs = jobs.read_corpus_table(spark, sample_folder("sf0.001")).select("doc_id", "text")
+    plans = [plan_of(substrings._shuffled_packets(rows, 13, 8)) for rows in (docs, docs.repartition("doc_id"))]
+    assert [") Sort" in plan for plan in plans] == [False, True]
+
+
 def test_shards_grow_with_the_files_read_and_not_with_estimates(spark, monkeypatch):
     docs = jobs.read_corpus_table(spark, sample_folder("sf0.01"))
     monkeypatch.setattr(substrings, "SHARD_BYTES", batches.source_bytes(docs) // 40)
