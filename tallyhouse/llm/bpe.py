@@ -25,6 +25,8 @@ from tallyhouse.llm.batches import (
     in_long_tasks,
     limit_arrow_batches,
     lists_of,
+    offsets_of,
+    ranges,
     runs,
     task,
     unlisted,
@@ -35,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The kinds of row that pass through a task: a new word, a text as word codes, and the sign to forget all words.
 _WORD, _TEXT, _FORGET = range(3)
+# A word of more bytes is merged in parts, where it has places that no token can span.
+_LONG_WORD = 64
 # The code points among which Unicode places letters and digits: its first four planes, without the surrogates.
 _SCRIPT_POINTS = (range(0xD800), range(0xE000, 0x20000), range(0x20000, 0x40000))
 
@@ -60,17 +64,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 
     There are no special tokens. A null or empty text has no ids; null and repeated doc_ids pass through; other columns
     are ignored. Where equal pairs overlap, the leftmost merges. Letters and digits count as such even if they are newer
-    than the JVM. A word costs its length times the number of different merges in it, so long runs are cheap.
+    than the JVM. A word costs its length times the number of different merges in it, so a long one is first cut wherever
+    no token holds the two bytes that meet. That changes no id. A run of digits has no such place, and stays costly.
     """
     limit_arrow_batches(docs.sparkSession)
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
+    joinable = _joinable_bytes(vocabulary)
     words = F.regexp_extract_all(text_of(), F.lit(_java_pattern(docs.sparkSession, pattern)), 0)
     values = F.col("values")
     return (
         in_long_tasks(docs)
         .select("doc_id", words.alias("words"))
-        .mapInArrow(task(_list_words, byte_ids), f"{doc_id}, kind tinyint, values array<int>")
+        .mapInArrow(task(_list_words, byte_ids, joinable), f"{doc_id}, kind tinyint, values array<int>")
         .withColumn("values", F.when(F.col("kind") == _WORD, _merged(values, vocabulary)).otherwise(values))
         .mapInArrow(task(_spell_texts), f"{doc_id}, ids array<int>")
     )
@@ -145,7 +151,34 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return literal([dict(bucket) or None for bucket in buckets], "array<map<string,int>>").cast("array<map<int,int>>")
 
 
-def _list_words(byte_ids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joinable_bytes(vocabulary: Vocabulary) -> np.ndarray:
+    """For each byte and the next, whether they stand so in some token, or belong to one UTF-8 character."""
+    data = np.frombuffer(b"".join(vocabulary.ranks), np.uint8)
+    sizes = np.fromiter(map(len, vocabulary.ranks), int)
+    inner = ranges(offsets_of(sizes)[:-1] + 1, sizes - 1)
+    joinable = np.zeros((256, 256), bool)
+    joinable[data[inner - 1], data[inner]] = True
+    joinable[:, 0x80:0xC0] = True
+    return joinable
+
+
+def _cut_long_words(words: pa.Array, words_per_text: np.ndarray, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words, the long ones in parts that no merge can join, and how many of these each text has."""
+    sizes = pc.binary_length(words).to_numpy()
+    if not len(long := np.flatnonzero(sizes > _LONG_WORD)):
+        return words, words_per_text
+    joined = pc.binary_join(lists_of(words.cast(pa.binary()), np.array([len(words)])), b"")[0].as_buffer()
+    data, borders = np.frombuffer(joined, np.uint8), offsets_of(sizes)
+    inner = ranges(borders[long] + 1, sizes[long] - 1)
+    cuts = inner[~joinable[data[inner - 1], data[inner]]]
+    offsets = np.insert(borders, np.searchsorted(borders, cuts), cuts).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), joined])
+    return parts, words_per_text + np.diff(np.searchsorted(cuts, borders[offsets_of(words_per_text)]))
+
+
+def _list_words(
+    byte_ids: np.ndarray, joinable: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send each word once, ahead of the first text that holds it."""
     known = WordCodes()
     for batch in batches:
@@ -153,12 +186,14 @@ def _list_words(byte_ids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
         if known.is_full():
             known = WordCodes()
             yield _rows(pa.nulls(1, id_type), _FORGET, pa.array([[]], pa.list_(pa.int32())))
-        codes, new_words = known.encode(batch["words"].flatten())
+        words, words_per_text = batch["words"].flatten(), pc.list_value_length(batch["words"]).to_numpy()
+        words, words_per_text = _cut_long_words(words, words_per_text, joinable)
+        codes, new_words = known.encode(words)
         if len(new_words):
             as_bytes = np.frombuffer(b"".join(as_objects(new_words.cast(pa.binary()))), np.uint8)
             byte_arrays = lists_of(byte_ids[as_bytes], pc.binary_length(new_words).to_numpy())
             yield _rows(pa.nulls(len(new_words), id_type), _WORD, byte_arrays)
-        yield _rows(batch["doc_id"], _TEXT, lists_of(codes, pc.list_value_length(batch["words"]).to_numpy()))
+        yield _rows(batch["doc_id"], _TEXT, lists_of(codes, words_per_text))
 
 
 def _rows(doc_ids: pa.Array, kind: int, values: pa.Array) -> pa.RecordBatch:

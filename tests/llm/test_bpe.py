@@ -1,9 +1,12 @@
 import base64
 import random
 import re
+import string
 import sys
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -40,6 +43,24 @@ def test_every_code_point_ends_a_word_where_tiktoken_ends_it(spark):
     assert [n for n, text in rows if found[n] != expected_ids(text)] == []
 
 
+@pytest.mark.parametrize("name", [jobs.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
+def test_long_unbroken_words_get_the_ids_of_tiktoken(spark, name):
+    vocabulary, expected_ids = load(name)
+    chance, ideographs = random.Random(2), list(map(chr, range(0x4E00, 0x5200)))
+    alphabets = [string.ascii_letters, string.ascii_lowercase, string.punctuation, ideographs, "aéßжя日\U0001d518"]
+    blobs = ["".join(chance.choices(alphabet, k=size)) for alphabet in alphabets for size in (64, 65, 8000)]
+    rows = [*enumerate(text for blob in blobs for text in (blob, None, f"before {blob} and {blob[:99]}", "short"))]
+    assert_rows(bpe.encode(documents(spark, rows), vocabulary), [(n, expected_ids(text or "")) for n, text in rows])
+
+
+def test_long_words_are_cut_only_between_characters_that_no_token_joins():
+    joinable = bpe._joinable_bytes(bpe.Vocabulary({b"ab": 256, b"aba": 257}, {}))
+    words = pa.array(["", "abxab", "ab" * 40 + "xéab", "", "x" + "ab" * 40])
+    parts, parts_per_text = bpe._cut_long_words(words, np.array([0, 2, 2, 1, 0]), joinable)
+    assert parts.to_pylist() == ["", "abxab", "ab" * 40, "x", "é", "ab", "", "x", "ab" * 40]
+    assert parts_per_text.tolist() == [0, 2, 5, 2, 0]
+
+
 def test_a_task_that_must_forget_its_words_stays_right(spark, monkeypatch):
     monkeypatch.setattr(batches, "REMEMBERED_WORD_BYTES", 2000)
     vocabulary, expected_ids = load()
