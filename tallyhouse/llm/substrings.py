@@ -153,10 +153,13 @@ def _packets(windows: pa.RecordBatch) -> pa.RecordBatch:
 def _window_rows(docs: pa.RecordBatch, window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """A row per window. Those that repeat an earlier document of this batch go as whole runs, without a hash.
 
-    So a passage that a third of all documents hold is shuffled once per batch, not once per document.
+    So a passage that a third of all documents hold is shuffled once per batch, not once per document. Repeated
+    rows share their intervals, so only the first of them sends anything.
     """
     words, words_per_text = split_words(docs["text"])
-    n_windows = np.maximum(words_per_text - window + 1, 0)
+    _, distinct = np.unique(np.column_stack([docs[key].to_numpy() for key in _DOCUMENT]), axis=0, return_index=True)
+    n_windows = np.zeros_like(words_per_text)
+    n_windows[distinct] = np.maximum(words_per_text[distinct] - window + 1, 0)
     if not n_windows.any():
         return
     doc, start = owners(n_windows), ranges(0, n_windows)

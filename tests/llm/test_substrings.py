@@ -50,6 +50,12 @@ def test_a_batch_of_copies_sends_each_window_once():
     assert [len(rows) for rows in substrings._window_rows(pa.record_batch(copies), 13, 8)] == [100, 499]
 
 
+def test_a_batch_of_one_repeated_row_sends_its_windows_once():
+    texts = [prose(0, 14)] * 500 + [prose(1, 15)]
+    rows = {"doc_id": [7] * 501, "variant": pa.array([0] * 500 + [1], pa.int32()), "text": texts}
+    assert [len(sent) for sent in substrings._window_rows(pa.record_batch(rows), 13, 8)] == [2 + 3, 0]
+
+
 @pytest.mark.parametrize(("n_shards", "n_batches"), [(1, 5), (8, 2), (5000, 1)])
 def test_packets_hold_every_window_and_wait_for_more_when_shards_are_many(n_shards, n_batches):
     docs = [{"doc_id": [n], "variant": pa.array([0], pa.int32()), "text": [prose(n, 712)]} for n in range(5)]
