@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import crf
 from tallyhouse.llm.batches import as_objects, lists_of, offsets_of, owners, per_text, ranges, runs, split_words
 from tallyhouse.llm.columns import let, text_of, with_fields
-from tallyhouse.operators.aggregates import count_by
 from tallyhouse.operators.skew import join_lookup
 
 UNDETERMINED = "und"
@@ -44,7 +43,8 @@ def train(labelled: DataFrame, sample_size: int = 1000, excerpt_length: int = 40
     """Learn from the `text` and `lang` of at most `sample_size` rows, and `excerpt_length` code points of each.
 
     The sample is drawn by a hash of doc_id and text, and divided evenly among the languages; allow some 200 rows for
-    each. Rows without a language or a letter are skipped. If none is left, the model's only language is `und`.
+    each. Repeated rows count once, and rows without a language or a letter are skipped. If none is left, the model's
+    only language is `und`.
     """
     sample = _sample(labelled, sample_size, excerpt_length).collect()
     languages = sorted({lang for lang, _ in sample}) or [UNDETERMINED]
@@ -76,9 +76,10 @@ def _sample(labelled: DataFrame, size: int, excerpt_length: int) -> DataFrame:
         return F.substring(text, draw % F.greatest(F.length(text) - excerpt_length, F.lit(1)) + 1, excerpt_length)
 
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    rows = join_lookup(usable, count_by(usable, "lang"), ["lang"]).withColumn("turn", draw / 2.0**63 * F.col("n"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n"))
+    rows = join_lookup(usable, sizes, ["lang"]).withColumn("turn", draw / 2.0**63 * F.col("n"))
     early = rows.where(F.col("turn") < size).select("turn", "lang", let(text_of(), excerpt).alias("excerpt"))
-    return early.orderBy(*early.columns).limit(size).select(F.col("lang").cast("string"), "excerpt")
+    return early.distinct().orderBy(*early.columns).limit(size).select(F.col("lang").cast("string"), "excerpt")
 
 
 def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:

@@ -60,6 +60,12 @@ def test_a_rare_language_is_in_the_sample(spark):
     assert language.identify(documents(spark, [(1, prose(9, 9, "αβγδεζ"))]), learned).first().lang_pred == "rare"
 
 
+def test_repeated_rows_count_once_in_the_sample(spark):
+    rows = [(n, prose(n, 30), "abcd"[n % 4]) for n in range(12)]
+    sample = language._sample(frame(spark, rows * 3 + rows[:1] * 500, LABELLED), 20, 400)
+    assert_rows(sample, [(lang, text) for _, text, lang in rows])
+
+
 def test_without_labels_everything_is_undetermined(spark):
     found = language.identify(documents(spark, [(1, "words"), (2, None)]), language.train(frame(spark, [], LABELLED)))
     assert_rows(found.select("lang_pred", "score"), [("und", 1.0), ("und", 0.0)])
