Rule out texts more cheaply in the license scan

Symptom: The license scan (find_licenses) took 251 CPU seconds a GB, although few texts state a license.
Evidence: Its one stage took 125 s of JVM CPU on 0.51 GB, spent on translate and a regex match per word of every text, and on rule expressions that everyday keywords such as "only" set off.
Fix: Choose rules from one case fold and one split, and require a rule's fixed pieces of text as well as its keyword. Only texts with a rule left are normalised and matched.
Effect: at 0.6 GB of input CPU 627 -> 181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5215 -> 807 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 112 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 224 -> 133 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,8 @@
 """Finding license statements with ordered signature rules, in column expressions alone and without a shuffle.
 
 One pass over a text's words finds the keywords that it holds, and only the rules of those keywords are tried. So the
-cost of a text without license talk doesn't depend on the number of rules.
+cost of a text without license talk doesn't depend on the number of rules. Many keywords are everyday words, so a rule's
+expression is run only if the text also holds the expression's fixed pieces.
 """
 
 import re
@@ -19,9 +20,12 @@ from tallyhouse.llm.license_rules import RULES, Rule
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 BASE_CONFIDENCE = 0.9
 
-# Digits, a-z, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_TYPE = "array<struct<label: string, keyword: string, pattern: string, confidence: double, priority: int>>"
+# What parts words: all of ASCII but digits and letters. Java tests listed characters faster than it does ranges.
+_GAP = "[{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
+_RULE_TYPE = """array<struct<
+    label: string, keyword: string, pattern: string, confidence: double, priority: int, pieces: array<array<string>>>>"""
+# Each `|` may double the alternatives of a pattern.
+_MAX_CHOICES = 8
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: Mapping[str, str] = BASE_PHRASES) -> DataFrame:
@@ -35,27 +39,39 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: Mappi
 
     A null text is empty, and repeated rows get equal results. Columns of these names are replaced, and all others stay.
     """
-    base = [_phrase_rule(phrase.split(), label) for phrase, label in phrases.items()]
-    all_keywords = literal(sorted({rule.keyword for rule in [*base, *rules]}), "array<string>")
+    all_rules = [*rules, *(_phrase_rule(phrase.split(), label) for phrase, label in phrases.items())]
 
-    def findings(words: Column, keywords: Column) -> Column:
-        detections = let(_matches(rules, words, keywords), _unsuppressed)
-        return let(_matches(base, words, keywords), lambda places: let(detections, partial(_summary, words, places)))
+    def findings(n_words: Column, matches: Column) -> Column:
+        of_phrases = F.filter(matches, lambda match: match["priority"] >= len(rules))
+        detections = let(F.filter(matches, lambda match: match["priority"] < len(rules)), _unsuppressed)
+        return let(of_phrases, lambda places: let(detections, partial(_summary, n_words, places)))
 
-    all_words = F.regexp_extract_all(F.translate(text_of(), ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
-    scan = let(all_words, lambda words: let(F.array_intersect(words, all_keywords), partial(findings, words)))
-    return with_fields(docs, scan)
+    def scan(folded: Column, words: Column) -> Column:
+        matches = let(_candidates(all_rules, folded, words), partial(_matches, text_of()))
+        return let(matches, partial(findings, F.size(words) - 2))
+
+    # With a gap at both ends, every text splits into its words and exactly two empty strings.
+    padded = F.concat(F.lit(" "), _folded(text_of()), F.lit(" "))
+    return with_fields(docs, let(padded, lambda folded: let(F.split(folded, _GAP), partial(scan, folded))))
+
+
+def _folded(text: Column) -> Column:
+    """The text in one case, for counting words and choosing rules. Unlike the slow `translate`, it goes beyond ASCII.
+
+    Upper case doesn't depend on a letter's neighbours, and with the collation it doesn't on the JVM's locale.
+    """
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def _phrase_rule(words: list[str], label: str) -> Rule:
     return Rule(label, max(words, key=len), " ".join(map(re.escape, words)), BASE_CONFIDENCE)
 
 
-def _summary(words: Column, places: Column, detections: Column) -> Column:
+def _summary(n_words: Column, places: Column, detections: Column) -> Column:
     both = F.concat(places, detections)
     shown = F.transform(detections, lambda match: match.dropFields("priority"))
     return F.struct(
-        F.size(words).cast("bigint").alias("n_words"),
+        n_words.cast("bigint").alias("n_words"),
         F.size(places).cast("bigint").alias("n_base"),
         F.array_min(places["start"]).cast("bigint").alias("first_word"),
         F.array_max(places["start"]).cast("bigint").alias("last_word"),
@@ -66,15 +82,56 @@ def _summary(words: Column, places: Column, detections: Column) -> Column:
     )
 
 
-def _matches(rules: Sequence[Rule], words: Column, keywords: Column) -> Column:
-    """All matches of the rules whose keyword is among `keywords`, sorted by their start."""
+def _fixed_pieces(pattern: str) -> list[list[str]]:
+    """For each alternative of a pattern, the runs of A-Z and digits in all its folded matches, longest first.
+
+    Nothing is required of a pattern with flags, look-arounds, most escapes, or too many alternatives to list.
+    """
+    plain = re.sub(r"[*+]|\{[0-9,]+}", "?", re.sub(r"\\S|\[[\w-]+]", ".", pattern))
+    if "(?" in plain or plain.count("|") > _MAX_CHOICES or not re.fullmatch(r"[\w .|()?]*", plain):
+        return [[]]
+    return [sorted(re.findall("[A-Z0-9]+", text.upper()), key=len, reverse=True) for text in _alternatives(plain)]
+
+
+def _alternatives(plain: str) -> list[str]:
+    """Spell out a pattern of only groups, `|` and `?`, innermost group first, with a dot for whatever is optional."""
+    if not (group := re.search(r"\(([^()]*)\)(\?*)", plain)):
+        return re.sub(r"[\w .]\?+", ".", plain).split("|")
+    choices = ["."] if group[2] else group[1].split("|")
+    settled = (plain[: group.start()] + choice + plain[group.end() :] for choice in choices)
+    return sorted({text for pattern in settled for text in _alternatives(pattern)})
+
+
+def _candidates(rules: Sequence[Rule], folded: Column, words: Column) -> Column:
+    """The rules that may match: their keyword is among `words`, and `folded` holds an alternative's fixed pieces."""
     table = [
-        {**rule._asdict(), "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])", "priority": priority}
+        {
+            **rule._asdict(),
+            "keyword": rule.keyword.upper(),
+            "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])",
+            "priority": priority,
+            "pieces": _fixed_pieces(rule.pattern),
+        }
         for priority, rule in enumerate(rules)
     ]
-    tried = F.filter(literal(table, _RULE_TYPE), lambda rule: F.array_contains(keywords, rule["keyword"]))
-    found = let(F.array_join(words, " "), lambda line: F.transform(tried, lambda rule: _rule_matches(rule, line)))
-    return F.when(F.size(keywords) > 0, F.sort_array(F.flatten(found))).otherwise(F.array())
+
+    def may_match(keywords: Column, rule: Column) -> Column:
+        has_pieces = F.exists(rule["pieces"], lambda pieces: F.forall(pieces, lambda piece: folded.contains(piece)))
+        return F.array_contains(keywords, rule["keyword"]) & has_pieces
+
+    def chosen(keywords: Column) -> Column:
+        passed = F.filter(literal(table, _RULE_TYPE), lambda rule: may_match(keywords, rule))
+        return F.when(F.size(keywords) > 0, passed).otherwise(F.array())
+
+    all_keywords = literal(sorted({rule["keyword"] for rule in table} - {""}), "array<string>")
+    return let(F.array_intersect(words, all_keywords), chosen)
+
+
+def _matches(text: Column, tried: Column) -> Column:
+    """All matches of the `tried` rules, sorted by their start."""
+    joined = F.translate(F.trim(F.regexp_replace(text, _GAP, " ")), ascii_uppercase, ascii_lowercase)
+    found = let(joined, lambda line: F.transform(tried, lambda rule: _rule_matches(rule, line)))
+    return F.when(F.size(tried) > 0, F.sort_array(F.flatten(found))).otherwise(F.array())
 
 
 def _rule_matches(rule: Column, line: Column) -> Column:

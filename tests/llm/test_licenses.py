@@ -91,6 +91,12 @@ def test_detections_equal_trying_all_rules_and_all_pairs(spark, examples):
     assert_rows(found, enumerate(map(detections, texts)))
 
 
+def test_no_spelling_of_a_rule_is_filtered_out(spark, examples):
+    texts = sorted({example for _, example in examples})
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "detections")
+    assert_rows(found, enumerate(map(detections, texts)))
+
+
 def test_statements_get_their_most_specific_labels(spark):
     found = scan_licenses(documents(spark, enumerate(STATEMENTS)))
     assert_rows(found.select("text", "labels"), STATEMENTS.items())
@@ -112,6 +118,55 @@ def test_base_phrases_in_odd_rows(spark):
     assert keeps_columns(found, "x", "words") and scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_an_everyday_keyword_alone_does_not_run_the_expression(spark):
+    # The range is illegal on purpose, so running the expression fails the scan.
+    rules = [Rule("made-up", "only", "for (the )?members only x{2,1}", 0.5)]
+    assert scan_licenses(documents(spark, [(1, "Only for you")]), rules, {}).first().labels == []
+    with pytest.raises(Exception, match="INVALID_PARAMETER_VALUE.PATTERN"):
+        scan_licenses(documents(spark, [(1, "Only for members")]), rules, {}).collect()
+
+
+def test_words_are_neither_matched_one_by_one_nor_joined_again(spark):
+    plan = plan_of(scan_licenses(jobs.read_corpus_table(spark, sample_folder("sf0.001"))))
+    assert "regexp_extract_all" not in plan and "array_join" not in plan
+
+
+def test_no_shape_of_expression_loses_its_match(spark):
+    texts = {
+        "key abc?d": "key abd",
+        "key ab*c{0,12}?d+": "key add",
+        "key (one|two( more)?)": "key two",
+        "(key one|(a |the )?key two)": "key two",
+        "(one )?key|(two) key( three)": "key",
+        "key ((a|b)c ){0,3}?d(e|)f": "key df",
+        "key " + "(a|b)" * 40: "key " + "ab" * 20,
+        "key [xyz|(]1": "key y1",
+        "key [^abc]": "key d",
+        r"key \x61\d\p{Lower}": "key a1b",
+        r"key \Qab\E": "key ab",
+        "(?x)k e y #note\n": "key",
+        "key(?! word)": "key",
+        "^key$": "- key -",
+    }
+    rules = [Rule(pattern, "key", pattern, 0.5) for pattern in texts]
+    for rule in rules:
+        found = scan_licenses(documents(spark, [(1, texts[rule.pattern])]), [rule], {})
+        assert found.first().labels == [rule.label]
+
+
+def test_only_ascii_capitals_count_as_lower_case(spark):
+    rules = [Rule(word, word, word, 0.5) for word in ("État", "état", "kit", "ΟΔΟΣ")]
+    labels = {"ÉTAT": ["État"], "éTAT": ["état"], "\u212ait KİT": [], "KIT é": ["kit"], "ΟΔΟΣ.A": ["ΟΔΟΣ"]}
+    found = scan_licenses(documents(spark, enumerate(labels)), rules, {})
+    assert_rows(found.select("text", "labels", "n_words"), [(*pair, len(words_in(pair[0]))) for pair in labels.items()])
+
+
+def test_null_empty_and_repeated_rows_keep_their_results(spark):
+    rows = [(1, None), (2, ""), (3, " .\n"), *[(4, "(MIT license)")] * 2, (None, "only")]
+    found = scan_licenses(documents(spark, rows)).select("doc_id", "n_words", "detections")
+    assert_rows(found, [(doc_id, len(words_in(text)), detections(text)) for doc_id, text in rows])
+
+
 def test_the_job_scans_the_sample_without_python_or_a_shuffle(spark):
     found = jobs.find_licenses(spark, sample_folder("sf0.01"))
     expected = ((row["doc_id"], *base_findings(row["text"])) for row in sample_rows(folder="sf0.01"))
