Get a load's receipts, headers and line counts from one pass

Symptom: load_trip_files read every delivered file five times.
Evidence: It read 8,136,008 rows for 903,960 trips. Besides numbering and writing the lines, it scanned them once for the receipts, once for the headers and once to count them.
Fix: Summarise each file in one aggregation, and take receipts, headers and input counts from that row. Later runs reuse it to recognise known files.
Effect: at 1 GB of input CPU 342 -> 361 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1161 -> 1059 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 22.01 -> 14.50 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 376 -> 347 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.42 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -33,8 +33,8 @@ def load_trip_files(
     `columns` maps header names to the nine columns. The other taxi jobs take `output` as their source.
     """
     lines = raw_lines(spark, raw_folder(spark, source))
-    parse = partial(parse_headed_lines, schema=TAXI_TRIPS, columns=columns, whole_files=lines)
-    return load_new_files(lines, parse, output, LOADS["taxi_trips"]).drop(*ORIGIN)
+    parse = partial(parse_headed_lines, schema=TAXI_TRIPS, columns=columns)
+    return load_new_files(lines, parse, output, LOADS["taxi_trips"], by_header=True).drop(*ORIGIN)
 
 
 def taxi_peak_hours(spark: SparkSession, source: str) -> DataFrame:

@@ -28,8 +28,8 @@ def load_timetable_files(
     `columns` maps header names to those of `passages`. The other transit jobs take `output` as their source.
     """
     lines = raw_lines(spark, raw_folder(spark, source))
-    parse = partial(parse_timetable_lines, columns=columns, delimiter=delimiter, whole_files=lines)
-    loaded = load_new_files(lines, parse, output, LOADS["passages"]).drop(*ORIGIN)
+    parse = partial(parse_timetable_lines, columns=columns, delimiter=delimiter)
+    loaded = load_new_files(lines, parse, output, LOADS["passages"], by_header=True).drop(*ORIGIN)
     return loaded.toDF("service_day", *table_schema("passages").names)
 
 

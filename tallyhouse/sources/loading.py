@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.numbers import count_total
 from tallyhouse.session import concurrently, temporary_checkpoints
 from tallyhouse.sources.receipts import RECEIPTS, Arrivals
 from tallyhouse.sources.runs import FILES, Run, completed_runs, newest_first, output_folder, start_run
@@ -21,19 +22,34 @@ class LoadMismatch(RuntimeError):
 
 
 def load_new_files(
-    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], output: str | None, prefix: str, header: bool = True
+    lines: DataFrame,
+    parse: Callable[..., DataFrame],
+    output: str | None,
+    prefix: str,
+    header: bool = True,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load the lines that no completed run under `output` has loaded, and return the rows of all those runs.
 
     Files are known by their `receipts`. What a stopped run wrote is never read, so its lines are simply loaded again.
+    One pass gives the receipts, the count of the input and, with `by_header`, each file's first line, which `parse`
+    then gets in place of the `whole_files`.
     """
     spark, arrivals = lines.sparkSession, Arrivals(lines, ["line"])
     output = str(output_folder(spark, output))
     previous = next(newest_first(spark, output, prefix), None)
     known = previous and previous.read_table(FILES, RECEIPTS)
-    receipts = arrivals.files().union(known).distinct() if previous else arrivals.files()
+    # A list of one line, because Spark would sort all lines to take the `max` of a text.
+    first_lines = [F.collect_list(F.when(is_first_line(), F.col("line"))).alias("first_lines")] if by_header else []
     with temporary_checkpoints(), start_run(spark, output, prefix) as run:
-        load = partial(write_load, run, arrivals.untaken(known), parse, header)
+        files = arrivals.summary(*_line_counts(header), *first_lines)
+        if by_header:
+            headers = files.select("file_name", F.lit(1).alias("line_no"), F.explode("first_lines").alias("line"))
+            parse = partial(parse, whole_files=headers)
+        receipts = files.select(*StructType.fromDDL(RECEIPTS).names)
+        receipts = receipts.union(known).distinct() if previous else receipts
+        # After an earlier run, only the untaken lines are the input, and the counts of whole files don't apply.
+        load = partial(write_load, run, arrivals.untaken(known, files), parse, header, None if previous else files)
         schema, _ = concurrently(spark, [load, partial(run.write_table, receipts, FILES)])
     return loaded_rows(spark, output, prefix, schema)
 
@@ -44,9 +60,17 @@ def loaded_rows(spark: SparkSession, output: str, prefix: str, schema: StructTyp
     return spark.read.schema(schema).parquet(*[run.path(LOADED) for run in runs]) if runs else None
 
 
-def write_load(run: Run, lines: DataFrame, parse: Callable[[DataFrame], DataFrame], header: bool = True) -> StructType:
+def write_load(
+    run: Run,
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    header: bool = True,
+    counted: DataFrame | None = None,
+) -> StructType:
     """Write the typed rows and the quarantine in one pass, check them against a separate count of the input lines,
     and return the schema of the typed rows. The counts go into the run's notes.
+
+    If an earlier pass has counted `lines`, `counted` holds `n_read` and `n_headers` for each of their files.
     """
     is_header, reason = is_first_line() & F.lit(header), F.col("reason")
     screened = parse(lines.where(~is_header))
@@ -64,10 +88,15 @@ def write_load(run: Run, lines: DataFrame, parse: Callable[[DataFrame], DataFram
             (run.folder / name).make_folder()
         return dict(written.groupBy("outcome").count().collect())
 
-    count_input = lines.agg(F.count("*"), F.count_if(is_header)).first
+    counted = lines.agg(*_line_counts(header)) if counted is None else counted
+    count_input = counted.agg(count_total("n_read"), count_total("n_headers")).first
     counts, (n_lines, n_headers) = concurrently(run.spark, [write_outcomes, count_input])
     n_loaded, n_rejected = counts.get("loaded", 0), counts.get("rejected", 0)
     run.notes = {"n_lines": n_lines, "n_headers": n_headers, "n_loaded": n_loaded, "n_rejected": n_rejected}
     if n_loaded + n_rejected + n_headers != n_lines:
         raise LoadMismatch(f"{run.folder}: {run.notes}")
     return schema
+
+
+def _line_counts(header: bool) -> list[Column]:
+    return [F.count("*").alias("n_read"), F.count_if(is_first_line() & F.lit(header)).alias("n_headers")]

@@ -39,11 +39,15 @@ class Arrivals:
             *also,
         )
 
-    def untaken(self, receipts: DataFrame | None) -> DataFrame:
-        """The rows that none of the `receipts` covers."""
+    def summary(self, *also) -> DataFrame:
+        """Compute `files` now, with all else that `untaken` has to know of each."""
+        return durable(self.files(F.min_by(self._hash, "line_no").alias("first"), *also))
+
+    def untaken(self, receipts: DataFrame | None, summary: DataFrame | None = None) -> DataFrame:
+        """The rows that none of the `receipts` covers. A `summary` that is at hand saves a pass over the rows."""
         if receipts is None:
             return self.rows
-        files = durable(self.files(F.min_by(self._hash, "line_no").alias("first")))
+        files = self.summary() if summary is None else summary
         heads = files.select("file_name", F.explode(F.array("head", "first")).alias("head"))
         alike = receipts.join(heads, ["file_name", "head"], "left_semi")
         contents = files.select(*_CONTENT)

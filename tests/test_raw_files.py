@@ -7,13 +7,16 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import JOBS
 from tallyhouse.sources.delimited import HeaderMismatch
 from tallyhouse.sources.key_value import scan_kv_tsv
 from tallyhouse.sources.loading import QUARANTINED
-from tallyhouse.sources.runs import latest_run
+from tallyhouse.sources.receipts import Arrivals
+from tallyhouse.sources.runs import FILES, latest_run
 from tallyhouse.sources.schemas import PASSAGES, TAXI_TRIPS
+from tallyhouse.sources.tables import raw_lines
 from tallyhouse.storage import Location
 from tests.support import assert_rows, only_run, rows_of, sample_folder, write_files, write_table, written_lines
 
@@ -95,6 +98,46 @@ def test_trip_columns_are_found_by_each_files_own_header(spark, source, output):
     assert_rows(JOBS["taxi_avg_distance"](spark, output), [(1, 0.5)])
 
 
+def test_a_load_gets_receipts_headers_and_counts_from_one_pass(spark, source, output):
+    write_files(source, {"1.csv": [",".join(TRIP_COLUMNS), ",,,,,,,,1"]})
+    n_passes = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def noted(line_no):
+        n_passes.add(int(line_no == 1))
+        return True
+
+    lines = raw_lines(spark, str(source)).where(noted.asNondeterministic()("line_no"))
+    with mock.patch("tallyhouse.plans.taxi.jobs.raw_lines", return_value=lines):
+        # The other pass writes the rows. A later run also counts the lines that are new.
+        for expected in (2, 3):
+            n_passes.value = 0
+            assert JOBS["load_trip_files"](spark, source, output, columns=TRIP_COLUMNS).count() == 1
+            assert n_passes.value == expected
+
+
+def test_empty_repeated_and_added_trip_lines_are_accounted_for(spark, source, output, either_size):
+    receipts = set()
+
+    def load(tips: list, **counts: int) -> None:
+        assert_rows(JOBS["load_trip_files"](spark, source, output, columns=TRIP_COLUMNS).select("tip_amount"), zip(tips))
+        run = latest_run(spark, output, "load_trip_files")
+        assert run.saved_notes() == counts
+        receipts.update(Arrivals(raw_lines(spark, str(source)), ["line"]).files().collect())
+        assert_rows(run.read_table(FILES), receipts)
+
+    lines = [",".join(reversed(TRIP_COLUMNS)), "1,,,,,,,,", "1,,,,,,,,", ",,,,,,,,", ""]
+    write_files(source, {"empty.csv": [], "header.csv": [",".join(TRIP_COLUMNS)], "trips.csv": lines})
+    load([1, 1, None], n_lines=6, n_headers=2, n_loaded=3, n_rejected=1)
+    write_files(source, {"trips.csv": [*lines, "2,,,,,,,,", lines[0]]})
+    load([1, 1, None, 2], n_lines=2, n_headers=0, n_loaded=1, n_rejected=1)
+
+
+def test_a_delivery_without_lines_loads_nothing(spark, source, output):
+    assert JOBS["load_trip_files"](spark, write_files(source, {"empty.csv": []}), output).collect() == []
+    assert set(latest_run(spark, output, "load_trip_files").saved_notes().values()) == {0}
+
+
 @pytest.mark.parametrize("ending, fault", [("", "lacks 'tip'"), (",tip,fare", "repeats 'fare'")])
 def test_a_header_that_does_not_fit_fails_the_load(spark, source, ending, fault):
     write_files(source, {"good.csv": [",".join(TRIP_COLUMNS)], "bad.csv": [f"from,to,n,miles,a,b,pay,fare{ending}"]})
