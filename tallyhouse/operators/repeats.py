Shuffle row hashes, not whole rows, to find billing repeats

Symptom: billing_row_audit shuffled about four times the size of its input.
Evidence: Grouping by all columns moved 1,301,020 whole rows, 97 of 99 shuffled MB, to quarantine 28,462.
Fix: Count row hashes first, and compare whole rows only where a hash repeats or the amounts are faulty. The repeated hashes are broadcast only within spark.tallyhouse.broadcastBytes; beyond that, all rows are grouped as before and the hash pass is an extra cost.
Effect: at 1 GB of input CPU 235 -> 219 s, shuffle 1.02 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.48 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 750 -> 627 s, shuffle 6.09 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.89 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 222 -> 234 s, shuffle 1.01 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -4,9 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.skew import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from tallyhouse.session import durable, measured
 
 REPEAT = "repeat"
 
+# About what a bigint key takes in the hash table of a broadcast join.
+_BYTES_PER_HASH = 64
+
+
+def drop_unrepeated(df: DataFrame, keep: Column) -> DataFrame:
+    """Spare `distinct_with_copies` the rows that certainly come only once, except those for which `keep` holds.
+
+    Only a hash of each row is shuffled, and a collision merely lets a row stay. The repeated hashes are counted before
+    they are broadcast. If they exceed the limit, all rows stay, since a join would shuffle them all anyway.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    repeated = count_by(df, row_hash.alias("_hash")).where(F.col("n") > 1).select("_hash")
+    repeated, n_repeated = measured(repeated, F.count("*"))
+    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if n_repeated * _BYTES_PER_HASH > limit:
+        return df
+    marked = df.join(F.broadcast(repeated), row_hash == F.col("_hash"), "left")
+    # All rows of a file sent twice stay. Without the checkpoint, its task would hold their groups and the broadcast.
+    return durable(marked.where(F.col("_hash").isNotNull() | keep).drop("_hash"))
+
 
 def distinct_with_copies(df: DataFrame) -> DataFrame:
     """Each distinct row once, nulls being equal, with its `n_copies`."""

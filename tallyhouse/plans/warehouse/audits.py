@@ -11,7 +11,7 @@ from tallyhouse.functions.fields import split_fields
 from tallyhouse.functions.numbers import comma_decimal, count_total, identifier, total, total_or_zero, whole_part
 from tallyhouse.operators.aggregates import count_by
 from tallyhouse.operators.projections import computed_once
-from tallyhouse.operators.repeats import distinct_with_copies, with_verdicts
+from tallyhouse.operators.repeats import distinct_with_copies, drop_unrepeated, with_verdicts
 from tallyhouse.plans.warehouse.marts import MARTS, Mart, key_subtotals, mart_keys
 from tallyhouse.plans.warehouse.model import MAIN_AMOUNT, amount
 from tallyhouse.sources.exports import NET_TOLERANCE
@@ -46,7 +46,9 @@ def mart_coverage_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 def faulty_billing_rows(billing: DataFrame) -> DataFrame:
     """The distinct billing rows that are repeated, unreadable or unbalanced, with `verdict` and `n_copies`."""
     gross, tax, rebate, net = (amount(billing, name) for name in ("total_brut", "total_taxe", "remise", "total_net"))
-    rows = distinct_with_copies(billing.drop(*ORIGIN)).withColumn("gap", F.abs(gross + tax - rebate - net))
+    gap = F.abs(gross + tax - rebate - net)
+    suspects = drop_unrepeated(billing.drop(*ORIGIN), keep=F.coalesce(gap > NET_TOLERANCE, F.lit(True)))
+    rows = distinct_with_copies(suspects).withColumn("gap", gap)
     faults = {"unreadable": F.col("gap").isNull(), "unbalanced": F.col("gap") > NET_TOLERANCE}
     return with_verdicts(rows, first_that_holds(faults)).where(F.col("verdict").isNotNull()).drop("gap")
 

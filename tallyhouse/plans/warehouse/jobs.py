@@ -295,7 +295,9 @@ def billing_row_audit(spark: SparkSession, source: str, output: str | None = Non
     """Quarantine repeated, unreadable and unbalanced billing rows, and count the verdicts of each day's delivery."""
     with start_run(spark, output, "billing_row_audit") as run:
         billing = read_export(spark, source, BILLING, run)
-        return audits.billing_row_audit(billing, run.quarantine(audits.faulty_billing_rows(billing)))
+        with temporary_checkpoints():
+            faulty = run.quarantine(audits.faulty_billing_rows(billing))
+        return audits.billing_row_audit(billing, faulty)
 
 
 def lost_cents_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.plans.warehouse import jobs, marts, sql, upkeep
+from tallyhouse.operators.skew import BROADCAST_LIMIT_SETTING
+from tallyhouse.plans.warehouse import audits, jobs, marts, sql, upkeep
 from tallyhouse.sources.loading import LOADED
 from tallyhouse.sources.runs import Run, completed_runs, latest_run
 from tallyhouse.sources.schemas import WAREHOUSE
@@ -18,8 +21,10 @@ from tests.support import (
     duck,
     files_under,
     only_run,
+    plan_of,
     rows_of,
     sample_folder,
+    settings,
     stopped_at,
     write_files,
     write_table,
@@ -69,6 +74,10 @@ def charge(day: date, gross: str, user: int = 1) -> dict:
     return {"id_utilisateur": user, "id_service": 1, "id_date": 1, "total_brut": gross, "date_export": day}
 
 
+def sound_charge(day: date, user: int = 1) -> dict:
+    return charge(day, "5", user) | {"total_taxe": "1", "remise": "0", "total_net": "6"}
+
+
 @pytest.mark.parametrize("name", RANKINGS)
 def test_marts_go_from_raw_exports_to_a_written_ranking(spark, exports, output, name):
     checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
@@ -189,6 +198,42 @@ def test_faulty_billing_rows_are_quarantined_with_their_verdict(spark, source, o
     assert_rows(faulty.select("total_net", "verdict", "n_copies"), expected)
 
 
+def test_only_repeated_and_faulty_billing_rows_are_shuffled_whole(spark, source):
+    day = date(2025, 1, 1)
+    write_table(source, "facturation", [sound_charge(day, user) for user in range(100)])
+    write_table(source, "facturation", [sound_charge(day), charge(day, "?")], part=1)
+    with mock.patch.object(audits, "distinct_with_copies", wraps=audits.distinct_with_copies) as grouping:
+        faulty = audits.faulty_billing_rows(read_export(spark, source, "facturation"))
+    assert_rows(faulty.select("verdict", "n_copies"), [("repeat", 1), ("unreadable", 1)])
+    assert grouping.call_args.args[0].count() == 3
+
+
+@pytest.mark.parametrize("n_repeated, is_broadcast", [(10, True), (100, False)])
+def test_repeated_hashes_are_broadcast_only_within_the_limit(spark, source, n_repeated, is_broadcast):
+    write_table(source, "facturation", [sound_charge(date(2025, 1, 1), user) for user in range(n_repeated)] * 2)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}), mock.patch.object(F, "broadcast", wraps=F.broadcast) as sent:
+        faulty = audits.faulty_billing_rows(read_export(spark, source, "facturation"))
+    assert (sent.called, faulty.count()) == (is_broadcast, n_repeated)
+    assert "Join" not in plan_of(faulty), "a task that groups rows must not also hold the broadcast"
+
+
+def test_only_billing_rows_equal_in_all_columns_are_repeats(spark, source, either_size):
+    first, second = date(2025, 1, 1), date(2025, 1, 2)
+    sound = sound_charge(first)
+    # A hash skips nulls, so the first two of these rows get the same one.
+    changes = [{"id_service": None}, {"id_date": None}, {"prix_unitaire": ""}, {"total_net": "6,0"}, {}]
+    twice = [sound_charge(second), sound_charge(second) | {"remise": "1"}, {"date_export": second}, {}]
+    write_table(source, "facturation", [*(sound | change for change in changes), *twice])
+    write_table(source, "facturation", twice, part=1)
+    assert_rows(jobs.billing_row_audit(spark, source), [(first, 0, 0, 0, 5), (second, 3, 1, 1, 1), (None, 1, 1, 0, 0)])
+
+
+def test_the_audit_finds_repeats_across_raw_exports(spark, source):
+    lines = ["HEADER", *(f"{user},1,1,1,1,5,0,1,0,0,0,6,0,1,0,1,0" for user in (1, 2))]
+    write_files(source, {"facturation_1.csv": lines, "facturation_2.csv": lines[:2]})
+    assert_rows(jobs.billing_row_audit(spark, source).drop("date_export"), [(1, 0, 0, 2)])
+
+
 def test_all_sixteen_exports_are_loaded_and_checked_across_a_restart(spark, exports, output):
     with stopped_at(Run, "write_json", lambda run, *_: str(run.folder).endswith("incident")):
         jobs.load_whole_warehouse(spark, exports, output)
